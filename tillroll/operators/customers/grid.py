@@ -1,0 +1,41 @@
+"""A summary of bounded size for any number of points in a few standardised dimensions."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tillroll.functions.columns import named
+
+_FINEST_LEVEL = 30
+
+
+def _cell(features: Sequence[str], level: object) -> str:
+    return f"xxhash64({', '.join(f'floor({name} * shiftleft(1, {level}))' for name in features)})"
+
+
+def grid_summary(points: DataFrame, features: Sequence[str], max_cells: int) -> DataFrame:
+    """One row per occupied grid cell: its id `point`, its `weight` in points and their mean.
+
+    The cell width is halved for as long as about `max_cells` cells suffice. Every point counts,
+    and the mean of any union of cells is exact.
+    """
+    [(level,)] = (
+        points.select(*features, *named(level=f"explode(sequence(0, {_FINEST_LEVEL}))"))
+        .groupBy("level")
+        .agg(*named(cells=f"approx_count_distinct({_cell(features, 'level')})"))
+        .selectExpr(f"coalesce(max(level) FILTER (WHERE cells <= {max_cells}), 0)")
+        .collect()
+    )
+    return points.groupBy(*named(point=_cell(features, level))).agg(
+        *named(weight="count(*)", **{name: f"avg({name})" for name in features})
+    )
+
+
+def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The matrix of squared Euclidean distances between two batches of points inside a task."""
+    total = np.zeros((len(rows), len(columns)))
+    for row_values, column_values in zip(rows.T, np.ascontiguousarray(columns.T)):
+        offsets = row_values[:, None] - column_values
+        total += np.square(offsets, out=offsets)
+    return total
