@@ -157,6 +157,7 @@ def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None
 CHART_DATA_REPORT_SQL = f"""{LINES},
 active AS (SELECT line_date, {AMOUNT} AS amount FROM lines GROUP BY ALL),
 countries AS ({COUNTRY_SUMMARY_SQL}),
+matrix AS ({TOP_PRODUCT_COOCCURRENCE_SQL}),
 accounts AS (
     SELECT count(DISTINCT invoice_no) AS frequency, {AMOUNT} AS monetary
     FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
@@ -170,8 +171,7 @@ SELECT (SELECT line_date FROM active ORDER BY amount DESC, line_date LIMIT 1) AS
        (SELECT count(*) FROM accounts) AS customers,
        (SELECT median(frequency) FROM accounts) AS median_frequency,
        (SELECT median(monetary) FROM accounts) AS median_monetary,
-       (SELECT coalesce(max(shared_invoices), 0) FROM ({TOP_PRODUCT_COOCCURRENCE_SQL}))
-           AS max_cooccurrence
+       (SELECT coalesce(max(shared_invoices), 0) FROM matrix) AS max_cooccurrence
 FROM ({DAILY_NET_SALES_SQL})"""
 
 
