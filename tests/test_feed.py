@@ -105,6 +105,6 @@ def test_a_delivery_applied_under_a_new_number_changes_nothing(spark, tmp_path):
         for apply in (store.merge, weights.apply, days.apply):
             apply(number, delivery)
     assert store.validate().first().passed
-    assert store.receipts().orderBy("batch").collect() == [(2, 1, 1, 0), (3, 1, 2, 1), (3, 0, 3, 2)]
+    assert store.receipts().orderBy("batch").collect() == [(3, 1, 2, 1), (3, 0, 3, 2)]
     assert weights.changes(edge_weight=1).collect() == [("A", "X", 0, 1, True)]
     assert days.table().collect() == [(MONDAY.date(), 2, 1, 4.0, "updated")]

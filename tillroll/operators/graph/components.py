@@ -75,9 +75,9 @@ def connected_components(edges: Measured) -> DataFrame:
     """
     labels = _labels(edges.frame.select(*PAIR))
     sizes = measure(labels.groupBy("component").agg(*named(component_size="count(*)")))
-    giant = sizes.frame.selectExpr("min(struct(-component_size, component)).component").scalar()
+    [(giant,)] = sizes.frame.selectExpr("min(struct(-component_size, component)).component").collect()
     return labels.join(sizes.join_side, "component").select(
-        "node", "component", "component_size", (giant == labels["component"]).alias("is_giant")
+        "node", "component", "component_size", (labels["component"] == giant).alias("is_giant")
     )
 
 

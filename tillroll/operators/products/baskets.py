@@ -17,7 +17,9 @@ SERVICE_CODES = ("POST", "DOT", "M", "C2", "23444", "AMAZONFEE", "S", "B")
 
 def product_lines(lines: DataFrame) -> DataFrame:
     """The sale lines of merchandise, with stock codes stripped and in upper case."""
-    normalised = sale_lines(lines).withColumn("stock_code", F.expr(f"upper({stripped('stock_code')})"))
+    # Passing the code through explode keeps later filters from each working it out again.
+    code = F.expr(f"explode(array(upper({stripped('stock_code')})))")
+    normalised = sale_lines(lines).withColumn("stock_code", code)
     return normalised.where(f"stock_code NOT IN ({words(SERVICE_CODES)})")
 
 

@@ -3,7 +3,8 @@
 `products` below has invoice_no and stock_code; repeated rows do no harm. Three things keep the
 quadratic cost of a basket in check, and none of them changes a result:
 
-* Where only strong pairs are wanted, products too rare to be in one are dropped beforehand.
+* Where only strong pairs are wanted, products too rare to be in one are dropped beforehand, and
+  the very largest baskets are only used to complete the weights of pairs found elsewhere.
 * A large basket is never gathered. It is cut into blocks, and each two blocks form a tile that
   is a unit of work of its own.
 * Tiles stream straight into a partial count, so only counts per distinct pair are shuffled.
@@ -83,6 +84,16 @@ def added_pair_weights(new_entries: DataFrame, old_entries: DataFrame) -> DataFr
     return _count_pairs(entries, _large_baskets(entries), is_old="is_old")
 
 
+def _plus_shared_baskets(weights: DataFrame, few_baskets: DataFrame) -> DataFrame:
+    """Raise each weight by the number of `few_baskets` that hold both products."""
+    holders = checkpoint(few_baskets.groupBy("stock_code").agg(F.collect_set("invoice_no")))
+    return (
+        weights.join(holders.toDF("product_a", "holding_a"), "product_a", "left")
+        .join(holders.toDF("product_b", "holding_b"), "product_b", "left")
+        .select(*PAIR, *named(weight="weight + coalesce(array_size(array_intersect(holding_a, holding_b)), 0)"))
+    )
+
+
 def strong_pairs(products: DataFrame, min_weight: int = EDGE_WEIGHT) -> DataFrame:
     """The pairs that share at least `min_weight` baskets, with their exact weights."""
     frequent, large = concurrently(
@@ -91,7 +102,16 @@ def strong_pairs(products: DataFrame, min_weight: int = EDGE_WEIGHT) -> DataFram
         lambda: _large_baskets(products),
     )
     candidates = products.join(frequent.join_side, "stock_code", "semi")
-    return _count_pairs(candidates, large).where(f"weight >= {min_weight}")
+    set_aside = min(large.rows, min_weight // 2)
+    if not set_aside:
+        return _count_pairs(candidates, large).where(f"weight >= {min_weight}")
+    # The largest baskets cannot make a pair strong by themselves. So they are not paired at all,
+    # but only searched for the pairs that come close enough without them.
+    largest = measure(large.frame.orderBy(F.desc("blocks"), "invoice_no").limit(set_aside)).join_side
+    close = _count_pairs(candidates.join(largest, "invoice_no", "anti"), large)
+    return _plus_shared_baskets(
+        close.where(f"weight >= {min_weight - set_aside}"), candidates.join(largest, "invoice_no", "semi")
+    ).where(f"weight >= {min_weight}")
 
 
 def rank_pairs(weights: DataFrame, keys: Sequence[str] = (), count: int = 15) -> DataFrame:

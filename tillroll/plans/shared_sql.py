@@ -40,10 +40,10 @@ def merchandise(name: str, lines: str) -> str:
     SELECT * FROM (SELECT * REPLACE (upper({stripped("stock_code")}) AS stock_code) FROM {lines})
     WHERE transaction_type = 'Sale'
       AND stock_code NOT IN ('POST', 'DOT', 'M', 'C2', '23444', 'AMAZONFEE', 'S', 'B')),
+{name}_held AS (SELECT DISTINCT invoice_no, stock_code FROM {name}),
 {name}_pairs AS (
-    SELECT a.stock_code AS product_a, b.stock_code AS product_b,
-           count(DISTINCT invoice_no) AS weight
-    FROM {name} a JOIN {name} b USING (invoice_no)
+    SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS weight
+    FROM {name}_held a JOIN {name}_held b USING (invoice_no)
     WHERE a.stock_code < b.stock_code GROUP BY ALL)"""
 
 

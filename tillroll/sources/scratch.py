@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillroll-")
     if not context.getCheckpointDir():
@@ -34,7 +34,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    # A checkpoint forgets its partitioning. Restating that a small result has just one partition
+    # spares every later aggregation of it a shuffle.
+    return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.calendar import date_literal, hour_start
 from tillroll.functions.columns import named
-from tillroll.jobs.incremental import HISTORY
 from tillroll.operators.cleaning import enrich
 from tillroll.operators.series import daily, markov
-from tillroll.sources.batches import AppendTable, UpsertTable
+from tillroll.sources.batches import HISTORY, AppendTable, UpsertTable
 from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.base import UpsertingJob
 

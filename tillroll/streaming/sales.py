@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import named
 from tillroll.functions.money import money_sum
-from tillroll.jobs.incremental import HISTORY, PairWeights, unseen_lines
+from tillroll.jobs.incremental import PairWeights, unseen_lines
 from tillroll.operators.cleaning import clean_lines, enrich
 from tillroll.operators.customers import rfm
-from tillroll.sources.batches import AppendTable, UpsertTable
-from tillroll.sources.scratch import checkpoint, measure
+from tillroll.sources.batches import HISTORY, AppendTable, UpsertTable
+from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.base import UpsertingJob, first_sightings
 
 
 def _register(known: AppendTable, batch: int, offered: DataFrame) -> DataFrame:
     """Add the distinct `offered` keys that `known` lacks, and return them: they are new."""
-    keys = list(known.fields)
-    wanted = measure(offered.select(*keys).distinct())
-    seen = known.rows(before=batch).join(wanted.join_side, keys, "semi")
-    known.write(batch, wanted.frame.join(seen, keys, "anti"))
+    keys = offered.select(*known.keys).distinct()
+    known.write(batch, keys.join(known.lookup(keys, before=batch), keys.columns, "anti"))
     return known.batch(batch)
 
 
@@ -28,7 +26,8 @@ class DailySalesStream(UpsertingJob):
         super().__init__(spark, root)
         day = {"line_date": "date", "country": "string"}
         totals = {"line_count": "bigint", "invoices": "bigint", "net_amount": "double"}
-        self._invoices = AppendTable(spark, f"{root}/invoices", day | {"invoice_no": "string"}, ["line_date"])
+        invoice = day | {"invoice_no": "string"}
+        self._invoices = AppendTable(spark, f"{root}/invoices", invoice, list(invoice))
         self._totals = UpsertTable(spark, f"{root}/daily_sales", day | totals, list(day))
 
     def _changes(self, feed: DataFrame) -> DataFrame:
@@ -54,10 +53,10 @@ class CustomerStream(UpsertingJob):
 
     def __init__(self, history: DataFrame, root: str):
         super().__init__(history.sparkSession, root)
-        invoice = {"customer_id": "bigint", "invoice_no": "string"}
+        invoice = {"invoice_no": "string", "customer_id": "bigint"}
         totals = {"customer_id": "bigint", "last_purchase": "timestamp_ntz", "frequency": "bigint", "monetary": "double"}
         self._history = history
-        self._invoices = AppendTable(self.spark, f"{root}/invoices", invoice, ["invoice_no"])
+        self._invoices = AppendTable(self.spark, f"{root}/invoices", invoice, list(invoice))
         self._customers = UpsertTable(self.spark, f"{root}/customers", totals, ["customer_id"])
 
     def _prepare(self) -> None:
