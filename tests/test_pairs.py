@@ -7,17 +7,17 @@ from itertools import combinations
 import pytest
 
 from tests.comparison import run_sql
-from tillroll.operators.products import pairs
+from tillroll.operators.products import cooccurrence, pairs
 from tillroll.plans import baskets
 from tillroll.sources.tables import small_table
 
 ENTRY = "invoice_no string, stock_code string"
 
 
-@pytest.fixture
-def entries(monkeypatch):
-    """Baskets with repeats and a staple; one holds a third of all rows and spans many blocks."""
-    monkeypatch.setattr(pairs, "BLOCK_PRODUCTS", 4)
+@pytest.fixture(params=[4, 1000], ids=["in blocks", "whole"])
+def entries(monkeypatch, request):
+    """Baskets with repeats and staples, one of which holds a third of all rows."""
+    monkeypatch.setattr(cooccurrence, "BLOCK_PRODUCTS", request.param)
     rng = random.Random(0)
     rows = [(str(rng.randrange(60)), f"p{int(rng.paretovariate(0.6)) % 50}") for _ in range(500)]
     return [*rows, *[("huge", f"p{number}") for number in range(50)] * 5, ("lone", "p1")]

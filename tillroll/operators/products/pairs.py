@@ -1,13 +1,7 @@
-"""In how many baskets two products meet: the sparse product of the basket matrix with itself.
+"""Pairs of products and their weight, the number of baskets that hold both.
 
-`products` below has invoice_no and stock_code; repeated rows do no harm. Three things keep the
-quadratic cost of a basket in check, and none of them changes a result:
-
-* Where only strong pairs are wanted, products too rare to be in one are dropped beforehand, and
-  the very largest baskets are only used to complete the weights of pairs found elsewhere.
-* A large basket is never gathered. It is cut into blocks, and each two blocks form a tile that
-  is a unit of work of its own.
-* Tiles stream straight into a partial count, so only counts per distinct pair are shuffled.
+Where only strong pairs are wanted, bounds rule out most of the counting without losing any.
+`products` has invoice_no and stock_code; repeated rows do no harm.
 """
 
 from collections.abc import Sequence
@@ -18,62 +12,27 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import named
 from tillroll.operators.checks import rules
 from tillroll.operators.ordering import top_rows
-from tillroll.session import concurrently, task_slots
+from tillroll.operators.products.cooccurrence import catalogue, count_pairs, large_baskets
+from tillroll.session import concurrently
 from tillroll.sources.scratch import Measured, checkpoint, measure
 
 PAIR = ["product_a", "product_b"]
 # Two products are neighbours in the co-purchase graph if they share this many baskets.
 EDGE_WEIGHT = 100
-BLOCK_PRODUCTS = 1000
 
 _STRONGEST_FIRST = "weight DESC, product_a, product_b"
 
 
-def _large_baskets(products: DataFrame) -> Measured:
-    """The baskets that need several blocks. A rough size will do, as it only balances work."""
-    blocks = f"int(ceil(approx_count_distinct(stock_code, 0.2) / {BLOCK_PRODUCTS}))"
-    return measure(products.groupBy("invoice_no").agg(*named(blocks=blocks)).where("blocks > 1"))
-
-
-def _line_counts(products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Lines per product: no pair can be in more baskets, and it needs no distinct count."""
-    return products.groupBy(*keys, "stock_code").agg(*named(line_count="count(*)"))
-
-
-def _count_pairs(
-    products: DataFrame, large: Measured, keys: Sequence[str] = (), is_old: str | None = None
-) -> DataFrame:
-    """Count pairs per group of `keys`, leaving out those of two rows that both are `is_old`."""
-    basket = [*keys, "invoice_no"]
-    # Old rows get a second range of block numbers and only meet blocks of the first range.
-    block = f"pmod(hash(stock_code), blocks) + if({is_old or 'false'}, blocks, 0)"
-    partners = f"if(block < blocks, {2 if is_old else 1} * blocks, blocks)"
-    blocks = (
-        products.join(large.join_side, "invoice_no", "left")
-        .fillna({"blocks": 1})
-        .groupBy(*basket, "blocks", *named(block=block))
-        .agg(*named(codes="collect_set(stock_code)"))
-    )
-    tile = [*basket, "low", "high"]
-    tiles = (
-        blocks.select("*", *named(partner=f"explode(sequence(0, {partners} - 1))"))
-        .select(*basket, "codes", *named(low="least(block, partner)", high="greatest(block, partner)"))
-        .repartition(task_slots(products.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(*named(sides="collect_list(codes)"))
-    )
-    later_codes = "slice(sides[0], position + 2, size(sides[0]))"
-    return (
-        tiles.selectExpr("*", "posexplode(sides[0]) AS (position, code)")
-        .select(*keys, "code", *named(other=f"explode(if(low = high, {later_codes}, get(sides, 1)))"))
-        .groupBy(*keys, *named(product_a="least(code, other)", product_b="greatest(code, other)"))
-        .agg(*named(weight="count(*)"))
+def _size_up(products: DataFrame, keys: Sequence[str] = (), min_lines: int = 1) -> list[Measured]:
+    """The catalogue and the large baskets."""
+    return concurrently(
+        products.sparkSession, lambda: catalogue(products, keys, min_lines), lambda: large_baskets(products)
     )
 
 
 def pair_weights(products: DataFrame) -> DataFrame:
     """product_a < product_b and their `weight`, for every pair that shares a basket."""
-    return _count_pairs(products, _large_baskets(products))
+    return count_pairs(products, *_size_up(products))
 
 
 def added_pair_weights(new_entries: DataFrame, old_entries: DataFrame) -> DataFrame:
@@ -81,7 +40,7 @@ def added_pair_weights(new_entries: DataFrame, old_entries: DataFrame) -> DataFr
     entries = new_entries.selectExpr("invoice_no", "stock_code", "false AS is_old").union(
         old_entries.selectExpr("invoice_no", "stock_code", "true AS is_old")
     )
-    return _count_pairs(entries, _large_baskets(entries), is_old="is_old")
+    return count_pairs(entries, *_size_up(entries), is_old="is_old")
 
 
 def _plus_shared_baskets(weights: DataFrame, few_baskets: DataFrame) -> DataFrame:
@@ -96,22 +55,18 @@ def _plus_shared_baskets(weights: DataFrame, few_baskets: DataFrame) -> DataFram
 
 def strong_pairs(products: DataFrame, min_weight: int = EDGE_WEIGHT) -> DataFrame:
     """The pairs that share at least `min_weight` baskets, with their exact weights."""
-    frequent, large = concurrently(
-        products.sparkSession,
-        lambda: measure(_line_counts(products).where(f"line_count >= {min_weight}")),
-        lambda: _large_baskets(products),
-    )
-    candidates = products.join(frequent.join_side, "stock_code", "semi")
+    frequent, large = _size_up(products, min_lines=min_weight)
     set_aside = min(large.rows, min_weight // 2)
     if not set_aside:
-        return _count_pairs(candidates, large).where(f"weight >= {min_weight}")
+        return count_pairs(products, frequent, large).where(f"weight >= {min_weight}")
     # The largest baskets cannot make a pair strong by themselves. So they are not paired at all,
     # but only searched for the pairs that come close enough without them.
     largest = measure(large.frame.orderBy(F.desc("blocks"), "invoice_no").limit(set_aside)).join_side
-    close = _count_pairs(candidates.join(largest, "invoice_no", "anti"), large)
-    return _plus_shared_baskets(
-        close.where(f"weight >= {min_weight - set_aside}"), candidates.join(largest, "invoice_no", "semi")
-    ).where(f"weight >= {min_weight}")
+    still_large = measure(large.frame.join(largest, "invoice_no", "anti"))
+    without = count_pairs(products.join(largest, "invoice_no", "anti"), frequent, still_large)
+    close = without.where(f"weight >= {min_weight - set_aside}")
+    completed = _plus_shared_baskets(close, products.join(largest, "invoice_no", "semi"))
+    return completed.where(f"weight >= {min_weight}")
 
 
 def rank_pairs(weights: DataFrame, keys: Sequence[str] = (), count: int = 15) -> DataFrame:
@@ -126,24 +81,18 @@ def strongest_pairs(products: DataFrame, keys: Sequence[str] = (), count: int =
     The pairs among a few best sellers show a weight that `count` pairs are sure to reach. Only
     products with at least that many lines can be in the result, so only those are paired.
     """
-    product = [*keys, "stock_code"]
-    line_counts, large = concurrently(
-        products.sparkSession,
-        lambda: checkpoint(_line_counts(products, keys)),
-        lambda: _large_baskets(products),
-    )
+    everything, large = _size_up(products, keys)
 
-    def best_among(chosen: DataFrame) -> DataFrame:
-        kept = products.join(measure(chosen.select(*product)).join_side, product, "semi")
-        return rank_pairs(_count_pairs(kept, large, keys), keys, count)
+    def best_among(wanted: DataFrame) -> DataFrame:
+        return rank_pairs(count_pairs(products, measure(wanted), large, keys), keys, count)
 
-    best_sellers = top_rows(line_counts, keys, "line_count DESC, stock_code", 4 * count, "place")
-    sure = best_among(best_sellers).where(f"pair_rank = {count}").select(*keys, "weight")
+    best_sellers = top_rows(everything.frame, keys, "line_count DESC, stock_code", 4 * count, "place")
+    sure = best_among(best_sellers).where(f"pair_rank = {count}").selectExpr(*keys, "weight AS sure")
     if keys:
-        bounded = line_counts.join(sure, list(keys), "left")
+        bounded = everything.frame.join(sure, list(keys), "left")
     else:
-        bounded = line_counts.withColumn("weight", sure.scalar())
-    return best_among(bounded.where("line_count >= coalesce(weight, 1)"))
+        bounded = everything.frame.withColumn("sure", sure.scalar())
+    return best_among(bounded.where("line_count >= coalesce(sure, 1)").drop("sure"))
 
 
 def estimated_strong_pairs(
