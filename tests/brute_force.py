@@ -39,7 +39,9 @@ def betweenness(weights: np.ndarray) -> np.ndarray:
     size, (distance, paths) = len(weights), shortest_paths(weights)
     values = np.zeros(size)
     for v in range(size):
-        shares = np.outer(paths[v], paths[v]) / paths * (distance[v, :, None] + distance[v] == distance)
+        shares = np.outer(paths[v], paths[v]) / paths * (
+            distance[v, :, None] + distance[v] == distance
+        )
         shares[v, :] = shares[:, v] = 0
         values[v] = shares.sum() / max((size - 1) * (size - 2), 1)
     return values
@@ -52,7 +54,9 @@ def laplacian_eigenvalues(weights: np.ndarray) -> np.ndarray:
 
 def modularity(weights: np.ndarray, labels: np.ndarray) -> float:
     strength, total = weights.sum(axis=0), weights.sum()
-    return ((weights - np.outer(strength, strength) / total) * (labels[:, None] == labels)).sum() / total
+    return (
+        (weights - np.outer(strength, strength) / total) * (labels[:, None] == labels)
+    ).sum() / total
 
 
 def louvain_modularity(weights: np.ndarray, seed: int = 0) -> float:
@@ -120,5 +124,7 @@ def sarima_path(counts: list[int], coefficients: list[float], ahead: int = 0) ->
 
 def ljung_box(residuals: np.ndarray, lag: int) -> float:
     n, centred = len(residuals), residuals - residuals.mean()
-    terms = ((centred[k:] @ centred[:-k] / (centred @ centred)) ** 2 / (n - k) for k in range(1, lag + 1))
+    terms = (
+        (centred[k:] @ centred[:-k] / (centred @ centred)) ** 2 / (n - k) for k in range(1, lag + 1)
+    )
     return n * (n + 2) * sum(terms)

@@ -127,7 +127,9 @@ def write_rows(path: Path, rows: Iterable[dict], fields: dict) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
-def write_tables(folder: Path, history: Iterable = (), feed: Iterable = (), records: Iterable = ()) -> str:
+def write_tables(
+    folder: Path, history: Iterable = (), feed: Iterable = (), records: Iterable = ()
+) -> str:
     """Write a data folder and return its path."""
     exports = (
         {"record_id": number, "file_name": f"file{number % 2}.csv", "raw_text": text}
@@ -140,8 +142,15 @@ def write_tables(folder: Path, history: Iterable = (), feed: Iterable = (), reco
 
 
 def _odd_invoice(rng: random.Random, number: int, day: int) -> list[dict]:
-    families = (["10", "9", "9a", " 9A\t"], ["9", "K", "L"], ["X", "\N{HERB}"], ["post", "M ", "RARE"])
-    start = MONDAY + timedelta(days=day, minutes=rng.choice([0, 0, 5, 830]), microseconds=rng.choice([0, 250]))
+    families = (
+        ["10", "9", "9a", " 9A\t"],
+        ["9", "K", "L"],
+        ["X", "\N{HERB}"],
+        ["post", "M ", "RARE"],
+    )
+    start = MONDAY + timedelta(
+        days=day, minutes=rng.choice([0, 0, 5, 830]), microseconds=rng.choice([0, 250])
+    )
     invoice_no = rng.choice([""] * 12 + ["C", "c", "A", " C"]) + str(number)
     customer = rng.choice([None, 1, 1, 2**62 + 1, rng.randrange(2, 60)])
     country = rng.choice(["Home"] * 4 + ["Home\N{NO-BREAK SPACE}", "HOME", "Île, Far", " "])
@@ -152,7 +161,9 @@ def _odd_invoice(rng: random.Random, number: int, day: int) -> list[dict]:
             description=rng.choice(ODD_TEXTS[:-1]),
             quantity=rng.choice([1, 1, 2, 3, 6, 12, 24, 48, 60_000, 0, -2]),
             invoice_date=start + timedelta(days=rng.choice([0] * 20 + [1, 30])),
-            unit_price=rng.choice([0.001, 0.1, 0.2, 0.85, 1.005, 2.55, 4.35, 7.0, 12.75, 0.0, -5.5]),
+            unit_price=rng.choice(
+                [0.001, 0.1, 0.2, 0.85, 1.005, 2.55, 4.35, 7.0, 12.75, 0.0, -5.5]
+            ),
             customer_id=customer if rng.random() < 0.95 else 3,
             country=country if rng.random() < 0.95 else "Abroad",
         )
@@ -184,7 +195,11 @@ def odd_history() -> list[dict]:
 def odd_feed(history: list[dict]) -> list[dict]:
     """Messages with new, late, replayed and re-sent lines, in no particular order."""
     rng = random.Random(2)
-    rows = [row for number in range(1300, 1700) for row in _odd_invoice(rng, number, rng.randrange(60, 140))]
+    rows = [
+        row
+        for number in range(1300, 1700)
+        for row in _odd_invoice(rng, number, rng.randrange(60, 140))
+    ]
     rows += [
         *rng.sample(history, 100),
         *rng.sample(rows, 300),
@@ -194,7 +209,12 @@ def odd_feed(history: list[dict]) -> list[dict]:
         line("free", unit_price=-0.0),
     ]
     rng.shuffle(rows)
-    delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=9)]
+    delays = [
+        timedelta(0),
+        timedelta(hours=24),
+        timedelta(hours=24, microseconds=1),
+        timedelta(days=9),
+    ]
     return [
         row | {"message_id": number, "received_at": row["invoice_date"] + rng.choice(delays)}
         for number, row in enumerate(rows)

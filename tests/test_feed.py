@@ -57,7 +57,9 @@ def test_a_job_stopped_in_mid_batch_resumes_exactly(spark, tmp_path, monkeypatch
         first, second = feed[::2], feed[1::2]
     else:
         cut = sorted(message["received_at"] for message in feed)[len(feed) // 2]
-        first, second = ([m for m in feed if (m["received_at"] > cut) == late] for late in (False, True))
+        first, second = (
+            [m for m in feed if (m["received_at"] > cut) == late] for late in (False, True)
+        )
 
     def run():
         return QUERIES[name](spark, str(data), str(tmp_path / "out"))
@@ -89,13 +91,17 @@ def test_a_stream_that_replays_a_finished_batch_counts_it_once(spark, tmp_path):
 
 def test_the_streamed_transactions_table_has_all_clean_columns(spark, tmp_path):
     deliver(tmp_path, 1, as_messages([line(), line()]))
-    table = CleanLineStream(spark, str(tmp_path / "out")).catch_up(stream_invoice_feed(spark, str(tmp_path)))
+    table = CleanLineStream(spark, str(tmp_path / "out")).catch_up(
+        stream_invoice_feed(spark, str(tmp_path))
+    )
     assert (dict(table.dtypes), table.count()) == (CLEAN_FIELDS, 1)
 
 
 def test_a_delivery_applied_under_a_new_number_changes_nothing(spark, tmp_path):
     old, new = line("1", "A", customer_id=None), line("1", "X", description=None)
-    history, delivery = frame(spark, [old, old]), frame(spark, as_messages([old, new, new]), FEED_FIELDS)
+    history, delivery = frame(spark, [old, old]), frame(
+        spark, as_messages([old, new, new]), FEED_FIELDS
+    )
     store, weights = LineStore(spark, str(tmp_path)), PairWeights(spark, str(tmp_path))
     days = DailySales(history, str(tmp_path))
     store.start(history)

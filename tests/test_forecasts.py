@@ -20,20 +20,27 @@ def counts_by(key, table, data_dir):
 
 
 def open_test_days(data_dir):
-    sql = f"{SERIES} SELECT isodow(sale_date) != 6 FROM daily WHERE sale_date >= test_start ORDER BY sale_date"
+    sql = f"""{SERIES}
+    SELECT isodow(sale_date) != 6 FROM daily WHERE sale_date >= test_start ORDER BY sale_date"""
     return np.array(run_sql(sql, data_dir).column(0))
 
 
 def scores(actual, forecast):
     miss, level = np.abs(actual - forecast), actual + forecast
-    return [miss.mean(), np.sqrt((miss**2).mean()), 200 * (miss[level > 0] / level[level > 0]).mean()]
+    return [
+        miss.mean(),
+        np.sqrt((miss**2).mean()),
+        200 * (miss[level > 0] / level[level > 0]).mean(),
+    ]
 
 
 def test_the_fit_recovers_the_coefficients_of_a_simulated_model():
     shocks, w = np.random.default_rng(0).normal(0, 0.3, 6000), np.zeros(6000)
     for t in range(8, len(w)):
         past = 0.6 * w[t - 1] + 0.3 * (w[t - 7] - 0.6 * w[t - 8])
-        w[t] = 0.1 + past + shocks[t] + 0.2 * shocks[t - 1] - 0.7 * (shocks[t - 7] + 0.2 * shocks[t - 8])
+        w[t] = 0.1 + past + shocks[t] + 0.2 * shocks[t - 1] - 0.7 * (
+            shocks[t - 7] + 0.2 * shocks[t - 8]
+        )
     [coefficients], [sigma2], [converged] = sarima_kernel.fit(w[None], [0, 1, 3, 4, 5])
     assert converged
     assert coefficients == pytest.approx([0.1, 0.6, 0, 0.2, 0.3, -0.7], abs=0.05)
@@ -42,16 +49,24 @@ def test_the_fit_recovers_the_coefficients_of_a_simulated_model():
 
 def test_the_model_beats_the_baseline_on_a_noisy_weekly_rhythm(spark, tmp_path):
     per_day = np.random.default_rng(0).poisson([30, 40, 35, 50, 25, 0, 15] * 30)
-    accuracy = queries.forecast_accuracy(spark, made_up.write_tables(tmp_path, made_up.lines_per_day(per_day)))
+    accuracy = queries.forecast_accuracy(
+        spark, made_up.write_tables(tmp_path, made_up.lines_per_day(per_day))
+    )
     assert accuracy.first().rmse_gain_pct > 10
 
 
 def test_a_forecast_needs_64_days(spark, tmp_path):
     short, enough = (
-        made_up.write_tables(tmp_path / str(days), made_up.lines_per_day([*range(1, 9), *[1] * (days - 8)]))
+        made_up.write_tables(
+            tmp_path / str(days), made_up.lines_per_day([*range(1, 9), *[1] * (days - 8)])
+        )
         for days in (63, 64)
     )
-    for query in (queries.seasonal_naive_forecast, queries.sarima_candidates, queries.sarima_by_product):
+    for query in (
+        queries.seasonal_naive_forecast,
+        queries.sarima_candidates,
+        queries.sarima_by_product,
+    ):
         with pytest.raises(ValidationError, match="more than 63 days"):
             query(spark, short)
     days = sorted(queries.seasonal_naive_forecast(spark, enough).collect())
@@ -64,10 +79,15 @@ def test_a_series_that_cannot_be_fitted_is_recorded_and_stops_no_other(spark, tm
     busy = made_up.lines_per_day(np.random.default_rng(0).integers(1, 9, 120), country="Busy")
     newcomer = made_up.lines_per_day([0] * 100 + [2], country="New")
     output = str(tmp_path / "out")
-    days = queries.sarima_by_country(spark, made_up.write_tables(tmp_path, busy + newcomer), output).collect()
+    days = queries.sarima_by_country(
+        spark, made_up.write_tables(tmp_path, busy + newcomer), output
+    ).collect()
     assert [day[4:] for day in days if day.country == "New"] == [(None, None, None)] * 56
     assert sum(day.forecast is not None for day in days) == 56
-    assert [row.country for row in Warehouse(spark, output).read("forecast_by_country", "failures").collect()] == ["New"]
+    assert [
+        row.country
+        for row in Warehouse(spark, output).read("forecast_by_country", "failures").collect()
+    ] == ["New"]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -90,7 +110,9 @@ class TestQueries:
             errors = brute_force.sarima_path(counts[:-56], fit[1:7])[0]
             n, k = len(errors), len(CANDIDATES[fit.model]) + 1
             deviance = n * (np.log(2 * np.pi * fit.sigma2) + 1)
-            assert fit[7:10] == pytest.approx([(errors**2).mean(), deviance + 2 * k, deviance + k * np.log(n)])
+            assert fit[7:10] == pytest.approx(
+                [(errors**2).mean(), deviance + 2 * k, deviance + k * np.log(n)]
+            )
             is_free = np.isin(sarima_kernel.COEFFICIENTS, CANDIDATES[fit.model])
             assert not np.array(fit[1:7])[~is_free].any()
             for nudge in np.random.default_rng(0).normal(0, 1e-3, (20 * fit.converged, 6)):
@@ -101,23 +123,32 @@ class TestQueries:
         assert best.aic == min(fit.aic for fit in fits)
         actual, baseline, forecast = self.expected(counts, best[1:7])
         days = sorted(queries.forecast_report(spark, self.data_dir).collect())
-        assert [day[1:5] for day in days] == [(*day, best.model, list(best[1:7])) for day in zip(actual, baseline)]
+        assert [day[1:5] for day in days] == [
+            (*day, best.model, list(best[1:7])) for day in zip(actual, baseline)
+        ]
         assert [day.forecast for day in days] == pytest.approx(forecast)
 
         naive, modelled = scores(actual, baseline), scores(actual, forecast)
         gains = [100 * (1 - modelled[i] / naive[i]) for i in (0, 1)]
-        assert queries.forecast_accuracy(spark, self.data_dir).first() == pytest.approx(naive + modelled + gains)
+        assert queries.forecast_accuracy(spark, self.data_dir).first() == pytest.approx(
+            naive + modelled + gains
+        )
 
         errors = brute_force.sarima_path(counts[:-56], best[1:7])[0]
         tests = sorted(queries.sarima_residual_test(spark, self.data_dir).collect())
-        assert [test[:3] for test in tests] == [(lag, best.model, list(best[1:7])) for lag in (7, 14)]
+        assert [test[:3] for test in tests] == [
+            (lag, best.model, list(best[1:7])) for lag in (7, 14)
+        ]
         for test in tests:
             statistic = brute_force.ljung_box(errors, test.lag_days)
             assert test[3:] == pytest.approx([statistic, upper_tail(statistic, test.lag_days)])
 
     def test_every_country_is_forecast_by_its_own_model(self, spark):
         days = sorted(queries.sarima_by_country(spark, self.data_dir).collect())
-        accuracy = {row.country: row for row in queries.forecast_accuracy_by_country(spark, self.data_dir).collect()}
+        accuracy = {
+            row.country: row
+            for row in queries.forecast_accuracy_by_country(spark, self.data_dir).collect()
+        }
         for country, counts in counts_by("country", "country_daily", self.data_dir).items():
             own = [day for day in days if day.country == country]
             assert [day.actual for day in own] == counts[-56:]
@@ -125,7 +156,9 @@ class TestQueries:
                 actual, baseline, forecast = self.expected(counts, own[0].coefficients)
                 assert [day.baseline for day in own] == list(baseline)
                 assert [day.forecast for day in own] == pytest.approx(forecast, rel=1e-6, abs=1e-6)
-                assert accuracy[country].sarima_mae == pytest.approx(np.abs(actual - forecast).mean(), abs=1e-6, rel=1e-6)
+                assert accuracy[country].sarima_mae == pytest.approx(
+                    np.abs(actual - forecast).mean(), abs=1e-6, rel=1e-6
+                )
 
     def test_every_product_is_scored_by_its_own_model(self, spark):
         series = counts_by("stock_code", "product_daily", self.data_dir)

@@ -38,15 +38,21 @@ def test_chi_square_tail_matches_tabled_values(statistic, degrees, expected):
 
 def test_gaps_over_night_count_overall_but_not_within_days(spark, many_partitions):
     times = [MONDAY + timedelta(minutes=minutes) for minutes in (0, 0, 5, 23 * 60)]
-    invoices = daily.arrivals(enrich(frame(spark, [line(n, invoice_date=t) for n, t in enumerate(times)])))
-    assert gaps.overall_gaps(invoices).first() == pytest.approx((3, 1, 2, 690, 690, 1238, 1375 / 60))
+    invoices = daily.arrivals(
+        enrich(frame(spark, [line(n, invoice_date=t) for n, t in enumerate(times)]))
+    )
+    assert gaps.overall_gaps(invoices).first() == pytest.approx(
+        (3, 1, 2, 690, 690, 1238, 1375 / 60)
+    )
     assert gaps.same_day_gaps(invoices).first() == (2, 1, 1, 5, 5, 5, None)
 
 
 def test_series_rules_catch_gaps_and_lost_invoices(spark):
     days = series_of(spark, [1, 0, 0, 2]).filled()
     assert [row.invoices for row in sorted(days.collect())] == [1, 0, 0, 2]
-    assert [rule.violations for rule in daily.series_rules(days.where("invoices > 0"), 5).collect()] == [1, 0, 2]
+    assert [
+        rule.violations for rule in daily.series_rules(days.where("invoices > 0"), 5).collect()
+    ] == [1, 0, 2]
 
 
 def test_autocorrelation_is_null_for_constant_or_too_few_pairs(spark):
@@ -88,7 +94,9 @@ def test_stationary_shares_of_special_chains(spark):
         "never left": ([1, 1, 0, 1, 1, 0, 0, 0, 0], [None] * 3),
     }
     moves = ", ".join(f"{a}_{b} bigint" for a in markov.STATES for b in markov.STATES)
-    chains = small_table(spark, [(name, *case[0]) for name, case in cases.items()], f"name string, {moves}")
+    chains = small_table(
+        spark, [(name, *case[0]) for name, case in cases.items()], f"name string, {moves}"
+    )
     found = markov.stationary_distribution(chains, ["name"]).collect()
     for name, (_, expected) in cases.items():
         assert [row.probability for row in found if row.name == name] == expected
@@ -99,6 +107,11 @@ def test_stationary_distribution_is_unchanged_by_a_step(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     cells = run_sql(queries.STATE_TRANSITIONS_SQL, data_dir).to_pandas()
     matrix = cells.pivot(index="state", columns="next_state", values="probability").to_numpy()
-    shares = np.array([row.probability for row in sorted(queries.stationary_distribution(spark, data_dir).collect())])
+    shares = np.array(
+        [
+            row.probability
+            for row in sorted(queries.stationary_distribution(spark, data_dir).collect())
+        ]
+    )
     assert shares.sum() == pytest.approx(1)
     assert shares @ matrix == pytest.approx(shares)

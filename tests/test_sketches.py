@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import run_sql
 from tillroll.plans.customers import approx_active_customers
-from tillroll.plans.shared_sql import LINES
+from tillroll.plans.shared_sql import LINES, RFM
 from tillroll.plans.summaries import approx_amount_quantiles, approx_field_distincts
 from tillroll.sources.schemas import RAW_COLUMNS
 
@@ -22,7 +22,8 @@ def about(count):
 
 def test_distinct_values(spark, data_dir):
     sql = " UNION ALL ".join(
-        f"""SELECT coalesce(month, 'all'), '{name}', count(*) - count({name}), count(DISTINCT {name})
+        f"""SELECT coalesce(month, 'all'), '{name}', count(*) - count({name}),
+                   count(DISTINCT {name})
             FROM (SELECT *, strftime(invoice_date, '%Y-%m') AS month FROM invoice_lines)
             GROUP BY ROLLUP (month)"""
         for name in RAW_COLUMNS
@@ -33,7 +34,9 @@ def test_distinct_values(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    lines = run_sql(f"{LINES} SELECT transaction_type, total_amount FROM lines", data_dir).to_pandas()
+    lines = run_sql(
+        f"{LINES} SELECT transaction_type, total_amount FROM lines", data_dir
+    ).to_pandas()
     found = approx_amount_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in found}) == len(found) == 7 * lines.transaction_type.nunique()
     for kind, pct, count, estimate in found:
@@ -45,12 +48,14 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_active_customers(spark, data_dir):
-    sql = f"{LINES} SELECT line_date, list(customer_id) FROM sales WHERE customer_id NOT NULL GROUP BY ALL"
+    sql = f"{RFM} SELECT line_date, list(customer_id) FROM purchases GROUP BY ALL"
     buyers = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
     dates = [min(buyers) + timedelta(days) for days in range((max(buyers) - min(buyers)).days + 1)]
 
     def active(day, window):
-        return len({buyer for back in range(window) for buyer in buyers.get(day - timedelta(back), ())})
+        return len(
+            {buyer for back in range(window) for buyer in buyers.get(day - timedelta(back), ())}
+        )
 
     expected = [(day, window, about(active(day, window))) for day in dates for window in (7, 28)]
     assert sorted(approx_active_customers(spark, data_dir).collect()) == expected

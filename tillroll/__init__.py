@@ -1,4 +1,4 @@
-"""Retail transaction analytics on Spark: from raw invoice lines to segments, graphs and forecasts."""
+"""Retail transaction analytics on Spark: from invoice lines to segments, graphs and forecasts."""
 
 import sys
 

@@ -35,7 +35,7 @@ def clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def load(warehouse: Warehouse) -> DataFrame:
-    """Replace the transactions table with the published CSV, verified. Returns its control totals."""
+    """Replace the transactions table with the published CSV. Returns its verified totals."""
     spark = warehouse.spark
     lines = read_clean_csv(spark, warehouse.path(CLEAN, "clean_lines"))
     with warehouse.publish(LOAD) as output:

@@ -13,6 +13,7 @@ from tillroll.functions.money import mills, money_sum
 from tillroll.operators.cleaning import identified_sales
 from tillroll.operators.distribution import QUARTILES, describe
 from tillroll.sources.scratch import checkpoint
+from tillroll.sources.tables import small_table
 
 MEASURES = ("recency", "frequency", "monetary")
 LOG_MEASURES = {f"log_{name}": f"log1p({name})" for name in MEASURES}
@@ -31,7 +32,9 @@ def purchases(lines: DataFrame) -> DataFrame:
 def customer_totals(invoices: DataFrame) -> DataFrame:
     """Roll `purchases` up to last_purchase, frequency and monetary, none of which ages."""
     return invoices.groupBy("customer_id").agg(
-        *named(last_purchase="max(last_purchase)", frequency="count(*)", monetary=money_sum("monetary"))
+        *named(
+            last_purchase="max(last_purchase)", frequency="count(*)", monetary=money_sum("monetary")
+        )
     )
 
 
@@ -89,7 +92,11 @@ def net_rfm(lines: DataFrame) -> DataFrame:
 
 def _distribution(customers: DataFrame, measures: list[str]) -> DataFrame:
     readings = customers.unpivot([], measures, "measure", "reading")
-    described = describe(readings, ["measure"], "reading", _QUANTILES)
+    # A null reading counts for nothing, but keeps each measure listed if there are no customers.
+    blanks = small_table(customers.sparkSession, zip(measures), "measure string")
+    described = describe(
+        readings.unionByName(blanks, allowMissingColumns=True), ["measure"], "reading", _QUANTILES
+    )
     return described.withColumnRenamed("observations", "customers")
 
 
@@ -130,5 +137,7 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
     )
     months = "explode(sequence(since, coalesce(until, final), INTERVAL 1 MONTH))"
     return states.select("*", *named(as_of=months)).select(
-        "as_of", "customer_id", *named(recency="datediff(as_of, last_date)"), "frequency", "monetary"
+        "as_of", "customer_id", *named(
+            recency="datediff(as_of, last_date)"
+        ), "frequency", "monetary"
     )

@@ -9,7 +9,9 @@ from tillroll.sources.scratch import measure
 NO_COMMUNITY = 0
 
 
-def spend_by_community(products: DataFrame, segments: DataFrame, communities: DataFrame) -> DataFrame:
+def spend_by_community(
+    products: DataFrame, segments: DataFrame, communities: DataFrame
+) -> DataFrame:
     """Buyers and spend of each segment in each community that it buys from.
 
     `products` are clean `product_lines`; those outside all communities count under community 0.
@@ -28,5 +30,7 @@ def spend_by_community(products: DataFrame, segments: DataFrame, communities: Da
         .agg(*named(customers="count(*)", amount=money_sum("amount")))
     )
     community_pct = f"100 * sum(amount) {over(['community'])} / sum(amount) OVER ()"
-    shares = cells.select("*", *named(segment_pct=f"100 * amount / sum(amount) {over(['segment'])}"))
+    shares = cells.select(
+        "*", *named(segment_pct=f"100 * amount / sum(amount) {over(['segment'])}")
+    )
     return shares.select("*", *named(affinity=f"segment_pct / ({community_pct})"))

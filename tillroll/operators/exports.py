@@ -53,13 +53,16 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     The verdict is 'header', 'valid', or the first fault that applies: 'shape' (not eight rightly
     quoted fields), 'missing' (a required field is empty) or 'type' (a field breaks its form).
-    For the last two, `field_name` is the leftmost field at fault. Only faulty records keep their text.
+    For the last two, `field_name` is the leftmost field at fault.
+    Only faulty records keep their raw_text.
     """
     terminated = F.expr("concat(raw_text, ',')")
     has_shape = terminated.rlike(rf"\A(?:{_FIELD}){{{len(RAW_COLUMNS)}}}\z")
     texts = {f"{name}_text": _unquoted(f"fields[{i}]") for i, name in enumerate(RAW_COLUMNS)}
     fields = (
-        records.withColumn("fields", F.when(has_shape, F.regexp_extract_all(terminated, F.lit(_FIELD))))
+        records.withColumn(
+            "fields", F.when(has_shape, F.regexp_extract_all(terminated, F.lit(_FIELD)))
+        )
         .select("*", *named(**texts))
         .select("*", *named(**{name: _typed(name) for name in RAW_COLUMNS}))
     )
@@ -83,7 +86,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         "verdict",
         *named(
             raw_text="if(verdict IN ('header', 'valid'), NULL, raw_text)",
-            field_name="CASE verdict WHEN 'missing' THEN empty_field WHEN 'type' THEN broken_field END",
+            field_name="if(verdict = 'header', NULL, coalesce(empty_field, broken_field))",
         ),
     )
 

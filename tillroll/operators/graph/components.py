@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillroll.functions.columns import array_of, named
 from tillroll.operators.graph.model import Graph
 from tillroll.operators.products.pairs import PAIR
-from tillroll.sources.scratch import Measured, checkpoint, measure
+from tillroll.sources.scratch import Measured, checkpoint, measure, written
 from tillroll.sources.tables import small_table
 
 COMPARED_THRESHOLDS = (50, 75, 100, 150, 200, 300)
@@ -39,12 +39,14 @@ def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _with_smallest_parent(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(*named(smallest="least(node, min(parent))"))
-    return links.join(measure(smallest).join_side, "node")
+    return links.join(measure(smallest, written).join_side, "node")
 
 
 def _merge_across_tasks(links: DataFrame) -> DataFrame:
     neighbours = _with_smallest_parent(links.union(links.select("parent", "node")))
-    large_star = neighbours.where("parent > node").selectExpr("parent AS node", "smallest AS parent")
+    large_star = neighbours.where("parent > node").selectExpr(
+        "parent AS node", "smallest AS parent"
+    )
     return (
         _with_smallest_parent(checkpoint(large_star.distinct()))
         .selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
@@ -64,7 +66,9 @@ def _labels(ends: DataFrame) -> DataFrame:
     while True:
         links = checkpoint(ends.mapInPandas(_merge_locally, "node string, parent string"))
         if _is_forest_of_stars(links):
-            return links.union(links.select("parent", "parent").distinct()).toDF("node", "component")
+            return links.union(links.select("parent", "parent").distinct()).toDF(
+                "node", "component"
+            )
         ends = _merge_across_tasks(links)
 
 
@@ -75,7 +79,9 @@ def connected_components(edges: Measured) -> DataFrame:
     """
     labels = _labels(edges.frame.select(*PAIR))
     sizes = measure(labels.groupBy("component").agg(*named(component_size="count(*)")))
-    [(giant,)] = sizes.frame.selectExpr("min(struct(-component_size, component)).component").collect()
+    [(giant,)] = sizes.frame.selectExpr(
+        "min(struct(-component_size, component)).component"
+    ).collect()
     return labels.join(sizes.join_side, "component").select(
         "node", "component", "component_size", (labels["component"] == giant).alias("is_giant")
     )
@@ -88,12 +94,16 @@ def giant_component(edges: Measured, components: DataFrame | None = None) -> Gra
     return Graph.from_pairs(edges.frame.join(members.join_side, "product_a", "semi"))
 
 
-def threshold_sweep(edges: Measured, thresholds: tuple[int, ...] = COMPARED_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    edges: Measured, thresholds: tuple[int, ...] = COMPARED_THRESHOLDS
+) -> DataFrame:
     """Size and fragmentation of the graph that each minimum weight leaves of `edges`.
 
     The graphs lie side by side, their nodes prefixed with the threshold, and share one search.
     """
-    layers = edges.frame.select("*", *named(threshold=f"explode({array_of(sorted(set(thresholds)))})"))
+    layers = edges.frame.select(
+        "*", *named(threshold=f"explode({array_of(sorted(set(thresholds)))})")
+    )
     layers = layers.where("weight >= threshold")
     components = (
         _labels(layers.select(*named(**{end: f"concat(threshold, ':', {end})" for end in PAIR})))

@@ -74,6 +74,8 @@ def with_names(pairs: DataFrame, names: DataFrame) -> DataFrame:
     columns = list(pairs.columns)
     for end in ("a", "b"):
         product, description = f"product_{end}", f"description_{end}"
-        pairs = pairs.join(names.select("stock_code", "description").toDF(product, description), product)
+        pairs = pairs.join(
+            names.select("stock_code", "description").toDF(product, description), product
+        )
         columns.insert(columns.index(product) + 1, description)
     return pairs.select(*columns)

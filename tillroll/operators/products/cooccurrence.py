@@ -15,7 +15,7 @@ markets. Repeated rows do no harm.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import named
 from tillroll.session import task_slots
@@ -23,9 +23,10 @@ from tillroll.sources.scratch import Measured, measure
 
 BLOCK_PRODUCTS = 2000
 # Small stripes keep their counters in the processor's cache.
-LINES_PER_STRIPE = 100_000
-MAX_STRIPES_PER_SLOT = 16
+PAIRS_PER_STRIPE = 500_000
 
+_USUAL_PARTNERS = 10
+_MOST_STRIPES_PER_SLOT = 16
 # An id has the product's frequency class, log2 of its lines, above this many bits of serial number.
 _SERIAL_BITS = 56
 
@@ -46,6 +47,15 @@ def catalogue(products: DataFrame, keys: Sequence[str] = (), min_lines: int = 1)
     return measure(counted.where(f"line_count >= {min_lines}").select("*", *named(id=new_id)))
 
 
+def _stripe_count(spark: SparkSession, lines: int, large: Measured) -> int:
+    """Enough stripes for the expected pairs, within what the session's own settings call for."""
+    tiles = large.rows and large.frame.selectExpr("sum(blocks * blocks)").collect()[0][0]
+    pairs = lines * _USUAL_PARTNERS + tiles * BLOCK_PRODUCTS**2 // 2
+    slots = task_slots(spark)
+    most = _MOST_STRIPES_PER_SLOT * max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(slots, pairs // PAIRS_PER_STRIPE), most)
+
+
 def _later_ids(ids: str) -> str:
     return f"slice({ids}, position + 2, size({ids}))"
 
@@ -59,7 +69,9 @@ def _partners_by_basket(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
-def _partners_by_tile(entries: DataFrame, basket: Sequence[str], large: Measured, is_old: str | None) -> DataFrame:
+def _partners_by_tile(
+    entries: DataFrame, basket: Sequence[str], large: Measured, is_old: str | None
+) -> DataFrame:
     # Old rows get a second range of block numbers and only meet blocks of the first range.
     block = f"pmod(hash(id), blocks) + if({is_old or 'false'}, blocks, 0)"
     met_blocks = f"if(block < blocks, {2 if is_old else 1} * blocks, blocks)"
@@ -76,13 +88,17 @@ def _partners_by_tile(entries: DataFrame, basket: Sequence[str], large: Measured
         .agg(*named(sides="collect_list(ids)"))
         .selectExpr("*", "posexplode(sides) AS (side, ids)")
         .selectExpr("*", "posexplode(ids) AS (position, owner)")
-        .select("owner", *named(partners=f"if(low = high, {_later_ids('ids')}, get(sides, 1 - side))"))
+        .select(
+            "owner", *named(partners=f"if(low = high, {_later_ids('ids')}, get(sides, 1 - side))")
+        )
     )
 
 
 def _tally(partner_lists: DataFrame) -> DataFrame:
     # A plain explode would make the optimiser build every list twice more, to test if it is empty.
-    met = partner_lists.selectExpr("owner", "explode_outer(partners) AS partner").where("owner < partner")
+    met = partner_lists.selectExpr("owner", "explode_outer(partners) AS partner").where(
+        "owner < partner"
+    )
     return met.groupBy("owner", "partner").agg(*named(weight="count(*)"))
 
 
@@ -93,17 +109,14 @@ def count_pairs(
     keys: Sequence[str] = (),
     is_old: str | None = None,
 ) -> DataFrame:
-    """The keys, product_a < product_b and weight of all pairs among `wanted`, part of a `catalogue`.
+    """The keys, product_a < product_b and weight of all pairs in the `wanted` catalogue.
 
     If `is_old` names a column, two rows that both have it set do not count as a pair.
     """
     [(lines, most_lines)] = wanted.frame.selectExpr(
         "coalesce(sum(line_count), 0)", "coalesce(max(line_count), 0)"
     ).collect()
-    slots = task_slots(products.sparkSession)
-    per_slot = MAX_STRIPES_PER_SLOT if large.rows else lines // (slots * LINES_PER_STRIPE) + 1
-    stripes = slots * min(per_slot, MAX_STRIPES_PER_SLOT)
-
+    stripes = _stripe_count(products.sparkSession, lines, large)
     entries, basket = products.join(wanted.join_side, [*keys, "stock_code"]), [*keys, "invoice_no"]
     if large.rows or is_old:
         partner_lists = _partners_by_tile(entries, basket, large, is_old)
@@ -118,7 +131,13 @@ def count_pairs(
     else:
         weights = _tally(partner_lists.repartition(stripes, "owner"))
     return (
-        weights.join(wanted.join_side.selectExpr(*keys, "id AS owner", "stock_code AS code"), "owner")
+        weights.join(
+            wanted.join_side.selectExpr(*keys, "id AS owner", "stock_code AS code"), "owner"
+        )
         .join(wanted.join_side.selectExpr("id AS partner", "stock_code AS other"), "partner")
-        .select(*keys, *named(product_a="least(code, other)", product_b="greatest(code, other)"), "weight")
+        .select(
+            *keys,
+            *named(product_a="least(code, other)", product_b="greatest(code, other)"),
+            "weight",
+        )
     )

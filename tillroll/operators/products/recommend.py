@@ -59,5 +59,7 @@ def suggestions(
         .agg(*named(score="sum(weight)", is_owned="bool_or(companion = stock_code)"))
         .where("NOT is_owned")
     )
-    ranked = top_rows(candidates, ["customer_id"], "score DESC, companion", count, "suggestion_rank")
+    ranked = top_rows(
+        candidates, ["customer_id"], "score DESC, companion", count, "suggestion_rank"
+    )
     return ranked.selectExpr("customer_id", "suggestion_rank", "companion AS stock_code", "score")

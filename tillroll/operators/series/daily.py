@@ -16,7 +16,9 @@ from tillroll.sources.scratch import checkpoint, measure
 
 def arrivals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """When each sale invoice arrived: the time of its earliest sale line within `keys`."""
-    return sale_lines(lines).groupBy(*keys, "invoice_no").agg(*named(arrived_at="min(invoice_date)"))
+    return (
+        sale_lines(lines).groupBy(*keys, "invoice_no").agg(*named(arrived_at="min(invoice_date)"))
+    )
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,9 @@ def arrival_rules(invoices: DataFrame) -> DataFrame:
 
 def series_rules(days: DataFrame, invoices: int) -> DataFrame:
     """Whether a single filled series has no gaps or negative counts, and sums to its invoices."""
-    steps = days.select("*", *named(step=f"datediff(sale_date, lag(sale_date) {over([], 'sale_date')})"))
+    steps = days.select(
+        "*", *named(step=f"datediff(sale_date, lag(sale_date) {over([], 'sale_date')})")
+    )
     return rules(
         steps,
         gap_free="count_if(step != 1)",

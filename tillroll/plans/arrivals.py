@@ -29,7 +29,7 @@ def count_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_AUTOCORRELATION_SQL = f"""{SERIES}
 SELECT lag_days, count(b.invoices) AS pairs,
        nullif(corr(a.invoices, b.invoices), 'NaN') AS autocorrelation
-FROM (SELECT unnest([1, 2, 7, 14, 28]) AS lag_days) CROSS JOIN daily a
+FROM (SELECT unnest([1, 2, 7, 14, 28]) AS lag_days) LEFT JOIN daily a ON true
 LEFT JOIN daily b ON b.sale_date = a.sale_date - lag_days GROUP BY ALL"""
 
 
@@ -55,8 +55,8 @@ HOURLY_ARRIVAL_INTENSITY_SQL = f"""{SERIES},
 hourly AS (
     SELECT sale_date, hour_of_day, count(invoice_no) AS n
     FROM calendar CROSS JOIN range(24) AS hours(hour_of_day)
-    LEFT JOIN (SELECT *, hour(arrived_at) AS hour_of_day FROM arrivals) USING (sale_date, hour_of_day)
-    GROUP BY ALL)
+    LEFT JOIN (SELECT *, hour(arrived_at) AS hour_of_day FROM arrivals)
+    USING (sale_date, hour_of_day) GROUP BY ALL)
 SELECT (isodow(sale_date) - 1)::INT AS weekday_number, hour_of_day::INT AS hour_of_day,
        count(*) AS day_count, sum(n)::BIGINT AS invoices, avg(n) AS mean_count,
        var_samp(n) / nullif(avg(n), 0) AS dispersion
@@ -108,7 +108,9 @@ SELECT customer_id, count(gap) AS intervals, count(*) FILTER (gap = 0) AS zero_i
 FROM waits GROUP BY customer_id"""
 
 
-def arrival_process_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def arrival_process_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the validated daily counts with their structure and gaps; return their dispersion."""
     return arrivals.describe_arrivals(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
@@ -117,7 +119,8 @@ ARRIVAL_PROCESS_REPORT_SQL = f"""{SERIES}
 SELECT coalesce(sum(n), 0)::BIGINT AS invoices, min(sale_date) AS first_date,
        max(sale_date) AS last_date, count(*) AS calendar_days,
        count(*) FILTER (n > 0) AS active_days, count(*) FILTER (n = 0) AS zero_days,
-       avg(n) AS mean_count, var_samp(n) AS variance_count, var_samp(n) / avg(n) AS dispersion_index,
+       avg(n) AS mean_count, var_samp(n) AS variance_count,
+       var_samp(n) / avg(n) AS dispersion_index,
        min(n) AS min_count, median(n) AS median_count, max(n) AS max_count
 FROM (SELECT sale_date, invoices AS n FROM daily)"""
 
@@ -143,8 +146,8 @@ FROM tested"""
 def poisson_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for every product whether its daily demand is Poisson once weekdays are allowed for."""
     tested = counts.poisson_test(daily.series_by_product(inputs.all_lines(spark, data_dir)))
-    return tested.selectExpr(
-        "stock_code", "invoices", "observed_zero_days AS zero_days", "chi_square", "dispersion", "p_value"
+    return tested.withColumnRenamed("observed_zero_days", "zero_days").select(
+        "stock_code", "invoices", "zero_days", "chi_square", "dispersion", "p_value"
     )
 
 
@@ -161,7 +164,7 @@ SELECT * EXCLUDE (freedom), chi_square / nullif(freedom, 0) AS dispersion,
 FROM tested"""
 
 
-_OVERALL_CHAIN = f"{SERIES}, {chain('daily')}"
+_OVERALL_CHAIN = f"{SERIES}, {chain(by_country=False)}"
 
 
 def activity_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +189,9 @@ FROM state_names LEFT JOIN states USING (state) GROUP BY ALL"""
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the transition matrix between the states of consecutive operating days."""
-    return markov.transition_matrix(markov.chains(markov.rate_days(inputs.overall_series(spark, data_dir))))
+    return markov.transition_matrix(
+        markov.chains(markov.rate_days(inputs.overall_series(spark, data_dir)))
+    )
 
 
 STATE_TRANSITIONS_SQL = f"{_OVERALL_CHAIN} SELECT * EXCLUDE (country) FROM matrix"
@@ -201,10 +206,12 @@ def stationary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a separate transition matrix for every country."""
     series = daily.series_by_country(inputs.all_lines(spark, data_dir))
-    return markov.transition_matrix(markov.chains(markov.rate_days(series), series.keys), series.keys)
+    return markov.transition_matrix(
+        markov.chains(markov.rate_days(series), series.keys), series.keys
+    )
 
 
-MARKOV_BY_COUNTRY_SQL = f"{SERIES}, {chain('country_daily')} SELECT * FROM matrix"
+MARKOV_BY_COUNTRY_SQL = f"{SERIES}, {chain(by_country=True)} SELECT * FROM matrix"
 
 
 def markov_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -133,12 +133,16 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_silhouettes(*inputs.fitted_segments(spark, data_dir))
 
 
-def customer_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_segmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Segment the customers, and publish the model comparison, profiles and components."""
     return segmentation.segment_customers(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 
-def segment_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the segment model of the history, and see who changes segment once the feed is added."""
     warehouse = inputs.warehouse(spark, output_dir)
     delivered = read_invoice_feed(spark, data_dir).select(*RAW_COLUMNS)

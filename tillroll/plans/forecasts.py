@@ -94,20 +94,28 @@ def forecast_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return forecast.forecast_invoices(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 
-def sarima_by_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sarima_by_country(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Choose a model for every country and forecast its last eight weeks."""
     series = daily.series_by_country(inputs.all_lines(spark, data_dir))
     return forecast.forecast_each(inputs.warehouse(spark, output_dir), series)
 
 
-def forecast_accuracy_by_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_accuracy_by_country(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show in which countries their own model beats the weekly baseline, and by how much."""
     return holdout.accuracy(sarima_by_country(spark, data_dir, output_dir), ["country"])
 
 
-def sarima_by_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sarima_by_product(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish a forecast for every product, and return each one's model and held-out errors."""
     series = daily.series_by_product(inputs.all_lines(spark, data_dir))
     forecasts = forecast.forecast_each(inputs.warehouse(spark, output_dir), series)
     model = ["stock_code", "model", "coefficients"]
-    return holdout.accuracy(forecasts, model).selectExpr(*model, "sarima_mae AS mae", "baseline_mae")
+    return holdout.accuracy(forecasts, model).selectExpr(
+        *model, "sarima_mae AS mae", "baseline_mae"
+    )

@@ -47,8 +47,10 @@ def merchandise(name: str, lines: str) -> str:
     WHERE a.stock_code < b.stock_code GROUP BY ALL)"""
 
 
-def chain(series: str) -> str:
-    """The activity `states`, `moves` and transition `matrix` of each country in `series`."""
+def chain(by_country: bool) -> str:
+    """The activity `states`, `moves` and transition `matrix`, per country or for 'all'."""
+    series = "country_daily" if by_country else "daily"
+    countries = "SELECT DISTINCT country FROM arrivals" if by_country else "SELECT 'all' AS country"
     return f"""
 ratios AS (
     SELECT *, avg(invoices) OVER same AS weekday_mean,
@@ -69,7 +71,7 @@ matrix AS (
     SELECT c.country, a.state, b.state AS next_state, count(m.state) AS transitions,
            transitions / nullif(sum(transitions) OVER (PARTITION BY c.country, a.state), 0)
                AS probability
-    FROM (SELECT DISTINCT country FROM {series}) c CROSS JOIN state_names a CROSS JOIN state_names b
+    FROM ({countries}) c CROSS JOIN state_names a CROSS JOIN state_names b
     LEFT JOIN moves m ON m.country = c.country AND m.state = a.state AND m.next_state = b.state
     GROUP BY c.country, a.state, b.state)"""
 

@@ -72,7 +72,8 @@ def daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_NET_SALES_SQL = f"""{LINES},
 dates AS (
-    SELECT unnest(generate_series(min(line_date), max(line_date), INTERVAL 1 DAY))::DATE AS line_date
+    SELECT unnest(generate_series(min(line_date), max(line_date), INTERVAL 1 DAY))::DATE
+               AS line_date
     FROM lines)
 SELECT line_date, coalesce({AMOUNT}, 0) AS net_amount, count(DISTINCT invoice_no) AS invoices,
        avg(net_amount) OVER (ORDER BY line_date ROWS 6 PRECEDING) AS moving_average
@@ -128,7 +129,7 @@ FROM holders a, holders b"""
 
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate the transactions table, publish its profile and summaries, and return the overview."""
+    """Validate the transactions, publish their profile and summaries, and return the overview."""
     return explore.explore(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 
@@ -149,8 +150,10 @@ SELECT count(*) AS line_count, count(DISTINCT invoice_no) AS invoices,
 FROM lines"""
 
 
-def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the data of the sales, customer and co-purchase charts, and return their headlines."""
+def chart_data_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the data of the sales, customer and co-purchase charts; return their headlines."""
     return explore.prepare_charts(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 

@@ -31,9 +31,8 @@ def build_session(
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many partitions to give a step whose work is large although its input is small."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many partitions keep every core busy, for a step with small input but much work."""
+    return spark.sparkContext.defaultParallelism
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,6 +3,7 @@
 import math
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, for loops that join their state with itself.
+
+    A checkpoint inherits the optimiser's size estimate, which every join multiplies, and in such a
+    loop that number soon has millions of digits. A written table starts again from its true size.
+    """
+    path = fresh_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table of known size, in no more partitions than that size calls for."""
+    """A stored table of known size, in no more partitions than that size calls for."""
 
     frame: DataFrame
     rows: int
@@ -66,9 +78,9 @@ def _partitions_for(size_bytes: int) -> int:
     return max(1, math.ceil(size_bytes / PARTITION_BYTES))
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a table of scalar columns and count its rows and bytes."""
-    kept = checkpoint(frame)
+def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Store a table of scalar columns and count its rows and bytes."""
+    kept = store(frame)
     columns = kept.dtypes
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in columns if kind == "string"]
     row_bytes = " + ".join([str(8 * (len(columns) + 1)), *texts])

@@ -93,6 +93,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The version folders, finished or not, that are older than their stage's current one."""
-        versions = [p.split("/") for p in files.matching(self.spark, self.root, f"*/{_ANY_VERSION}")]
+        versions = [
+            p.split("/") for p in files.matching(self.spark, self.root, f"*/{_ANY_VERSION}")
+        ]
         current = {stage: self._current(stage) or "" for stage in dict(versions)}
         return [f"{self.root}/{stage}/{name}" for stage, name in versions if name < current[stage]]

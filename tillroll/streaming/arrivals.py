@@ -16,22 +16,32 @@ class ArrivalStream(UpsertingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        arrival = {"invoice_no": "string", "hour_start": "timestamp_ntz", "left_hour": "timestamp_ntz"}
+        arrival = {
+            "invoice_no": "string",
+            "hour_start": "timestamp_ntz",
+            "left_hour": "timestamp_ntz",
+        }
         hour = {"hour_start": "timestamp_ntz", "invoices": "bigint"}
         self._arrivals = UpsertTable(spark, f"{root}/invoice_arrivals", arrival, ["invoice_no"])
         self._hours = UpsertTable(spark, f"{root}/hourly_arrivals", hour, ["hour_start"])
 
     def _apply(self, batch: int, changes: DataFrame) -> None:
         offered = checkpoint(
-            daily.arrivals(enrich(changes)).select("invoice_no", *named(hour_start=hour_start("arrived_at")))
+            daily.arrivals(enrich(changes)).select(
+                "invoice_no", *named(hour_start=hour_start("arrived_at"))
+            )
+        )
+        known = self._arrivals.lookup(offered, before=batch).select(
+            "invoice_no", *named(left_hour="hour_start")
         )
-        known = self._arrivals.lookup(offered, before=batch).select("invoice_no", *named(left_hour="hour_start"))
         compared = offered.join(known, "invoice_no", "left")
         self._arrivals.write(batch, compared.where("left_hour IS NULL OR hour_start < left_hour"))
         moves = self._arrivals.batch(batch).selectExpr(
             "stack(2, hour_start, 1, left_hour, -1) AS (hour_start, invoices)"
         )
-        self._hours.accumulate(batch, moves.where("hour_start IS NOT NULL"), invoices="sum(invoices)")
+        self._hours.accumulate(
+            batch, moves.where("hour_start IS NOT NULL"), invoices="sum(invoices)"
+        )
 
     def table(self) -> DataFrame:
         return self._hours.current().where("invoices > 0")
@@ -50,10 +60,17 @@ class ActivityStream(ArrivalStream):
         if not self._limits.has(HISTORY):
             series = daily.daily_series(daily.arrivals(enrich(self._history)))
             limits = markov.weekday_limits(checkpoint(markov.rate_days(series)))
-            self._limits.write(HISTORY, limits.select("*", *named(history_end=date_literal(series.last_date))))
+            self._limits.write(
+                HISTORY, limits.select("*", *named(history_end=date_literal(series.last_date)))
+            )
 
     def table(self) -> DataFrame:
         limits = self._limits.batch(HISTORY)
-        days = super().table().groupBy(*named(sale_date="to_date(hour_start)")).agg(*named(invoices="sum(invoices)"))
+        days = (
+            super()
+            .table()
+            .groupBy(*named(sale_date="to_date(hour_start)"))
+            .agg(*named(invoices="sum(invoices)"))
+        )
         is_new = days["sale_date"] > limits.selectExpr("max(history_end)").scalar()
         return markov.rate_against(days.where(is_new), limits)

@@ -13,7 +13,11 @@ from tillroll.sources.scratch import checkpoint
 def first_sightings(feed: DataFrame) -> DataFrame:
     """Each distinct raw line of a stream, in the batch that first brings it."""
     # The state store compares bytes, and adding 0 turns -0.0 into the 0.0 that it equals.
-    return feed.select(*RAW_COLUMNS).withColumn("unit_price", F.expr("unit_price + 0D")).dropDuplicates()
+    return (
+        feed.select(*RAW_COLUMNS)
+        .withColumn("unit_price", F.expr("unit_price + 0D"))
+        .dropDuplicates()
+    )
 
 
 class FeedJob(ABC):

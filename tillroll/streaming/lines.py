@@ -33,7 +33,11 @@ class QualityStream(UpsertingJob):
     was received. Should a message of an earlier day turn up afterwards, that credit moves there.
     """
 
-    _FLAGS = {"raw_rows": "true", "exact_duplicates": "true", "late_rows": IS_LATE} | AUDIT_CONDITIONS
+    _FLAGS = {
+        "raw_rows": "true",
+        "exact_duplicates": "true",
+        "late_rows": IS_LATE,
+    } | AUDIT_CONDITIONS
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -54,12 +58,18 @@ class QualityStream(UpsertingJob):
         )
         credits = (
             self._sightings.batch(batch)
-            .selectExpr("stack(2, first_date, -1, replaced_date, 1) AS (received_date, exact_duplicates)")
+            .selectExpr(
+                "stack(2, first_date, -1, replaced_date, 1) AS (received_date, exact_duplicates)"
+            )
             .where("received_date IS NOT NULL")
         )
-        counted = messages.select("received_date", *named(**{n: f"int({sql})" for n, sql in self._FLAGS.items()}))
+        counted = messages.select(
+            "received_date", *named(**{n: f"int({sql})" for n, sql in self._FLAGS.items()})
+        )
         sums = {name: f"sum({name})" for name in self._FLAGS}
-        self._audit.accumulate(batch, counted.unionByName(credits, allowMissingColumns=True), **sums)
+        self._audit.accumulate(
+            batch, counted.unionByName(credits, allowMissingColumns=True), **sums
+        )
 
     def table(self) -> DataFrame:
         return self._audit.current()

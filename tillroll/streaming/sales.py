@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import named
 from tillroll.functions.money import money_sum
 from tillroll.jobs.incremental import PairWeights, unseen_lines
 from tillroll.operators.cleaning import clean_lines, enrich
@@ -31,7 +30,9 @@ class DailySalesStream(UpsertingJob):
         self._totals = UpsertTable(spark, f"{root}/daily_sales", day | totals, list(day))
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        return enrich(first_sightings(feed)).select("line_date", "country", "invoice_no", "total_amount")
+        return enrich(first_sightings(feed)).select(
+            "line_date", "country", "invoice_no", "total_amount"
+        )
 
     def _apply(self, batch: int, changes: DataFrame) -> None:
         lines = changes.selectExpr("*", "1 AS line_count", "total_amount AS net_amount")
@@ -54,7 +55,12 @@ class CustomerStream(UpsertingJob):
     def __init__(self, history: DataFrame, root: str):
         super().__init__(history.sparkSession, root)
         invoice = {"invoice_no": "string", "customer_id": "bigint"}
-        totals = {"customer_id": "bigint", "last_purchase": "timestamp_ntz", "frequency": "bigint", "monetary": "double"}
+        totals = {
+            "customer_id": "bigint",
+            "last_purchase": "timestamp_ntz",
+            "frequency": "bigint",
+            "monetary": "double",
+        }
         self._history = history
         self._invoices = AppendTable(self.spark, f"{root}/invoices", invoice, list(invoice))
         self._customers = UpsertTable(self.spark, f"{root}/customers", totals, ["customer_id"])
