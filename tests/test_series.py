@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import run_sql
 from tests.made_up import MONDAY, frame, line, lines_per_day
-from tillroll.functions.chi_square import upper_tail
+from tillroll.functions.chi_square import p_value
 from tillroll.operators.cleaning import enrich
 from tillroll.operators.series import counts, daily, gaps, markov
 from tillroll.plans import arrivals as queries
@@ -27,13 +27,17 @@ def series_of(spark, per_day):
         (29.141237740672796, 14, 0.01),
         (124.34211340400407, 100, 0.05),
         (50.0, 2, math.exp(-25)),
+        (2.99, 1, math.erfc(1.495**0.5)),
+        (3.01, 1, math.erfc(1.505**0.5)),
+        (9999.333341235, 10_000, 0.5),
         (0.0, 3, 1.0),
         (1e-3, 371, 1.0),
         (1e9, 371, 0.0),
     ],
 )
-def test_chi_square_tail_matches_tabled_values(statistic, degrees, expected):
-    assert upper_tail(statistic, degrees) == pytest.approx(expected, rel=1e-9, abs=0)
+def test_chi_square_tail_matches_tabled_values(spark, statistic, degrees, expected):
+    [found] = spark.sql(f"SELECT {p_value(f'{statistic}D', degrees)}").first()
+    assert found == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_gaps_over_night_count_overall_but_not_within_days(spark, many_partitions):
