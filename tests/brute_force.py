@@ -100,8 +100,8 @@ def best_inertia(points: np.ndarray, k: int, starts: int = 20) -> float:
 
 def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     scores = np.zeros(len(points))
-    for i, row in enumerate(distances(points, points)):
-        own = labels == labels[i]
+    for i, point in enumerate(points):
+        row, own = np.linalg.norm(points - point, axis=1), labels == labels[i]
         if own.sum() > 1:
             inside = row[own].sum() / (own.sum() - 1)
             outside = min(row[labels == other].mean() for other in np.unique(labels[~own]))

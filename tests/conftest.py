@@ -12,6 +12,9 @@ from tillroll.sources import scratch
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Queries on small tables end before the optimising compiler or large pages would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any step that shifts the local clock times.

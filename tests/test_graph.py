@@ -9,7 +9,8 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import run_sql
-from tillroll.operators.graph import betweenness, cohesion, communities, components
+from tillroll.operators.graph import betweenness, cohesion, components, recurrence
+from tillroll.operators.graph.louvain import louvain
 from tillroll.operators.graph.model import Graph
 from tillroll.operators.graph.pagerank import pagerank
 from tillroll.operators.graph.spectrum import laplacian_spectrum
@@ -137,8 +138,21 @@ def test_spectrum_counts_repeated_and_close_eigenvalues(spark, shape):
     assert found == pytest.approx(expected, abs=1e-8)
 
 
+def test_block_iteration_matches_dense_products(spark, either_size):
+    graph, weights = graph_of(spark, clustered()), brute_force.adjacency(clustered())[1]
+    start = graph.nodes.frame.selectExpr("node", "posexplode(array(1D, degree)) AS (vector, x)")
+    steps = [recurrence.Step(0.5, 0.2), *[recurrence.Step(-1, 0.4, previous=-1, constant=3)] * 2]
+    x = earlier = np.column_stack([np.ones(len(weights)), (weights > 0).sum(axis=0)])
+    for step in steps:
+        product = step.product * (weights / weights.sum(axis=0)) @ x
+        x, earlier = product + step.current * x + step.previous * earlier + step.constant, x
+    iterate = recurrence.block_iterator(recurrence.arc_matrix(graph, "weight / strength"))
+    found = np.array([row[2:] for row in sorted(iterate(start, steps).collect())])
+    assert found == pytest.approx(np.column_stack([x.ravel(), earlier.ravel()]))
+
+
 def test_two_joined_cliques_are_two_communities(spark):
-    split = communities.louvain(graph_of(spark, [*clique("abcd"), *clique("wxyz"), edge("d", "w")]))
+    split = louvain(graph_of(spark, [*clique("abcd"), *clique("wxyz"), edge("d", "w")]))
     assert by_node(split.members.frame) == [1, 1, 1, 1, 2, 2, 2, 2]
     assert split.modularity == pytest.approx(2 * (6 / 13 - 0.25))
 
@@ -155,14 +169,14 @@ def assert_good_split(edges, labels, modularity):
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_communities_rival_the_sequential_method(spark, shape):
-    split = communities.louvain(graph_of(spark, SHAPES[shape]))
+    split = louvain(graph_of(spark, SHAPES[shape]))
     assert_good_split(SHAPES[shape], by_node(split.members.frame), split.modularity)
 
 
 def test_communities_do_not_depend_on_partitioning(spark, request):
-    small = communities.louvain(graph_of(spark, clustered()))
+    small = louvain(graph_of(spark, clustered()))
     request.getfixturevalue("too_large_to_broadcast")
-    large = communities.louvain(graph_of(spark, clustered()[::-1]))
+    large = louvain(graph_of(spark, clustered()[::-1]))
     assert by_node(large.members.frame) == by_node(small.members.frame)
 
 

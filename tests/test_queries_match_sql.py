@@ -1,13 +1,28 @@
 """Every query that has SQL returns what that SQL says, on sample data and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tillroll.plans.catalog import QUERIES, sql_of
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, running side by side: on small tables they mostly wait."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_of(name), folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

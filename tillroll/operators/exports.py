@@ -86,7 +86,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         "verdict",
         *named(
             raw_text="if(verdict IN ('header', 'valid'), NULL, raw_text)",
-            field_name="if(verdict = 'header', NULL, coalesce(empty_field, broken_field))",
+            field_name="""CASE verdict WHEN 'missing' THEN empty_field
+                                       WHEN 'type' THEN broken_field END""",
         ),
     )
 

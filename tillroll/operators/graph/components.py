@@ -1,8 +1,8 @@
 """Connected components, labelled by their smallest node.
 
-Each round first lets every task merge what its own edges connect, like a map-side combine. A
+Each pass first lets every task merge what its own edges connect, like a map-side combine. A
 large-star and a small-star step (Kiveris et al., "Connected Components in MapReduce and Beyond",
-2014) then join the pieces across tasks, in a number of rounds logarithmic in the longest path.
+2014) then join the pieces across tasks, in a number of passes logarithmic in the longest path.
 """
 
 from collections.abc import Iterator

@@ -48,4 +48,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few computed rows, such as model parameters, as a table that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)

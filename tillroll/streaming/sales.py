@@ -6,6 +6,7 @@ from tillroll.functions.money import money_sum
 from tillroll.jobs.incremental import PairWeights, unseen_lines
 from tillroll.operators.cleaning import clean_lines, enrich
 from tillroll.operators.customers import rfm
+from tillroll.operators.sales import TOTAL_FIELDS
 from tillroll.sources.batches import HISTORY, AppendTable, UpsertTable
 from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.base import UpsertingJob, first_sightings
@@ -24,10 +25,9 @@ class DailySalesStream(UpsertingJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         day = {"line_date": "date", "country": "string"}
-        totals = {"line_count": "bigint", "invoices": "bigint", "net_amount": "double"}
         invoice = day | {"invoice_no": "string"}
         self._invoices = AppendTable(spark, f"{root}/invoices", invoice, list(invoice))
-        self._totals = UpsertTable(spark, f"{root}/daily_sales", day | totals, list(day))
+        self._totals = UpsertTable(spark, f"{root}/daily_sales", day | TOTAL_FIELDS, list(day))
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         return enrich(first_sightings(feed)).select(
