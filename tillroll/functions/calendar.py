@@ -1,6 +1,7 @@
 """Calendar arithmetic on local clock times. Nothing here depends on the session time zone."""
 
 import datetime
+from collections.abc import Collection
 
 from tillroll.functions.columns import words
 
@@ -15,6 +16,11 @@ def weekday_name(number: str) -> str:
     return f"get(array({words(WEEKDAY_NAMES)}), {number})"
 
 
+def falls_on(day: str, weekdays: Collection[int]) -> str:
+    """Whether the date `day` is on one of the numbered `weekdays`."""
+    return f"(weekday({day}) IN ({', '.join(map(str, weekdays))}))" if weekdays else "false"
+
+
 def date_literal(day: datetime.date | None) -> str:
     """A date constant, or a null date."""
     return f"DATE'{day.isoformat()}'" if day else "cast(NULL AS date)"

@@ -11,6 +11,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def derived(**expressions: str) -> dict[str, Column]:
+    """Columns for `withColumns`, as in `withColumns(derived(day="to_date(invoice_date)"))`."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
 def over(keys: Sequence[str], order: str = "") -> str:
     """The OVER clause for groups of `keys`; `order` may end in a frame."""
     partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""

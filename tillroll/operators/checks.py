@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tillroll.errors import ValidationError
-from tillroll.functions.columns import named
+from tillroll.functions.columns import derived, named
 from tillroll.sources.tables import small_table
 
 RULE_SCHEMA = "rule_name string, violations bigint, passed boolean"
@@ -21,7 +21,7 @@ def rules(frame: DataFrame, **violations: str) -> DataFrame:
     return (
         frame.agg(*named(**counts))
         .unpivot([], list(violations), "rule_name", "violations")
-        .select("*", *named(passed="violations = 0"))
+        .withColumns(derived(passed="violations = 0"))
     )
 
 

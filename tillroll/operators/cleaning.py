@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import weekday_name
-from tillroll.functions.columns import named
+from tillroll.functions.columns import derived
 from tillroll.functions.text import stripped
 from tillroll.sources.schemas import RAW_COLUMNS
 
@@ -36,7 +36,7 @@ _DERIVED_COLUMNS = {
 
 def classify(raw: DataFrame) -> DataFrame:
     """Add flags, transaction type, amount and calendar parts; all columns stay as they are."""
-    return raw.select("*", *named(**_DERIVED_COLUMNS))
+    return raw.withColumns(derived(**_DERIVED_COLUMNS))
 
 
 def enrich(raw: DataFrame) -> DataFrame:

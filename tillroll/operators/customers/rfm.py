@@ -8,7 +8,7 @@ first, which spreads even the largest account over all tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named, over
+from tillroll.functions.columns import derived, named, over
 from tillroll.functions.money import mills, money_sum
 from tillroll.operators.cleaning import identified_sales
 from tillroll.operators.distribution import QUARTILES, describe
@@ -120,7 +120,7 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
     )
     is_first_month = f"since = min(since) {over(['customer_id', 'invoice_no'])}"
     active_months = checkpoint(
-        invoice_months.select("*", *named(is_new=is_first_month))
+        invoice_months.withColumns(derived(is_new=is_first_month))
         .groupBy("customer_id", "since")
         .agg(*named(last_date="max(last_date)", invoices="count_if(is_new)", spent="sum(spent)"))
     )
@@ -136,7 +136,7 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
         ),
     )
     months = "explode(sequence(since, coalesce(until, final), INTERVAL 1 MONTH))"
-    return states.select("*", *named(as_of=months)).select(
+    return states.withColumns(derived(as_of=months)).select(
         "as_of", "customer_id", *named(
             recency="datediff(as_of, last_date)"
         ), "frequency", "monetary"

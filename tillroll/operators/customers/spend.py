@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import named, over
+from tillroll.functions.columns import derived, named, over
 from tillroll.functions.money import money_sum
 from tillroll.sources.scratch import measure
 
@@ -30,7 +30,7 @@ def spend_by_community(
         .agg(*named(customers="count(*)", amount=money_sum("amount")))
     )
     community_pct = f"100 * sum(amount) {over(['community'])} / sum(amount) OVER ()"
-    shares = cells.select(
-        "*", *named(segment_pct=f"100 * amount / sum(amount) {over(['segment'])}")
+    shares = cells.withColumns(
+        derived(segment_pct=f"100 * amount / sum(amount) {over(['segment'])}")
     )
-    return shares.select("*", *named(affinity=f"segment_pct / ({community_pct})"))
+    return shares.withColumns(derived(affinity=f"segment_pct / ({community_pct})"))

@@ -8,7 +8,7 @@ is set aside with the reason.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import derived, named
 from tillroll.sources.schemas import RAW_COLUMNS, RAW_FIELDS, REQUIRED_COLUMNS
 
 _HEADER = r"\A\x{FEFF}?invoice_no,"
@@ -58,17 +58,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     terminated = F.expr("concat(raw_text, ',')")
     has_shape = terminated.rlike(rf"\A(?:{_FIELD}){{{len(RAW_COLUMNS)}}}\z")
+    pieces = F.regexp_extract_all(terminated, F.lit(_FIELD))
     texts = {f"{name}_text": _unquoted(f"fields[{i}]") for i, name in enumerate(RAW_COLUMNS)}
     fields = (
-        records.withColumn(
-            "fields", F.when(has_shape, F.regexp_extract_all(terminated, F.lit(_FIELD)))
-        )
-        .select("*", *named(**texts))
-        .select("*", *named(**{name: _typed(name) for name in RAW_COLUMNS}))
+        records.withColumn("fields", F.when(has_shape, pieces))
+        .withColumns(derived(**texts))
+        .withColumns(derived(**{name: _typed(name) for name in RAW_COLUMNS}))
     )
-    judged = fields.select(
-        "*",
-        *named(
+    judged = fields.withColumns(
+        derived(
             empty_field=_leftmost({name: f"{name}_text IS NULL" for name in REQUIRED_COLUMNS}),
             broken_field=_leftmost({n: f"{n}_text IS NOT NULL AND {n} IS NULL" for n in _FORMS}),
             verdict=f"""
@@ -77,7 +75,7 @@ def parse_records(records: DataFrame) -> DataFrame:
                      WHEN empty_field IS NOT NULL THEN 'missing'
                      WHEN broken_field IS NOT NULL THEN 'type'
                      ELSE 'valid' END""",
-        ),
+        )
     )
     return judged.select(
         "record_id",

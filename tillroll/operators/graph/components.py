@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import array_of, named
+from tillroll.functions.columns import array_of, derived, named
 from tillroll.operators.graph.model import Graph
 from tillroll.operators.products.pairs import PAIR
 from tillroll.sources.scratch import Measured, checkpoint, measure, written
@@ -101,8 +101,8 @@ def threshold_sweep(
 
     The graphs lie side by side, their nodes prefixed with the threshold, and share one search.
     """
-    layers = edges.frame.select(
-        "*", *named(threshold=f"explode({array_of(sorted(set(thresholds)))})")
+    layers = edges.frame.withColumns(
+        derived(threshold=f"explode({array_of(sorted(set(thresholds)))})")
     )
     layers = layers.where("weight >= threshold")
     components = (

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import named, over
+from tillroll.functions.columns import derived, named, over
 from tillroll.sources.scratch import checkpoint
 
 
 def _sliced(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     # Range bounds are sampled anew on each evaluation; the checkpoint fixes them for all readers.
     ranges = frame.repartitionByRange(*keys, order)
-    return checkpoint(ranges.select("*", *named(slice_no="spark_partition_id()")))
+    return checkpoint(ranges.withColumns(derived(slice_no="spark_partition_id()")))
 
 
 def with_preceding(
@@ -64,5 +64,5 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: str, count: int, rank
 
     Spark applies the limit in every input partition first, so large groups are never gathered.
     """
-    ranked = frame.select("*", *named(**{rank: f"row_number() {over(keys, order)}"}))
+    ranked = frame.withColumns(derived(**{rank: f"row_number() {over(keys, order)}"}))
     return ranked.where(f"{rank} <= {count}")

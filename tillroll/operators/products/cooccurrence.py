@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import derived, named
 from tillroll.session import task_slots
 from tillroll.sources.scratch import Measured, measure
 
@@ -44,7 +44,7 @@ def catalogue(products: DataFrame, keys: Sequence[str] = (), min_lines: int = 1)
     """
     counted = products.groupBy(*keys, "stock_code").agg(*named(line_count="count(*)"))
     new_id = f"shiftleft(bigint(log2(line_count)), {_SERIAL_BITS}) + monotonically_increasing_id()"
-    return measure(counted.where(f"line_count >= {min_lines}").select("*", *named(id=new_id)))
+    return measure(counted.where(f"line_count >= {min_lines}").withColumns(derived(id=new_id)))
 
 
 def _stripe_count(spark: SparkSession, lines: int, large: Measured) -> int:
@@ -81,7 +81,7 @@ def _partners_by_tile(
         .fillna({"blocks": 1})
         .groupBy(*basket, "blocks", *named(block=block))
         .agg(*named(ids="sort_array(collect_set(id))"))
-        .select("*", *named(met=f"explode(sequence(0, {met_blocks} - 1))"))
+        .withColumns(derived(met=f"explode(sequence(0, {met_blocks} - 1))"))
         .select(*basket, "ids", *named(low="least(block, met)", high="greatest(block, met)"))
         .repartition(task_slots(entries.sparkSession), *tile)
         .groupBy(*tile)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.functions.calendar import WEEK, date_literal
-from tillroll.functions.columns import named, over
+from tillroll.functions.columns import derived, named, over
 from tillroll.operators.checks import rules
 from tillroll.operators.cleaning import sale_lines
 from tillroll.operators.products.baskets import product_lines
@@ -95,8 +95,8 @@ def arrival_rules(invoices: DataFrame) -> DataFrame:
 
 def series_rules(days: DataFrame, invoices: int) -> DataFrame:
     """Whether a single filled series has no gaps or negative counts, and sums to its invoices."""
-    steps = days.select(
-        "*", *named(step=f"datediff(sale_date, lag(sale_date) {over([], 'sale_date')})")
+    steps = days.withColumns(
+        derived(step=f"datediff(sale_date, lag(sale_date) {over([], 'sale_date')})")
     )
     return rules(
         steps,

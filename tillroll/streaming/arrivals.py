@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.calendar import date_literal, hour_start
-from tillroll.functions.columns import named
+from tillroll.functions.columns import derived, named
 from tillroll.operators.cleaning import enrich
 from tillroll.operators.series import daily, markov
 from tillroll.sources.batches import HISTORY, AppendTable, UpsertTable
@@ -26,22 +26,16 @@ class ArrivalStream(UpsertingJob):
         self._hours = UpsertTable(spark, f"{root}/hourly_arrivals", hour, ["hour_start"])
 
     def _apply(self, batch: int, changes: DataFrame) -> None:
-        offered = checkpoint(
-            daily.arrivals(enrich(changes)).select(
-                "invoice_no", *named(hour_start=hour_start("arrived_at"))
-            )
-        )
-        known = self._arrivals.lookup(offered, before=batch).select(
-            "invoice_no", *named(left_hour="hour_start")
-        )
-        compared = offered.join(known, "invoice_no", "left")
+        timed = named(hour_start=hour_start("arrived_at"))
+        offered = checkpoint(daily.arrivals(enrich(changes)).select("invoice_no", *timed))
+        known = self._arrivals.lookup(offered, before=batch)
+        former_hours = known.selectExpr("invoice_no", "hour_start AS left_hour")
+        compared = offered.join(former_hours, "invoice_no", "left")
         self._arrivals.write(batch, compared.where("left_hour IS NULL OR hour_start < left_hour"))
-        moves = self._arrivals.batch(batch).selectExpr(
-            "stack(2, hour_start, 1, left_hour, -1) AS (hour_start, invoices)"
-        )
-        self._hours.accumulate(
-            batch, moves.where("hour_start IS NOT NULL"), invoices="sum(invoices)"
-        )
+
+        moves = "stack(2, hour_start, 1, left_hour, -1) AS (hour_start, invoices)"
+        moved = self._arrivals.batch(batch).selectExpr(moves).where("hour_start IS NOT NULL")
+        self._hours.accumulate(batch, moved, invoices="sum(invoices)")
 
     def table(self) -> DataFrame:
         return self._hours.current().where("invoices > 0")
@@ -60,17 +54,12 @@ class ActivityStream(ArrivalStream):
         if not self._limits.has(HISTORY):
             series = daily.daily_series(daily.arrivals(enrich(self._history)))
             limits = markov.weekday_limits(checkpoint(markov.rate_days(series)))
-            self._limits.write(
-                HISTORY, limits.select("*", *named(history_end=date_literal(series.last_date)))
-            )
+            history_end = derived(history_end=date_literal(series.last_date))
+            self._limits.write(HISTORY, limits.withColumns(history_end))
 
     def table(self) -> DataFrame:
         limits = self._limits.batch(HISTORY)
-        days = (
-            super()
-            .table()
-            .groupBy(*named(sale_date="to_date(hour_start)"))
-            .agg(*named(invoices="sum(invoices)"))
-        )
+        by_date = super().table().groupBy(*named(sale_date="to_date(hour_start)"))
+        days = by_date.agg(*named(invoices="sum(invoices)"))
         is_new = days["sale_date"] > limits.selectExpr("max(history_end)").scalar()
         return markov.rate_against(days.where(is_new), limits)

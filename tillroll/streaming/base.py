@@ -61,7 +61,8 @@ class UpsertingJob(FeedJob):
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         self._prepare()
+        writer = self._changes(feed).writeStream.outputMode("update")
         # The checkpoint runs the stateful operators exactly once, however often the rows are read.
-        return self._changes(feed).writeStream.foreachBatch(
+        return writer.foreachBatch(
             lambda changes, batch_id: self._apply(batch_id + 1, checkpoint(changes))
         )

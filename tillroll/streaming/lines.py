@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import derived, named
 from tillroll.jobs.incremental import on_dates_of
 from tillroll.operators.cleaning import enrich
 from tillroll.operators.quality import AUDIT_CONDITIONS
@@ -12,7 +12,13 @@ from tillroll.sources.schemas import RAW_COLUMNS, RAW_FIELDS
 from tillroll.sources.transactions import FOLDER_COLUMNS, read_transactions
 from tillroll.streaming.base import FeedJob, UpsertingJob, first_sightings
 
-IS_LATE = "received_at - invoice_date > INTERVAL 24 HOURS"
+# The condition under which a message adds to each counter.
+_COUNTERS = {
+    "raw_rows": "true",
+    "exact_duplicates": "true",
+    "late_rows": "received_at - invoice_date > INTERVAL 24 HOURS",
+    **AUDIT_CONDITIONS,
+}
 
 
 class CleanLineStream(FeedJob):
@@ -33,43 +39,29 @@ class QualityStream(UpsertingJob):
     was received. Should a message of an earlier day turn up afterwards, that credit moves there.
     """
 
-    _FLAGS = {
-        "raw_rows": "true",
-        "exact_duplicates": "true",
-        "late_rows": IS_LATE,
-    } | AUDIT_CONDITIONS
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         sighting = RAW_FIELDS | {"first_date": "date", "replaced_date": "date"}
-        counters = {"received_date": "date"} | dict.fromkeys(self._FLAGS, "bigint")
+        counters = {"received_date": "date"} | dict.fromkeys(_COUNTERS, "bigint")
         self._sightings = AppendTable(spark, f"{root}/first_sightings", sighting, ["invoice_date"])
         self._audit = UpsertTable(spark, f"{root}/quality_audit", counters, ["received_date"])
 
     def _apply(self, batch: int, changes: DataFrame) -> None:
-        messages = changes.select("*", *named(received_date="to_date(received_at)"))
+        messages = changes.withColumns(derived(received_date="to_date(received_at)"))
         known = on_dates_of(messages, self._sightings.rows(before=batch))
-        self._sightings.write(
-            batch,
+        earlier_sightings = (
             messages.unionByName(known, allowMissingColumns=True)
             .groupBy(*RAW_COLUMNS)
             .agg(*named(first_date="min(received_date)", replaced_date="min(first_date)"))
-            .where("replaced_date IS NULL OR first_date < replaced_date"),
-        )
-        credits = (
-            self._sightings.batch(batch)
-            .selectExpr(
-                "stack(2, first_date, -1, replaced_date, 1) AS (received_date, exact_duplicates)"
-            )
-            .where("received_date IS NOT NULL")
-        )
-        counted = messages.select(
-            "received_date", *named(**{n: f"int({sql})" for n, sql in self._FLAGS.items()})
-        )
-        sums = {name: f"sum({name})" for name in self._FLAGS}
-        self._audit.accumulate(
-            batch, counted.unionByName(credits, allowMissingColumns=True), **sums
+            .where("replaced_date IS NULL OR first_date < replaced_date")
         )
+        self._sightings.write(batch, earlier_sightings)
+
+        moves = "stack(2, first_date, -1, replaced_date, 1) AS (received_date, exact_duplicates)"
+        credited = self._sightings.batch(batch).selectExpr(moves).where("received_date IS NOT NULL")
+        counted = messages.withColumns(derived(**{n: f"int({c})" for n, c in _COUNTERS.items()}))
+        both = counted.unionByName(credited, allowMissingColumns=True)
+        self._audit.accumulate(batch, both, **{name: f"sum({name})" for name in _COUNTERS})
 
     def table(self) -> DataFrame:
         return self._audit.current()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.columns import named
 from tillroll.functions.money import money_sum
 from tillroll.jobs.incremental import PairWeights, unseen_lines
 from tillroll.operators.cleaning import clean_lines, enrich
@@ -12,38 +13,28 @@ from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.base import UpsertingJob, first_sightings
 
 
-def _register(known: AppendTable, batch: int, offered: DataFrame) -> DataFrame:
-    """Add the distinct `offered` keys that `known` lacks, and return them: they are new."""
-    keys = offered.select(*known.keys).distinct()
-    known.write(batch, keys.join(known.lookup(keys, before=batch), keys.columns, "anti"))
-    return known.batch(batch)
-
-
 class DailySalesStream(UpsertingJob):
     """Lines, invoices and net amount per booking date and country."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         day = {"line_date": "date", "country": "string"}
-        invoice = day | {"invoice_no": "string"}
-        self._invoices = AppendTable(spark, f"{root}/invoices", invoice, list(invoice))
         self._totals = UpsertTable(spark, f"{root}/daily_sales", day | TOTAL_FIELDS, list(day))
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        return enrich(first_sightings(feed)).select(
-            "line_date", "country", "invoice_no", "total_amount"
+        # A stream cannot count distinct values, but it can count their first sightings.
+        invoices = enrich(feed).select(*self._totals.keys, "invoice_no").dropDuplicates()
+        lines = enrich(first_sightings(feed)).select(*self._totals.keys, "total_amount")
+        totals = named(
+            line_count="count(total_amount)",
+            invoices="count(invoice_no)",
+            net_amount=money_sum("total_amount"),
         )
+        both = lines.unionByName(invoices, allowMissingColumns=True)
+        return both.groupBy(*self._totals.keys).agg(*totals)
 
     def _apply(self, batch: int, changes: DataFrame) -> None:
-        lines = changes.selectExpr("*", "1 AS line_count", "total_amount AS net_amount")
-        invoices = _register(self._invoices, batch, changes).selectExpr("*", "1 AS invoices")
-        self._totals.accumulate(
-            batch,
-            lines.unionByName(invoices, allowMissingColumns=True),
-            line_count="sum(line_count)",
-            invoices="sum(invoices)",
-            net_amount=money_sum("net_amount"),
-        )
+        self._totals.write(batch, changes)
 
     def table(self) -> DataFrame:
         return self._totals.current()
@@ -76,10 +67,12 @@ class CustomerStream(UpsertingJob):
 
     def _apply(self, batch: int, changes: DataFrame) -> None:
         purchases = checkpoint(rfm.purchases(enrich(unseen_lines(changes, self._history))))
-        invoices = _register(self._invoices, batch, purchases).selectExpr("*", "1 AS frequency")
+        known = self._invoices.lookup(purchases, before=batch)
+        self._invoices.write(batch, purchases.join(known, known.columns, "anti"))
+        new_invoices = self._invoices.batch(batch).selectExpr("*", "1 AS frequency")
         self._customers.accumulate(
             batch,
-            purchases.unionByName(invoices, allowMissingColumns=True),
+            purchases.unionByName(new_invoices, allowMissingColumns=True),
             last_purchase="max(last_purchase)",
             frequency="sum(frequency)",
             monetary=money_sum("monetary"),
