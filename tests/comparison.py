@@ -2,12 +2,16 @@
 
 import io
 import math
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tillroll.session import concurrently
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -52,3 +56,13 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def for_each(spark: SparkSession, action: Callable, cases: Iterable) -> list:
+    """`action` of every case, run side by side: on small tables Spark jobs mostly wait."""
+    return concurrently(spark, *(partial(action, case) for case in cases))
+
+
+def sorted_results(spark: SparkSession, data_dir: str, *queries: Callable) -> list[list[Row]]:
+    """The sorted rows of each query."""
+    return for_each(spark, lambda query: sorted(query(spark, data_dir).collect()), queries)

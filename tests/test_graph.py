@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.comparison import run_sql
+from tests.comparison import for_each, run_sql, sorted_results
 from tillroll.operators.graph import betweenness, cohesion, components, recurrence
 from tillroll.operators.graph.louvain import louvain
 from tillroll.operators.graph.model import Graph
@@ -64,6 +64,12 @@ def by_node(frame):
     return [row[1] for row in sorted(frame.collect())]
 
 
+def on_all_shapes(spark, algorithm):
+    """The name, the weight matrix and the result of `algorithm` for every shape."""
+    results = for_each(spark, lambda edges: algorithm(graph_of(spark, edges)), SHAPES.values())
+    return zip(SHAPES, (brute_force.adjacency(edges)[1] for edges in SHAPES.values()), results)
+
+
 def test_components_follow_long_paths_and_break_ties_by_label(spark, either_size):
     chain = random.Random(0).sample(range(1000), 150)
     twin = [f"x{node}" for node in chain]
@@ -95,10 +101,9 @@ def test_triangles_match_the_cubed_adjacency_matrix(spark, either_size):
     assert by_node(found) == (np.linalg.matrix_power(joined, 3).diagonal() // 2).tolist()
 
 
-@pytest.mark.parametrize("shape", ["one_edge", "long_path", "star"])
-def test_pagerank_solves_its_equation_on_periodic_graphs(spark, shape):
-    expected = brute_force.pagerank(brute_force.adjacency(SHAPES[shape])[1])
-    assert by_node(pagerank(graph_of(spark, SHAPES[shape]))) == pytest.approx(expected, rel=1e-7)
+def test_pagerank_solves_its_equation_even_on_periodic_graphs(spark):
+    for shape, weights, ranks in on_all_shapes(spark, pagerank):
+        assert by_node(ranks) == pytest.approx(brute_force.pagerank(weights), rel=1e-7), shape
 
 
 def test_pagerank_without_broadcasts(spark, too_large_to_broadcast):
@@ -106,12 +111,9 @@ def test_pagerank_without_broadcasts(spark, too_large_to_broadcast):
     assert by_node(pagerank(graph_of(spark, clustered()))) == pytest.approx(expected, rel=1e-7)
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_betweenness_counts_every_shortest_path(spark, shape):
-    expected = brute_force.betweenness(brute_force.adjacency(SHAPES[shape])[1])
-    assert by_node(
-        betweenness.betweenness(graph_of(spark, SHAPES[shape]))
-    ) == pytest.approx(expected)
+def test_betweenness_counts_every_shortest_path(spark):
+    for shape, weights, found in on_all_shapes(spark, betweenness.betweenness):
+        assert by_node(found) == pytest.approx(brute_force.betweenness(weights)), shape
 
 
 def test_betweenness_by_joins_in_several_waves(spark, too_large_to_broadcast, monkeypatch):
@@ -130,12 +132,11 @@ def test_betweenness_from_drawn_sources_keeps_its_bound(spark):
     assert not found[exact == 0].any()
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_spectrum_counts_repeated_and_close_eigenvalues(spark, shape):
-    expected = brute_force.laplacian_eigenvalues(brute_force.adjacency(SHAPES[shape])[1])[:6]
-    found = by_node(laplacian_spectrum(graph_of(spark, SHAPES[shape])))
-    assert found[0] == 0
-    assert found == pytest.approx(expected, abs=1e-8)
+def test_spectrum_counts_repeated_and_close_eigenvalues(spark):
+    for shape, weights, spectrum in on_all_shapes(spark, laplacian_spectrum):
+        found, expected = by_node(spectrum), brute_force.laplacian_eigenvalues(weights)[:6]
+        assert found[0] == 0, shape
+        assert found == pytest.approx(expected, abs=1e-8), shape
 
 
 def test_block_iteration_matches_dense_products(spark, either_size):
@@ -167,10 +168,9 @@ def assert_good_split(edges, labels, modularity):
     assert places == sorted(places)
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_communities_rival_the_sequential_method(spark, shape):
-    split = louvain(graph_of(spark, SHAPES[shape]))
-    assert_good_split(SHAPES[shape], by_node(split.members.frame), split.modularity)
+def test_communities_rival_the_sequential_method(spark):
+    for shape, _, split in on_all_shapes(spark, louvain):
+        assert_good_split(SHAPES[shape], by_node(split.members.frame), split.modularity)
 
 
 def test_communities_do_not_depend_on_partitioning(spark, request):
@@ -210,8 +210,8 @@ class TestQueries:
             queries.approx_betweenness: bridges,
             queries.laplacian_spectrum: brute_force.laplacian_eigenvalues(self.weights)[:6],
         }
-        for query, values in expected.items():
-            assert by_node(query(spark, self.data_dir)) == pytest.approx(values, abs=1e-8)
+        for rows, values in zip(sorted_results(spark, self.data_dir, *expected), expected.values()):
+            assert [row[1] for row in rows] == pytest.approx(values, abs=1e-8)
 
     def test_central_products(self, spark):
         found = queries.central_products(spark, self.data_dir).collect()
@@ -231,10 +231,9 @@ class TestQueries:
             assert values == pytest.approx(expected)
 
     def test_community_queries_describe_one_split(self, spark):
-        split = sorted(queries.product_communities(spark, self.data_dir).collect())
+        asked = queries.product_communities, queries.community_table, queries.community_links
+        split, table, links = sorted_results(spark, self.data_dir, *asked)
         assert_good_split(self.edges, [row.community for row in split], split[0].modularity)
-        table = sorted(queries.community_table(spark, self.data_dir).collect())
-        links = sorted(queries.community_links(spark, self.data_dir).collect())
         assert sum(row.nodes for row in table) == len(self.nodes)
         for row, linked in zip(table, links, strict=True):
             members = [member.stock_code for member in split if member.community == row.community]
