@@ -1,4 +1,4 @@
-"""Command line: refresh a warehouse, look into it, or run a single query."""
+"""Command line: import lines, refresh a warehouse, look into it, or run a single query."""
 
 import argparse
 import inspect
@@ -8,12 +8,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from tillroll.errors import MissingInputError, ValidationError
-from tillroll.jobs import refresh
+from tillroll.functions.calendar import WEEKDAY_NAMES
+from tillroll.jobs import ingest, refresh
 from tillroll.plans.catalog import QUERIES, publishes
 from tillroll.session import build_session
+from tillroll.sources.schemas import RAW_COLUMNS
+from tillroll.sources.tables import INVOICE_LINES, read_export_files
 from tillroll.sources.warehouse import Warehouse
 
 
+def _import_csv(args: argparse.Namespace) -> None:
+    """Start a data folder from CSV exports; broken records go to the warehouse's quarantine."""
+    spark = build_session(args.master)
+    records = read_export_files(spark, args.exports)
+    lines = ingest.ingest_exports(Warehouse(spark, args.warehouse), records)
+    lines.select(*RAW_COLUMNS).write.parquet(f"{args.data}/{INVOICE_LINES}")
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Run all stages from raw lines to forecast, or some; a stopped full run is taken up again."""
     warehouse = Warehouse(build_session(args.master), args.warehouse)
@@ -21,7 +32,9 @@ def _refresh(args: argparse.Namespace) -> None:
         warehouse = replace(warehouse, run_id=args.run_id)
     elif not args.stage:
         warehouse = refresh.resumed(warehouse)
-    done = refresh.refresh(warehouse, args.data, args.stage or refresh.STAGES)
+    closed = tuple(map(WEEKDAY_NAMES.index, args.closed))
+    settings = refresh.Settings(args.edge_weight, not args.estimate_betweenness, closed)
+    done = refresh.refresh(warehouse, args.data, args.stage or refresh.STAGES, settings)
     print(f"run {warehouse.run_id} published: {', '.join(done) or 'nothing new'}")
 
 
@@ -32,6 +45,13 @@ def _show(args: argparse.Namespace) -> None:
     warehouse.read(args.stage, args.table).show(args.rows, truncate=60)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement in which the current transactions table is `transactions`."""
+    spark = build_session(args.master)
+    ingest.transactions(Warehouse(spark, args.warehouse)).createOrReplaceTempView("transactions")
+    spark.sql(args.statement).show(args.rows, truncate=60)
+
+
 def _superseded(args: argparse.Namespace) -> None:
     """List the replaced versions in a warehouse, which are safe to expire."""
     for folder in Warehouse(build_session(args.master), args.warehouse).superseded():
@@ -64,17 +84,39 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
+    importing = command("import-csv", _import_csv)
+    importing.add_argument("exports", help="CSV file, or folder of them, with one record per line")
+    importing.add_argument("data", help="folder that does not hold invoice_lines.parquet yet")
+    importing.add_argument("warehouse", help="folder to publish into")
+
+    defaults = refresh.Settings()
     run = command("refresh", _refresh)
     run.add_argument("data", help="folder with invoice_lines.parquet")
     run.add_argument("warehouse", help="folder to publish into")
     run.add_argument("--stage", action="append", choices=refresh.STAGES, help="may be repeated")
     run.add_argument("--run-id", help="stages already published under this id are skipped")
+    run.add_argument(
+        "--edge-weight", type=int, default=defaults.edge_weight, help="shared invoices for an edge"
+    )
+    run.add_argument("--estimate-betweenness", action="store_true", help="for very large graphs")
+    run.add_argument(
+        "--closed",
+        nargs="*",
+        choices=WEEKDAY_NAMES,
+        default=[WEEKDAY_NAMES[number] for number in defaults.closed_weekdays],
+        help="weekdays without trade",
+    )
 
     show = command("show", _show)
     for name in ("warehouse", "stage", "table"):
         show.add_argument(name)
     show.add_argument("--rows", type=int, default=20)
 
+    sql = command("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20)
+
     command("superseded", _superseded).add_argument("warehouse")
 
     query = command("query", _query)

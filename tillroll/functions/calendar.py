@@ -7,7 +7,7 @@ from tillroll.functions.columns import words
 
 # Indexed like Spark's weekday(): 0 is Monday.
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-SATURDAY = WEEKDAY_NAMES.index("Saturday")
+CLOSED_WEEKDAYS = (WEEKDAY_NAMES.index("Saturday"),)
 WEEK = len(WEEKDAY_NAMES)
 
 

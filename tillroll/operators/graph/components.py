@@ -18,6 +18,7 @@ from tillroll.operators.products.pairs import PAIR
 from tillroll.sources.scratch import Measured, checkpoint, measure, written
 from tillroll.sources.tables import small_table
 
+# The minimum edge weights whose graphs are compared.
 COMPARED_THRESHOLDS = (50, 75, 100, 150, 200, 300)
 
 _BATCHES_PER_MERGE = 100

@@ -130,19 +130,34 @@ def poisson_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return arrivals.check_poisson_fit(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 
-POISSON_REPORT_SQL = f"""{SERIES},
+def _poisson_sql(series: str, key: str) -> str:
+    return f"""{SERIES},
+expected AS (
+    SELECT *, invoices AS n, avg(n) OVER (PARTITION BY {key}, isodow(sale_date)) AS e
+    FROM {series} WHERE isodow(sale_date) != 6),
 tested AS (
-    SELECT count(*) AS operating_days, count(*) FILTER (invoices = 0) AS observed_zero_days,
-           coalesce(sum(exp(-e)), 0) AS expected_zero_days,
-           coalesce(sum((invoices - e) ** 2 / nullif(e, 0)), 0) AS chi_square,
+    SELECT {key}, sum(n)::BIGINT AS invoices, count(*) AS operating_days,
+           count(*) FILTER (n = 0) AS observed_zero_days, sum(exp(-e)) AS expected_zero_days,
+           coalesce(sum((n - e) ** 2 / nullif(e, 0)), 0) AS chi_square,
            count(*) - count(DISTINCT isodow(sale_date)) AS degrees_freedom
-    FROM (SELECT *, avg(invoices) OVER (PARTITION BY isodow(sale_date)) AS e
-          FROM daily WHERE isodow(sale_date) != 6))
+    FROM expected GROUP BY {key})
 SELECT *, chi_square / nullif(degrees_freedom, 0) AS dispersion,
        {chi_square_tail("chi_square", "degrees_freedom")} AS p_value
 FROM tested"""
 
 
+POISSON_REPORT_SQL = f"""
+SELECT * EXCLUDE (country, invoices) FROM ({_poisson_sql("daily", "country")})"""
+
+
+def poisson_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Poisson test for every country, as the overall one mostly tests the home market."""
+    return counts.poisson_test(daily.series_by_country(inputs.all_lines(spark, data_dir)))
+
+
+POISSON_BY_COUNTRY_SQL = _poisson_sql("country_daily", "country")
+
+
 def poisson_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for every product whether its daily demand is Poisson once weekdays are allowed for."""
     tested = counts.poisson_test(daily.series_by_product(inputs.all_lines(spark, data_dir)))
@@ -151,17 +166,9 @@ def poisson_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-POISSON_BY_PRODUCT_SQL = f"""{SERIES},
-tested AS (
-    SELECT stock_code, sum(n)::BIGINT AS invoices, count(*) FILTER (n = 0) AS zero_days,
-           coalesce(sum((n - e) ** 2 / nullif(e, 0)), 0) AS chi_square,
-           count(*) - count(DISTINCT isodow(sale_date)) AS freedom
-    FROM (SELECT *, invoices AS n, avg(n) OVER (PARTITION BY stock_code, isodow(sale_date)) AS e
-          FROM product_daily WHERE isodow(sale_date) != 6)
-    GROUP BY stock_code)
-SELECT * EXCLUDE (freedom), chi_square / nullif(freedom, 0) AS dispersion,
-       {chi_square_tail("chi_square", "freedom")} AS p_value
-FROM tested"""
+POISSON_BY_PRODUCT_SQL = f"""
+SELECT stock_code, invoices, observed_zero_days AS zero_days, chi_square, dispersion, p_value
+FROM ({_poisson_sql("product_daily", "stock_code")})"""
 
 
 _OVERALL_CHAIN = f"{SERIES}, {chain(by_country=False)}"
@@ -219,16 +226,27 @@ def markov_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return arrivals.model_activity(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 
-MARKOV_REPORT_SQL = f"""{_OVERALL_CHAIN},
+_CHAIN_DIAGNOSTICS = f"""
 cells AS (
-    SELECT state, next_state, transitions AS n,
-           sum(n) OVER (PARTITION BY state) * sum(n) OVER (PARTITION BY next_state)
-               / nullif(sum(n) OVER (), 0) AS e
+    SELECT country, state, next_state, transitions AS n,
+           sum(n) OVER (PARTITION BY country, state)
+               * sum(n) OVER (PARTITION BY country, next_state)
+               / nullif(sum(n) OVER (PARTITION BY country), 0) AS e
     FROM matrix),
 tested AS (
-    SELECT (SELECT low_upper FROM terciles) AS low_upper,
-           (SELECT medium_upper FROM terciles) AS medium_upper, sum(n)::BIGINT AS transitions,
+    SELECT country, low_upper, medium_upper, sum(n)::BIGINT AS transitions,
            sum(n) FILTER (state = next_state) / nullif(sum(n), 0) AS persistence,
            if(min(e) > 0, sum((n - e) ** 2 / nullif(e, 0)), NULL) AS chi_square
-    FROM cells)
+    FROM cells LEFT JOIN terciles USING (country) GROUP BY ALL)
 SELECT *, {chi_square_tail("chi_square", "4")} AS p_value FROM tested"""
+
+MARKOV_REPORT_SQL = f"SELECT * EXCLUDE (country) FROM ({_OVERALL_CHAIN}, {_CHAIN_DIAGNOSTICS})"
+
+
+def activity_persistence_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test in which countries one day's activity state informs the next, and how often it lasts."""
+    series = daily.series_by_country(inputs.all_lines(spark, data_dir))
+    return markov.diagnostics(markov.chains(markov.rate_days(series), series.keys), series.keys)
+
+
+ACTIVITY_PERSISTENCE_BY_COUNTRY_SQL = f"{SERIES}, {chain(by_country=True)}, {_CHAIN_DIAGNOSTICS}"

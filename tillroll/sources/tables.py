@@ -34,6 +34,15 @@ def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{data_dir}/{EXPORT_RECORDS}", EXPORT_FIELDS)
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of a CSV file, or of a folder of them, as unparsed records."""
+    return spark.read.text(files.require(spark, path)).selectExpr(
+        "monotonically_increasing_id() AS record_id",
+        "_metadata.file_name AS file_name",
+        "value AS raw_text",
+    )
+
+
 def stream_invoice_feed(
     spark: SparkSession, data_dir: str, files_per_batch: int = 1000
 ) -> DataFrame:
