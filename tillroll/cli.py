@@ -31,7 +31,7 @@ def _refresh(args: argparse.Namespace) -> None:
     if args.run_id:
         warehouse = replace(warehouse, run_id=args.run_id)
     elif not args.stage:
-        warehouse = refresh.resumed(warehouse)
+        warehouse = refresh.next_run(warehouse, args.data)
     closed = tuple(map(WEEKDAY_NAMES.index, args.closed))
     settings = refresh.Settings(args.edge_weight, not args.estimate_betweenness, closed)
     done = refresh.refresh(warehouse, args.data, args.stage or refresh.STAGES, settings)

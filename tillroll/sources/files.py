@@ -3,6 +3,7 @@
 It goes through Hadoop's file system layer, so every storage that Spark can read works.
 """
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,14 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the file or folder at `path` is replaced or grows."""
+    file_system, location = _locate(spark, require(spark, path))
+    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    facts = f"{status.getPath().toString()} {status.getModificationTime()} {content.getLength()}"
+    return hashlib.sha256(facts.encode()).hexdigest()[:10]
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a glob `pattern`, relative to `folder`."""
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)

@@ -21,7 +21,8 @@ from tillroll.sources import files
 
 _MARKER = "_PUBLISHED"
 _VERSION_DIGITS = 6
-_ANY_VERSION = "[0-9]" * _VERSION_DIGITS + "-*"
+_VERSION_NUMBER = "[0-9]" * _VERSION_DIGITS
+_ANY_VERSION = f"{_VERSION_NUMBER}-*"
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,11 @@ class Warehouse:
         version = self._current(stage)
         return version and version.partition("-")[2]
 
+    def has_published(self, stage: str) -> bool:
+        """Whether this run has finished `stage`, even if another has replaced its output since."""
+        pattern = f"{_VERSION_NUMBER}-{self.run_id}/{_MARKER}"
+        return bool(files.matching(self.spark, f"{self.root}/{stage}", pattern))
+
     def path(self, stage: str, table: str) -> str:
         """The folder of a table's current version."""
         version = self._current(stage)
