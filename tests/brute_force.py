@@ -56,9 +56,8 @@ def laplacian_eigenvalues(weights: np.ndarray) -> np.ndarray:
 
 def modularity(weights: np.ndarray, labels: np.ndarray) -> float:
     strength, total = weights.sum(axis=0), weights.sum()
-    return (
-        (weights - np.outer(strength, strength) / total) * (labels[:, None] == labels)
-    ).sum() / total
+    surplus = weights - np.outer(strength, strength) / total
+    return surplus[labels[:, None] == labels].sum() / total
 
 
 def louvain_modularity(weights: np.ndarray, seed: int = 0) -> float:

@@ -18,9 +18,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run `sql` with every Parquet table of `data_dir` as a view."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(
-                f"{path}/*.parquet" if path.is_dir() else str(path)
-            ).create_view(path.stem)
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

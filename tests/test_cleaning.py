@@ -33,9 +33,8 @@ def test_types_follow_their_precedence(spark):
     raw = frame(spark, [line(number, quantity=q, unit_price=p) for number, q, p in cases])
     lines = cleaning.clean_lines(raw)
     assert dict(lines.dtypes) == CLEAN_FIELDS
-    assert {
-        (r.invoice_no, r.quantity, r.unit_price): r.transaction_type for r in lines.collect()
-    } == cases
+    typed = lines.select("invoice_no", "quantity", "unit_price", "transaction_type")
+    assert {row[:3]: row.transaction_type for row in typed.collect()} == cases
 
 
 def test_stripping_removes_white_space_and_nothing_else(spark):

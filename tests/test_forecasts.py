@@ -78,15 +78,12 @@ def test_a_series_that_cannot_be_fitted_is_recorded_and_stops_no_other(spark, tm
     busy = made_up.lines_per_day(np.random.default_rng(0).integers(1, 9, 120), country="Busy")
     newcomer = made_up.lines_per_day([0] * 100 + [2], country="New")
     output = str(tmp_path / "out")
-    days = queries.sarima_by_country(
-        spark, made_up.write_tables(tmp_path, busy + newcomer), output
-    ).collect()
+    data_dir = made_up.write_tables(tmp_path, busy + newcomer)
+    days = queries.sarima_by_country(spark, data_dir, output).collect()
     assert [day[4:] for day in days if day.country == "New"] == [(None, None, None)] * 56
     assert sum(day.forecast is not None for day in days) == 56
-    assert [
-        row.country
-        for row in Warehouse(spark, output).read("forecast_by_country", "failures").collect()
-    ] == ["New"]
+    failures = Warehouse(spark, output).read("forecast_by_country", "failures")
+    assert [row.country for row in failures.collect()] == ["New"]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

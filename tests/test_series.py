@@ -54,9 +54,8 @@ def test_gaps_over_night_count_overall_but_not_within_days(spark, many_partition
 def test_series_rules_catch_gaps_and_lost_invoices(spark):
     days = series_of(spark, [1, 0, 0, 2]).filled()
     assert [row.invoices for row in sorted(days.collect())] == [1, 0, 0, 2]
-    assert [
-        rule.violations for rule in daily.series_rules(days.where("invoices > 0"), 5).collect()
-    ] == [1, 0, 2]
+    checks = daily.series_rules(days.where("invoices > 0"), invoices=5)
+    assert [rule.violations for rule in checks.collect()] == [1, 0, 2]
 
 
 def test_autocorrelation_is_null_for_constant_or_too_few_pairs(spark):

@@ -34,9 +34,7 @@ def test_distinct_values(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    lines = run_sql(
-        f"{LINES} SELECT transaction_type, total_amount FROM lines", data_dir
-    ).to_pandas()
+    lines = run_sql(f"{LINES} SELECT * FROM lines", data_dir).to_pandas()
     found = approx_amount_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in found}) == len(found) == 7 * lines.transaction_type.nunique()
     for kind, pct, count, estimate in found:

@@ -136,8 +136,6 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
         ),
     )
     months = "explode(sequence(since, coalesce(until, final), INTERVAL 1 MONTH))"
-    return states.withColumns(derived(as_of=months)).select(
-        "as_of", "customer_id", *named(
-            recency="datediff(as_of, last_date)"
-        ), "frequency", "monetary"
+    return states.withColumns(derived(as_of=months)).selectExpr(
+        "as_of", "customer_id", "datediff(as_of, last_date) AS recency", "frequency", "monetary"
     )

@@ -26,9 +26,9 @@ _STRONGEST_FIRST = "weight DESC, product_a, product_b"
 def _size_up(products: DataFrame, keys: Sequence[str] = (), min_lines: int = 1) -> list[Measured]:
     """The catalogue and the large baskets."""
     return concurrently(
-        products.sparkSession, lambda: catalogue(
-            products, keys, min_lines
-        ), lambda: large_baskets(products)
+        products.sparkSession,
+        lambda: catalogue(products, keys, min_lines),
+        lambda: large_baskets(products),
     )
 
 
@@ -48,15 +48,11 @@ def added_pair_weights(new_entries: DataFrame, old_entries: DataFrame) -> DataFr
 def _plus_shared_baskets(weights: DataFrame, few_baskets: DataFrame) -> DataFrame:
     """Raise each weight by the number of `few_baskets` that hold both products."""
     holders = checkpoint(few_baskets.groupBy("stock_code").agg(F.collect_set("invoice_no")))
+    shared = "coalesce(array_size(array_intersect(holding_a, holding_b)), 0)"
     return (
         weights.join(holders.toDF("product_a", "holding_a"), "product_a", "left")
         .join(holders.toDF("product_b", "holding_b"), "product_b", "left")
-        .select(
-            *PAIR,
-            *named(
-                weight="weight + coalesce(array_size(array_intersect(holding_a, holding_b)), 0)"
-            ),
-        )
+        .select(*PAIR, *named(weight=f"weight + {shared}"))
     )
 
 
@@ -68,9 +64,8 @@ def strong_pairs(products: DataFrame, min_weight: int = EDGE_WEIGHT) -> DataFram
         return count_pairs(products, frequent, large).where(f"weight >= {min_weight}")
     # The largest baskets cannot make a pair strong by themselves. So they are not paired at all,
     # but only searched for the pairs that come close enough without them.
-    largest = measure(
-        large.frame.orderBy(F.desc("blocks"), "invoice_no").limit(set_aside)
-    ).join_side
+    by_size = large.frame.orderBy(F.desc("blocks"), "invoice_no")
+    largest = measure(by_size.limit(set_aside)).join_side
     still_large = measure(large.frame.join(largest, "invoice_no", "anti"))
     without = count_pairs(products.join(largest, "invoice_no", "anti"), frequent, still_large)
     close = without.where(f"weight >= {min_weight - set_aside}")
@@ -95,12 +90,9 @@ def strongest_pairs(products: DataFrame, keys: Sequence[str] = (), count: int =
     def best_among(wanted: DataFrame) -> DataFrame:
         return rank_pairs(count_pairs(products, measure(wanted), large, keys), keys, count)
 
-    best_sellers = top_rows(
-        everything.frame, keys, "line_count DESC, stock_code", 4 * count, "place"
-    )
-    sure = (
-        best_among(best_sellers).where(f"pair_rank = {count}").selectExpr(*keys, "weight AS sure")
-    )
+    most_lines_first = "line_count DESC, stock_code"
+    trial = best_among(top_rows(everything.frame, keys, most_lines_first, 4 * count, "place"))
+    sure = trial.where(f"pair_rank = {count}").selectExpr(*keys, "weight AS sure")
     if keys:
         bounded = everything.frame.join(sure, list(keys), "left")
     else:

@@ -130,24 +130,26 @@ def poisson_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return arrivals.check_poisson_fit(inputs.loaded_warehouse(spark, data_dir, output_dir))
 
 
-def _poisson_sql(series: str, key: str) -> str:
+def _poisson_sql(series: str, key: str, keys_from: str) -> str:
     return f"""{SERIES},
 expected AS (
     SELECT *, invoices AS n, avg(n) OVER (PARTITION BY {key}, isodow(sale_date)) AS e
     FROM {series} WHERE isodow(sale_date) != 6),
 tested AS (
-    SELECT {key}, sum(n)::BIGINT AS invoices, count(*) AS operating_days,
-           count(*) FILTER (n = 0) AS observed_zero_days, sum(exp(-e)) AS expected_zero_days,
+    SELECT {key}, coalesce(sum(n), 0)::BIGINT AS invoices, count(n) AS operating_days,
+           count(*) FILTER (n = 0) AS observed_zero_days,
+           coalesce(sum(exp(-e)), 0) AS expected_zero_days,
            coalesce(sum((n - e) ** 2 / nullif(e, 0)), 0) AS chi_square,
-           count(*) - count(DISTINCT isodow(sale_date)) AS degrees_freedom
-    FROM expected GROUP BY {key})
+           count(n) - count(DISTINCT isodow(sale_date)) AS degrees_freedom
+    FROM (SELECT DISTINCT {key} FROM {keys_from}) LEFT JOIN expected USING ({key}) GROUP BY {key})
 SELECT *, chi_square / nullif(degrees_freedom, 0) AS dispersion,
        {chi_square_tail("chi_square", "degrees_freedom")} AS p_value
 FROM tested"""
 
 
 POISSON_REPORT_SQL = f"""
-SELECT * EXCLUDE (country, invoices) FROM ({_poisson_sql("daily", "country")})"""
+SELECT * EXCLUDE (country, invoices)
+FROM ({_poisson_sql("daily", "country", "(SELECT 'all' AS country)")})"""
 
 
 def poisson_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ def poisson_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.poisson_test(daily.series_by_country(inputs.all_lines(spark, data_dir)))
 
 
-POISSON_BY_COUNTRY_SQL = _poisson_sql("country_daily", "country")
+POISSON_BY_COUNTRY_SQL = _poisson_sql("country_daily", "country", "arrivals")
 
 
 def poisson_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +170,7 @@ def poisson_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POISSON_BY_PRODUCT_SQL = f"""
 SELECT stock_code, invoices, observed_zero_days AS zero_days, chi_square, dispersion, p_value
-FROM ({_poisson_sql("product_daily", "stock_code")})"""
+FROM ({_poisson_sql("product_daily", "stock_code", "entries")})"""
 
 
 _OVERALL_CHAIN = f"{SERIES}, {chain(by_country=False)}"

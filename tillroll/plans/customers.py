@@ -49,13 +49,14 @@ logs AS (
            ln(1 + monetary) AS log_monetary
     FROM rfm)"""
 
+_Z_SCORES = ", ".join(
+    f"""if(min(log_{name}) OVER () = max(log_{name}) OVER (), 0,
+           (log_{name} - avg(log_{name}) OVER ()) / stddev_pop(log_{name}) OVER ()) AS z_{name}"""
+    for name in rfm.MEASURES
+)
+
 RFM_SCALED_FEATURES_SQL = f"""{_LOGS}
-SELECT customer_id, log_recency, log_frequency, log_monetary,
-       (log_recency - avg(log_recency) OVER ()) / stddev_pop(log_recency) OVER () AS z_recency,
-       (log_frequency - avg(log_frequency) OVER ()) / stddev_pop(log_frequency) OVER ()
-           AS z_frequency,
-       (log_monetary - avg(log_monetary) OVER ()) / stddev_pop(log_monetary) OVER () AS z_monetary
-FROM logs"""
+SELECT customer_id, log_recency, log_frequency, log_monetary, {_Z_SCORES} FROM logs"""
 
 
 def rfm_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
