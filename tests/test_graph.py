@@ -48,6 +48,7 @@ SHAPES = {
     "star": [edge("hub", leaf) for leaf in range(30)],
     "equal_arms": [link for arm in range(12) for link in path(["hub", f"{arm}a", f"{arm}b"])],
     "clique": clique(range(25)),
+    "dense": [edge(a, b, 100 + a * b % 97) for a, b in combinations(range(60), 2)],
     "clustered": clustered(),
 }
 
