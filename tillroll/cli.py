@@ -42,7 +42,11 @@ def _show(args: argparse.Namespace) -> None:
     """Print where the current version of a published table is, and its first rows."""
     warehouse = Warehouse(build_session(args.master), args.warehouse)
     print(warehouse.path(args.stage, args.table))
-    warehouse.read(args.stage, args.table).show(args.rows, truncate=60)
+    if (args.stage, args.table) == (ingest.CLEAN, ingest.CLEAN_CSV):
+        table = ingest.published_lines(warehouse)
+    else:
+        table = warehouse.read(args.stage, args.table)
+    table.show(args.rows, truncate=60)
 
 
 def _sql(args: argparse.Namespace) -> None:

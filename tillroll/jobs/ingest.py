@@ -14,6 +14,7 @@ from tillroll.sources.transactions import read_transactions, write_transactions
 from tillroll.sources.warehouse import Warehouse
 
 CLEAN, LOAD, EXPORTS = "clean", "load", "exports"
+CLEAN_CSV = "clean_lines"
 
 _log = logging.getLogger(__name__)
 
@@ -30,14 +31,18 @@ def clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         _log.info("raw lines: %s", audit.asDict())
         checks = quality.clean_line_rules(lines, audit.raw_rows - audit.exact_duplicates)
         output.write("checks", enforce(checks, advisory=("duplicates", "types")))
-        write_clean_csv(lines, output.path("clean_lines"))
+        write_clean_csv(lines, output.path(CLEAN_CSV))
     return lines
 
 
+def published_lines(warehouse: Warehouse) -> DataFrame:
+    """The clean lines as read back from the current CSV; an error if none was published."""
+    return read_clean_csv(warehouse.spark, warehouse.path(CLEAN, CLEAN_CSV))
+
+
 def load(warehouse: Warehouse) -> DataFrame:
     """Replace the transactions table with the published CSV. Returns its verified totals."""
-    spark = warehouse.spark
-    lines = read_clean_csv(spark, warehouse.path(CLEAN, "clean_lines"))
+    spark, lines = warehouse.spark, published_lines(warehouse)
     with warehouse.publish(LOAD) as output:
         path = output.path("transactions")
         rows_read, _ = concurrently(spark, lines.count, lambda: write_transactions(lines, path))
