@@ -24,16 +24,22 @@ COMPARED_THRESHOLDS = (50, 75, 100, 150, 200, 300)
 _BATCHES_PER_MERGE = 100
 
 
+def united(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, given those so far and more links as rows of `ends`."""
+    roots, ends = roots.copy(), roots[ends]
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace links by one link from each node to the smallest that they connect it to."""
     while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
         numbers, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-        ends, roots = numbers.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = roots[ends]
+        roots = united(np.arange(len(nodes)), numbers.reshape(-1, 2))
         links = pd.DataFrame({"node": nodes, "parent": nodes[roots]})
         yield links[roots != np.arange(len(nodes))]
 
@@ -62,10 +68,11 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def _labels(ends: DataFrame) -> DataFrame:
-    """node and component, for links given as two string columns."""
+def component_labels(ends: DataFrame) -> DataFrame:
+    """node and component, for links given as two columns of strings or integers."""
+    kind = ends.dtypes[0][1]
     while True:
-        links = checkpoint(ends.mapInPandas(_merge_locally, "node string, parent string"))
+        links = checkpoint(ends.mapInPandas(_merge_locally, f"node {kind}, parent {kind}"))
         if _is_forest_of_stars(links):
             return links.union(links.select("parent", "parent").distinct()).toDF(
                 "node", "component"
@@ -78,7 +85,7 @@ def connected_components(edges: Measured) -> DataFrame:
 
     The giant component has most nodes; ties go to the smallest label.
     """
-    labels = _labels(edges.frame.select(*PAIR))
+    labels = component_labels(edges.frame.select(*PAIR))
     sizes = measure(labels.groupBy("component").agg(*named(component_size="count(*)")))
     [(giant,)] = sizes.frame.selectExpr(
         "min(struct(-component_size, component)).component"
@@ -106,8 +113,9 @@ def threshold_sweep(
         derived(threshold=f"explode({array_of(sorted(set(thresholds)))})")
     )
     layers = layers.where("weight >= threshold")
+    ends = layers.select(*named(**{end: f"concat(threshold, ':', {end})" for end in PAIR}))
     components = (
-        _labels(layers.select(*named(**{end: f"concat(threshold, ':', {end})" for end in PAIR})))
+        component_labels(ends)
         .groupBy("component")
         .count()
         .groupBy(*named(threshold="int(substring_index(component, ':', 1))"))
