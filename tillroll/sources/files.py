@@ -24,6 +24,12 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its scheme, as Spark's readers report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when the file or folder at `path` is replaced or grows."""
     file_system, location = _locate(spark, require(spark, path))
