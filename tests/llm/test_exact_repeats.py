@@ -34,7 +34,7 @@ def brute_force(rows, length):
 
 def outcome(frame):
     rows = frame.collect()
-    return in_any_order((row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
+    return in_any_order((row.doc_id, list(map(tuple, row.removed)), row.kept) for row in rows)
 
 
 @settings(deadline=None, max_examples=300)

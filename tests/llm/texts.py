@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tillroll.sources.tables import small_table
 
@@ -30,3 +31,17 @@ def sample_rows(data_dir, table):
 
 def in_any_order(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def edited(text, every, seed=0):
+    """`text` with one word in `every` replaced, dropped or followed by another."""
+    chance, result = random.Random(seed), text.split()
+    for place in reversed(range(chance.randrange(every), len(result), every)):
+        other = f"x{chance.randrange(10**6)}"
+        result[place : place + 1] = chance.choice([[other], [], [result[place], other]])
+    return " ".join(result)
+
+
+def with_clashing_columns(frame, *names):
+    """`frame` with columns that are named like an operator's own, all holding "mine"."""
+    return frame.withColumns({name: F.lit("mine") for name in ("doc", "id_key", "a.b", *names)})

@@ -11,15 +11,15 @@ NO_ID = 2**63 - 1
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def whole_text() -> Column:
-    """The `text` column with null read as empty and broken UTF-8 replaced."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A text column with null read as empty and broken UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def row_keys() -> list[Column]:
+def row_keys(id_column: str = "doc_id") -> list[Column]:
     """Two keys that tell documents apart even if ids are null or shared. Null ids sort last."""
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id_key"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id_key"),
         F.xxhash64("text").alias("text_key"),
     ]
 

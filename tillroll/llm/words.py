@@ -3,7 +3,7 @@
 import re
 import sys
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,15 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def stretches(text: str) -> Iterator[tuple[int, str]]:
+    """A text in one or more parts that fit a processor cache, cut between words, with positions."""
+    position = 0
+    while pause := BREAK.search(text, position + SLICE_BYTES // 4):
+        yield position, text[position : pause.end()]
+        position = pause.end()
+    yield position, text[position:]
+
+
 class CharacterMap:
     """Applies a function of one character to code points, calling it once for each that occurs."""
 
@@ -55,6 +64,9 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def of(self, text: int) -> np.ndarray:
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
     def ngrams(self, size: int) -> np.ndarray:
         """For every word, a hash of it and the next `size - 1`, or as many as its text has."""
         ends = np.repeat(self.offsets[1:], self.counts)
@@ -78,14 +90,11 @@ class WordSplitter:
         return Words(hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
     def locate(self, text: str) -> tuple[np.ndarray, ...]:
-        """The hash, first character and end of every word. A long text is read in stretches."""
-        parts, position = [], 0
-        while position < len(text) or not parts:
-            pause = BREAK.search(text, position + SLICE_BYTES // 4)
-            end = pause.end() if pause else len(text)
-            hashes, starts, stops = self._split(text[position:end])
+        """The hash, first character and end of every word."""
+        parts = []
+        for position, stretch in stretches(text):
+            hashes, starts, stops = self._split(stretch)
             parts.append((hashes, starts + position, stops + position))
-            position = end
         return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
     def _split(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
