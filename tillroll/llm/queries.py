@@ -1,13 +1,26 @@
 """Ready-made runs of the corpus operators over the tables of a data folder."""
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_repeats
+from tillroll.llm import (
+    bpe,
+    decontamination,
+    exact_repeats,
+    fuzzy_repeats,
+    jaccard_join,
+    multi_index,
+    surrogates,
+)
+from tillroll.llm.toxicity import ToxicityModel
 from tillroll.sources import files
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
+SURROGATE_KEY_SETTING = "spark.tillroll.surrogates.secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +34,14 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(os.path.join(folder, VOCABULARY_FILE))
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, anybody can recompute them from a guess."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is unset: surrogates are not secret", stacklevel=2)
+    return key.encode()
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that recur, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -42,3 +63,57 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a held-out third."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    return (
+        ToxicityModel.fit(docs, labels.where(~held_out))
+        .score(docs)
+        .select("doc_id", held_out.alias("held_out"), "score")
+        .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    )
+
+
+def anonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with look-alikes in place of its personal data, and their number."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return multi_index.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the greatest share of one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark).selectExpr(
+        "doc_id",
+        "contaminated",
+        "leaks.item_id AS item_ids",
+        "coalesce(array_max(leaks.overlap), 0) AS overlap",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that it repeats, nearly or exactly, from others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fuzzy_repeats.remove_passages(docs).selectExpr(
+        "doc_id",
+        "size(passages) > 0 OR n_copied > 0 AS shares_passage",
+        "size(passages) AS n_passages",
+        "coalesce(length(text), 0) - length(kept_text) AS n_removed_chars",
+        "n_copied",
+        "passages",
+        "kept_text",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is similar to."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
