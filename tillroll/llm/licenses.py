@@ -16,8 +16,8 @@ from tillroll.llm.license_templates import STANDARD_TEMPLATES, Template
 from tillroll.sources.tables import small_table
 
 LEGAL_WORDING = (
-    r"(?i)licen[sc]|copyright|rights|permission|redistribut|warrant|public domain|free software"
-    r"|creative commons|(?:released|distributed) under"
+    r"(?i)(?=[cdflprw])(?:licen[sc]|copyright|rights|permission|redistribut|warrant"
+    r"|public domain|free software|creative commons|released under|distributed under)"
 )
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 LINES_AFTER_WORDING = 3
@@ -139,14 +139,15 @@ def _best_templates(notices: DataFrame, templates: Sequence[Template], least: fl
         terms.join(F.broadcast(weights), "term")
         .where("array_contains(markers, marker)")
         .groupBy("digest", "template", "license", "norm")
-        .agg(F.expr("round(sum(value * weight / length) / norm, 9) AS cosine"))
+        .agg(
+            F.expr("round(sum(value * weight / length) / norm, 9) AS cosine"),
+            F.expr("round(-sum(least(value, weight) * weight), 6) AS doubt"),
+        )
         .where(F.col("cosine") >= least)
         .groupBy("digest")
-        .agg(F.expr("min(struct(-cosine, license, cosine, norm)) AS best"))
-    )
-    return closest.selectExpr(
-        "digest", "struct(-best.cosine * best.norm AS doubt, best.license, best.cosine) AS match"
+        .agg(F.expr("min(struct(-cosine, license, cosine, doubt)) AS best"))
     )
+    return closest.selectExpr("digest", "struct(best.doubt, best.license, best.cosine) AS match")
 
 
 def _directory(path: str) -> Column:
