@@ -54,7 +54,7 @@ def test_clustered_vectors_and_a_crowded_cell_need_few_visits(spark, many_partit
 
 
 def test_odd_rows_and_ties(spark):
-    usable = [(0, [1.0, 0, 0]), (3, [1.0, 1, 0]), (2, [1.0, 0, 1]), (1, [1.0, 0, 0]), (4, [9.0] * 3)]
+    usable = [(0, [1, 0, 0]), (3, [1, 1, 0]), (2, [1, 0, 1]), (1, [1, 0, 0]), (4, [9, 9, 9])]
     unusable = [None, [], [0.0] * 3, [1.0, None, 1], [math.nan] * 3, [1.0, 1, -math.inf], [1.0]]
     rows = [*usable, usable[1], (4, [99.0] * 3), (None, [1.0, 0, 0]), *enumerate(unusable, 5)]
     vectors = with_clashing_columns(table(spark, rows), "cell", "score", "rank")

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import documents, edited, prose, with_clashing_columns
@@ -24,7 +23,7 @@ ODD = [
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    docs = documents(spark, TOXIC + CLEAN + ODD).withColumn("n_chars", F.expr("bigint(length(text))"))
+    docs = documents(spark, TOXIC + CLEAN + ODD).selectExpr("*", "bigint(length(text)) AS n_chars")
     tables = {
         "documents": with_clashing_columns(docs, "score", "n_replaced", "token_ids"),
         "labels": spark.range(150).selectExpr("id AS doc_id", "int(id < 20) AS toxic"),
@@ -47,14 +46,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     assert dropped == [set(range(20)), {201, 205}, {202}, set(), set()]
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     assert [doc_id for doc_id, row in rows[4].items() if row != rows[0][doc_id]] == [203]
-    assert "mary" not in rows[4][203].text.lower() and rows[4][203].n_chars == len(rows[4][203].text)
+    assert "mary" not in rows[4][203].text.lower()
+    assert rows[4][203].n_chars == len(rows[4][203].text)
     decoded = bpe.decode(tables[-1], queries.load_vocabulary()).collect()
-    assert len(decoded) == len(rows[4])
-    assert all(row.round_trips and row.decoded == (rows[4][row.doc_id].text or "") for row in decoded)
+    assert len(decoded) == len(rows[4]) and all(row.round_trips for row in decoded)
+    assert all(row.decoded == (rows[4][row.doc_id].text or "") for row in decoded)
 
 
 def test_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        queries.read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        table = queries.read_table(spark, data_dir, name)
+        table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
 
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -34,17 +34,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_keys(), whole_text().alias("text"))
 
 
-def beside(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to `findings` by their row keys, each wrapped in the struct column `doc`."""
-    return docs.select(*row_keys(), F.struct("*").alias("doc")).join(findings, ROW, how)
+def beside(docs: DataFrame, findings: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
+    """Join documents to `findings` by row keys and any further `keys`.
+
+    Each document arrives in the struct column `doc`, where its names clash with none. The struct
+    is built after the join, so that columns which nobody reads are not shuffled.
+    """
+    own = {f"doc_{place}": name for place, name in enumerate(docs.columns)}
+    keyed = docs.select(*row_keys(), *keys.values(), "*").toDF(*ROW, *keys, *own)
+    doc = F.struct(*(F.col(stand_in).alias(name) for stand_in, name in own.items()))
+    return keyed.join(findings, [*ROW, *keys], how).withColumn("doc", doc).drop(*own)
 
 
 def unwrapped(joined: DataFrame, **results: Column) -> DataFrame:
     """The documents in the `doc` column, with `results` added or put in place of namesakes."""
-    doc = F.col("doc")
-    for name, value in results.items():
-        doc = doc.withField(name, value)
-    return joined.select(doc.alias("doc")).select("doc.*")
+    own = [
+        results.pop(name.lower(), F.col("doc")[name]).alias(name)
+        for name in joined.schema["doc"].dataType.names
+    ]
+    return joined.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:

@@ -44,7 +44,7 @@ def scan_licenses(
     own = notices.select(*ROW, "digest").join(corpus.staged(matches), "digest")
     own = corpus.staged(own.groupBy(*ROW).agg(F.min("match").alias("own")))
 
-    paths = corpus.staged(files.select(*corpus.row_keys(), "path"))
+    paths = corpus.staged(files.select(*corpus.row_keys(), "path").distinct())
     unrecognised = F.expr(f"struct(0D AS doubt, '{UNRECOGNISED}' AS license, 0D AS cosine)")
     declared = F.struct(F.coalesce("own", unrecognised).alias("match"), "path")
     declarations = (
@@ -55,11 +55,16 @@ def scan_licenses(
     )
     inherited = _inherited(paths.select(_directory("path").alias("directory")), declarations)
 
-    joined = corpus.beside(files, own).withColumn("directory", _directory("doc.path"))
+    findings = (
+        paths.join(own, ROW, "left")
+        .withColumn("directory", _directory("path"))
+        .join(corpus.staged(inherited), "directory", "left")
+        .select(*ROW, F.xxhash64("path").alias("path_key"), "own", "declared")
+    )
     has_own = F.isnotnull("own")
     match = F.coalesce("own", "declared.match")
     return corpus.unwrapped(
-        joined.join(corpus.staged(inherited), "directory", "left"),
+        corpus.beside(files, findings, path_key=F.xxhash64("path")),
         license=match["license"],
         cosine=match["cosine"],
         origin=F.when(has_own, "own").when(F.isnotnull("declared"), "inherited").otherwise("none"),
@@ -122,13 +127,13 @@ def _best_templates(notices: DataFrame, templates: Sequence[Template], least: fl
     """The `match` of each distinct notice that has one. Its `doubt` is lower the more text matches.
 
     Inverse frequencies count templates, so that they stress what tells licences apart. A term of
-    no template weighs as much as a term of one, and only lengthens the notice's vector.
+    no template weighs half as much as a term of one, and only lengthens the notice's vector.
     """
     weights = _template_weights(notices, templates)
     markers = F.lit(sorted({"", *(template.marker for template in templates)}))
     distinct = notices.dropDuplicates(["digest"]).withColumn("words", _words("text"))
     present = F.array_intersect(markers, F.array_append("words", ""))
-    idf = F.coalesce("idf", F.log(F.lit(len(templates) + 1)))
+    idf = F.coalesce("idf", F.log(F.lit(len(templates) + 1)) / 2)
     terms = (
         _term_frequencies(distinct.withColumn("markers", present), "digest", "markers")
         .join(F.broadcast(weights.select("term", "idf").distinct()), "term", "left")
