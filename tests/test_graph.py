@@ -117,9 +117,11 @@ def test_betweenness_counts_every_shortest_path(spark):
         assert by_node(found) == pytest.approx(brute_force.betweenness(weights)), shape
 
 
-def test_betweenness_by_joins_in_several_waves(spark, too_large_to_broadcast, monkeypatch):
+def test_betweenness_in_several_parts_and_waves(spark, too_large_to_broadcast, monkeypatch):
     edges = [*clustered(), *path([0, "tail", "tip"])]
-    monkeypatch.setattr(betweenness, "VISITS_PER_WAVE", 60 * len(edges))
+    sizes = {"PART_NODES": 20, "BLOCK_SOURCES": 15, "CHUNK_ARCS": 90, "VISITS_PER_STEP": 50}
+    for name, size in (sizes | {"VISITS_PER_WAVE": 60 * len(edges)}).items():
+        monkeypatch.setattr(betweenness, name, size)
     expected = brute_force.betweenness(brute_force.adjacency(edges)[1])
     assert by_node(betweenness.betweenness(graph_of(spark, edges))) == pytest.approx(expected)
 
@@ -133,6 +135,25 @@ def test_betweenness_from_drawn_sources_keeps_its_bound(spark):
     assert not found[exact == 0].any()
 
 
+def test_default_estimate_on_a_tree_of_more_than_ten_thousand_nodes(spark):
+    size, rng = 12_000, random.Random(0)
+    parents = {n: (n - 1) // 7 if n < 400 else rng.randrange(400) for n in range(1, size)}
+    below, squares = np.ones(size), np.zeros(size)
+    for node in reversed(parents):
+        below[parents[node]] += below[node]
+        squares[parents[node]] += below[node] ** 2
+    separated = (size - 1) ** 2 - squares - (size - below) ** 2
+    exact = (separated / (size - 1) / (size - 2))[sorted(range(size), key=str)]
+    graph = graph_of(spark, [edge(*link) for link in parents.items()])
+
+    first, second = for_each(spark, betweenness.estimated_betweenness, [graph, graph])
+
+    errors = np.abs(by_node(first) - exact)
+    assert 1e-9 < errors.max() <= 0.03 and errors.mean() <= 0.002
+    assert not errors[exact == 0].any()
+    assert by_node(first) == by_node(second)
+
+
 def test_spectrum_counts_repeated_and_close_eigenvalues(spark):
     for shape, weights, spectrum in on_all_shapes(spark, laplacian_spectrum):
         found, expected = by_node(spectrum), brute_force.laplacian_eigenvalues(weights)[:6]
@@ -142,15 +163,15 @@ def test_spectrum_counts_repeated_and_close_eigenvalues(spark):
 
 def test_block_iteration_matches_dense_products(spark, either_size):
     graph, weights = graph_of(spark, clustered()), brute_force.adjacency(clustered())[1]
-    start = graph.nodes.frame.selectExpr("node", "posexplode(array(1D, degree)) AS (vector, x)")
+    start = graph.nodes.frame.selectExpr("node", "1D AS a", "double(degree) AS b")
     steps = [recurrence.Step(0.5, 0.2), *[recurrence.Step(-1, 0.4, previous=-1, constant=3)] * 2]
     x = earlier = np.column_stack([np.ones(len(weights)), (weights > 0).sum(axis=0)])
     for step in steps:
         product = step.product * (weights / weights.sum(axis=0)) @ x
         x, earlier = product + step.current * x + step.previous * earlier + step.constant, x
-    iterate = recurrence.block_iterator(recurrence.arc_matrix(graph, "weight / strength"))
-    found = np.array([row[2:] for row in sorted(iterate(start, steps).collect())])
-    assert found == pytest.approx(np.column_stack([x.ravel(), earlier.ravel()]))
+    result = recurrence.iterate(recurrence.arc_matrix(graph, "weight / strength"), start, steps)
+    found = np.array([row[1:] for row in sorted(result.collect())])
+    assert found == pytest.approx(np.hstack([x, earlier]))
 
 
 def test_two_joined_cliques_are_two_communities(spark):
@@ -174,6 +195,20 @@ def test_communities_rival_the_sequential_method(spark):
         assert_good_split(SHAPES[shape], by_node(split.members.frame), split.modularity)
 
 
+def test_communities_of_a_cube_and_of_sparse_graphs_rival_sequential_orders(spark):
+    cube = [edge(a, b) for a, b in combinations(range(64), 2) if (a ^ b).bit_count() == 1]
+    rng, links = random.Random(0), list(combinations(range(150), 2))
+    sparse = [[edge(*link) for link in rng.sample(links, count)] for count in (200, 400)]
+    graphs = [cube, *sparse]
+
+    splits = for_each(spark, lambda edges: louvain(graph_of(spark, edges)), graphs)
+
+    for edges, split in zip(graphs, splits):
+        weights = brute_force.adjacency(edges)[1]
+        sequential = [brute_force.louvain_modularity(weights, order) for order in range(10)]
+        assert split.modularity >= np.median(sequential) - 0.02
+
+
 def test_communities_do_not_depend_on_partitioning(spark, request):
     small = louvain(graph_of(spark, clustered()))
     request.getfixturevalue("too_large_to_broadcast")
@@ -215,12 +250,14 @@ class TestQueries:
             assert [row[1] for row in rows] == pytest.approx(values, abs=1e-8)
 
     def test_central_products(self, spark):
-        found = queries.central_products(spark, self.data_dir).collect()
+        asked = queries.central_products, queries.product_centrality
+        found, table = for_each(spark, lambda query: query(spark, self.data_dir).collect(), asked)
         assert [row.pagerank for row in found] == pytest.approx(
             sorted(self.ranks.values())[::-1][:15]
         )
+        assert sorted(row.stock_code for row in table) == self.nodes
         bridges = brute_force.betweenness(self.weights)
-        for code, *values in found:
+        for code, *values in found + table:
             links = self.weights[position := self.nodes.index(code)]
             expected = [
                 self.names[code],

@@ -1,11 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import math
-import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +15,16 @@ PARTITION_BYTES = 4 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset.
+
+    That one uses its own folder below `spark.local.dir`, which Spark clears when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,9 +39,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage."""
     shared_folder(frame.sparkSession)
     kept = frame.checkpoint()
-    # A checkpoint forgets its partitioning. Restating that a small result has just one partition
-    # spares every later aggregation of it a shuffle.
-    return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
+    # A checkpoint forgets its partitioning; restating it can spare later aggregations a shuffle.
+    return kept.coalesce(max(1, kept.rdd.getNumPartitions()))
 
 
 def written(frame: DataFrame) -> DataFrame:
