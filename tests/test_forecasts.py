@@ -1,12 +1,13 @@
 """Seasonal models against a day-by-day recursion, and on held-out days."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import brute_force, made_up
 from tests.comparison import run_sql
 from tillroll.errors import ValidationError
-from tillroll.operators.series import sarima_kernel
+from tillroll.operators.series import sarima, sarima_kernel
 from tillroll.operators.series.sarima import CANDIDATES
 from tillroll.plans import forecasts as queries
 from tillroll.plans.shared_sql import SERIES
@@ -46,6 +47,75 @@ def test_the_fit_recovers_the_coefficients_of_a_simulated_model():
     assert sigma2 == pytest.approx(0.09, rel=0.05)
 
 
+def test_no_descent_that_still_improves_ends_before_its_iterations(larger_sample_dir, monkeypatch):
+    series = counts_by("stock_code", "product_daily", larger_sample_dir)
+    logs = np.log1p([series[code][:-56] for code in sorted(series)])
+    w, free = logs[:, 7:] - logs[:, :-7], [0, 1, 3, 4, 5]
+    start, gram, costs = np.array([0, 0, 0, 0, 0, -0.5]), sarima_kernel._gram, []
+
+    def recorded(*arguments):
+        costs.append(gram(*arguments))
+        return costs[-1].copy()
+
+    with np.errstate(all="ignore"):
+        unconverged = w[~sarima_kernel._descend(w, free, start)[2]]
+        monkeypatch.setattr(sarima_kernel, "_gram", recorded)
+        assert len(unconverged)
+        for one in unconverged[:40]:
+            costs.clear()
+            sarima_kernel._descend(one[None], free, start)
+            limit = sarima_kernel._MAX_MAGNIFICATION**2
+            best = np.fmin.accumulate([g[0, 0, 0] if g[0, 1, 1] < limit else np.nan for g in costs])
+            assert len(costs) == 301 or best[-1] == pytest.approx(best[-2], rel=1e-7)
+
+
+def test_a_solver_error_is_recorded_and_stops_no_other_series(monkeypatch):
+    training = pd.Series(list(np.random.default_rng(0).poisson(9, (5, 60))))
+    models = pd.Series([next(iter(CANDIDATES))] * 5)
+    sound, poisoned = sarima._fit_batch(models, training), sarima._weekly_changes(training)[0][3]
+
+    def failing(w, free):
+        if (w == poisoned).all(axis=1).any():
+            raise np.linalg.LinAlgError("Singular matrix")
+        return sarima_kernel.fit(w, free)
+
+    monkeypatch.setattr(sarima, "fit", failing)
+    found = sarima._fit_batch(models, training)
+    assert found.failure_reason.dropna().to_dict() == {3: "LinAlgError: Singular matrix"}
+    assert list(found.sigma2.drop(3)) == pytest.approx(list(sound.sigma2.drop(3)))
+
+
+def test_the_fit_log_has_every_candidate_of_every_series(spark, tmp_path):
+    busy = made_up.lines_per_day(np.random.default_rng(0).integers(1, 9, 120), country="Busy")
+    newcomer = made_up.lines_per_day([0] * 100 + [2], country="New", stock_code="N")
+    log = queries.forecast_fit_log(spark, made_up.write_tables(tmp_path, busy + newcomer)).collect()
+    fitted = [("country", "Busy"), ("overall", ""), ("product", "A")]
+    assert len({row[:3] for row in log}) == len(log) == 5 * len(CANDIDATES)
+    assert sorted(row[:2] for row in log if row.selected) == fitted
+    for row in log:
+        assert bool(row.failure_reason) == (row[:2] not in fitted)
+        assert row[:2] in fitted or row[3:8] == (None, None, None, False, False)
+
+
+def test_the_outlook_has_the_ranges_of_its_model_and_flags_later_days(spark, tmp_path):
+    counts = np.random.default_rng(0).poisson([30, 40, 35, 50, 25, 0, 15] * 12).tolist()
+    later = made_up.lines_per_day([0] * len(counts) + [30, 0, 200], country="Feed")
+    feed = [row | {"message_id": n, "received_at": made_up.MONDAY} for n, row in enumerate(later)]
+    data_dir = made_up.write_tables(tmp_path, made_up.lines_per_day(counts), feed)
+
+    days = sorted(queries.forecast_outlook(spark, data_dir).collect())
+
+    _, ar1, ar2, ma, sar, sma = coefficients = days[0].coefficients
+    now, lag, week = (np.eye(56, k=-days_back) for days_back in (0, 1, 7))
+    ar = (now - ar1 * lag - ar2 * lag @ lag) @ (now - sar * week) @ (now - week)
+    effects = np.linalg.solve(ar, (now + ma * lag) @ (now + sma * week))
+    spread = 1.96 * np.sqrt(days[0].sigma2 * (effects**2).sum(axis=1))
+    logs = np.log1p(brute_force.sarima_path(counts, coefficients, 56)[1])
+    expected = np.expm1([logs, logs - spread, logs + spread]).clip(min=0) * (np.arange(56) % 7 != 5)
+    assert np.array([day[5:8] for day in days]) == pytest.approx(expected.T)
+    assert [day[8:] for day in days] == [(30, False), (0, True), (200, True)] + [(None, None)] * 53
+
+
 def test_the_model_beats_the_baseline_on_a_noisy_weekly_rhythm(spark, tmp_path):
     per_day = np.random.default_rng(0).poisson([30, 40, 35, 50, 25, 0, 15] * 30)
     accuracy = queries.forecast_accuracy(
@@ -169,4 +239,6 @@ class TestQueries:
             if row.model:
                 actual, baseline, forecast = self.expected(counts, row.coefficients)
                 errors = [np.abs(actual - forecast).mean(), np.abs(actual - baseline).mean()]
-                assert row[3:] == pytest.approx(errors, rel=1e-6, abs=1e-6)
+                assert row[4:] == pytest.approx(errors, rel=1e-6, abs=1e-6)
+            else:
+                assert not row.converged

@@ -114,8 +114,32 @@ def sarima_by_product(
 ) -> DataFrame:
     """Publish a forecast for every product, and return each one's model and held-out errors."""
     series = daily.series_by_product(inputs.all_lines(spark, data_dir))
-    forecasts = forecast.forecast_each(inputs.warehouse(spark, output_dir), series)
-    model = ["stock_code", "model", "coefficients"]
-    return holdout.accuracy(forecasts, model).selectExpr(
-        *model, "sarima_mae AS mae", "baseline_mae"
+    warehouse, model = inputs.warehouse(spark, output_dir), ["stock_code", "model", "coefficients"]
+    errors = holdout.accuracy(forecast.forecast_each(warehouse, series), model)
+    fits = warehouse.read(forecast.stage_of(series), "models").select("stock_code", "converged")
+    return errors.join(fits, "stock_code").selectExpr(
+        *model, "converged AND model IS NOT NULL AS converged", "sarima_mae AS mae", "baseline_mae"
     )
+
+
+def forecast_fit_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every fit that the forecasts try, with whether it converged or why it failed."""
+    lines = inputs.all_lines(spark, data_dir)
+    kinds = {
+        "overall": inputs.overall_series(spark, data_dir),
+        "country": daily.series_by_country(lines),
+        "product": daily.series_by_product(lines),
+    }
+    return forecast.log_fits(inputs.warehouse(spark, output_dir), kinds)
+
+
+def forecast_outlook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the next eight weeks with 95% ranges, and flag days that the feed puts outside."""
+    warehouse = inputs.warehouse(spark, output_dir)
+    outlook = forecast.publish_outlook(warehouse, inputs.overall_series(spark, data_dir))
+    lines = inputs.all_lines(spark, data_dir).union(inputs.feed_lines(spark, data_dir))
+    return holdout.against_arrivals(outlook, daily.arrivals(lines))

@@ -9,7 +9,7 @@ from tillroll.operators.customers.segments import SegmentModel
 from tillroll.operators.products.baskets import product_lines
 from tillroll.operators.series import daily
 from tillroll.sources.scratch import fresh_folder
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_invoice_feed, read_invoice_lines
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -23,6 +23,11 @@ def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.enrich(read_invoice_lines(spark, data_dir))
 
 
+def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the feed with their repeats, in the columns of `all_lines`."""
+    return cleaning.enrich(read_invoice_feed(spark, data_dir))
+
+
 def merchandise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's sale lines of merchandise, repeats included."""
     return product_lines(all_lines(spark, data_dir))
