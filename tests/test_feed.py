@@ -1,14 +1,16 @@
 """Incremental and streaming jobs survive stops, repeats and any order of delivery."""
 
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests import made_up
-from tests.comparison import assert_matches_sql, for_each
+from tests.comparison import assert_matches_sql, for_each, plan_of
 from tests.made_up import MONDAY, frame, line
-from tillroll.jobs.incremental import DailySales, LineStore, PairWeights
+from tillroll.errors import ValidationError
+from tillroll.jobs.incremental import DailySales, Deliveries, LineStore, PairWeights, on_dates_of
 from tillroll.plans.catalog import QUERIES, sql_of
 from tillroll.sources import files
 from tillroll.sources.schemas import CLEAN_FIELDS, FEED_FIELDS, RAW_FIELDS
@@ -118,7 +120,41 @@ def test_a_delivery_applied_under_a_new_number_changes_nothing(spark, tmp_path):
     for number in (1, 2):
         for apply in (store.merge, weights.apply, days.apply):
             apply(number, delivery)
-    assert store.validate().first().passed
+    assert store.validate(messages=6).first().passed
     assert store.receipts().orderBy("batch").collect() == [(3, 1, 2, 1), (3, 0, 3, 2)]
     assert weights.changes(edge_weight=1).collect() == [("A", "X", 0, 1, True)]
     assert days.table().collect() == [(MONDAY.date(), 2, 1, 4.0, "updated")]
+
+
+def test_messages_received_at_or_before_the_last_delivery_are_not_lost(spark, tmp_path):
+    hours = {"B": 0, "D": 1, "E": 2, "F": 2, "G": -5, "H": 3}
+    feed = [
+        line("1", f"X{code}") | {"message_id": n, "received_at": MONDAY + timedelta(hours=hour)}
+        for n, (code, hour) in enumerate(hours.items())
+    ]
+
+    def check(name):
+        data, output = tmp_path / name / "data", str(tmp_path / name / "output")
+        made_up.write_rows(data / INVOICE_LINES, [line("1", "A")], RAW_FIELDS)
+        for number, messages in enumerate((feed[:3], feed[3:])):
+            deliver(data, number, messages)
+            assert_matches_sql(QUERIES[name](spark, str(data), output), sql_of(name), data)
+
+    for_each(spark, check, ["merge_feed_lines", "upsert_daily_sales", "upsert_pair_weights"])
+
+
+def test_validation_fails_if_a_message_was_never_offered(spark, tmp_path):
+    feed = frame(spark, as_messages([line()]), FEED_FIELDS)
+    with pytest.raises(ValidationError, match="messages_delivered"):
+        Deliveries(feed, str(tmp_path)).validate()
+    with pytest.raises(ValidationError, match="messages_offered"):
+        LineStore(spark, str(tmp_path)).validate(messages=1)
+
+
+def test_a_late_line_does_not_widen_the_scan_to_other_dates(spark, tmp_path):
+    made_up.write_rows(tmp_path / INVOICE_LINES, [line(day=day) for day in range(20)], RAW_FIELDS)
+    delivery = frame(spark, [line(day=day) for day in (1, 18, 19)])
+    touched = on_dates_of(delivery, spark.read.parquet(str(tmp_path / INVOICE_LINES)))
+    pushed = plan_of(touched).partition("PushedFilters")[2]
+    assert "2023-01-03T00:00),LessThan(invoice_date,2023-01-04T00:00)" in pushed
+    assert sorted(touched.collect()) == delivery.collect()
