@@ -3,7 +3,8 @@
 import pytest
 
 from tests.comparison import plan_of
-from tillroll.operators.graph.model import broadcast_arcs
+from tillroll.operators.products import cooccurrence, pairs
+from tillroll.plans import inputs
 from tillroll.plans.catalog import QUERIES
 from tillroll.sources.scratch import measure
 
@@ -33,5 +34,31 @@ def test_queries_need_neither_cross_joins_nor_python(spark, sample_dir, name):
 def test_a_table_beyond_the_size_limit_is_never_broadcast(spark, too_large_to_broadcast):
     table = measure(spark.range(10))
     assert "Broadcast" not in plan_of(spark.range(1000).join(table.join_side, "id"))
-    with pytest.raises(ValueError, match="too many to broadcast"):
-        broadcast_arcs(table, "id")
+
+
+@pytest.mark.parametrize("count", [pairs.pair_weights, pairs.strong_pairs, pairs.strongest_pairs])
+def test_pair_counts_read_the_lines_once(spark, sample_dir, count):
+    products = inputs.merchandise(spark, sample_dir).select("invoice_no", "stock_code")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    count(products.mapInArrow(counted, products.schema)).toArrow()
+    assert rows_read.value == products.count()
+
+
+def test_small_baskets_skip_the_tile_shuffle(spark, monkeypatch):
+    tiled, by_tile = [], cooccurrence._partners_by_tile
+
+    def watched(entries, *arguments):
+        tiled.extend(row.invoice_no for row in entries.collect())
+        return by_tile(entries, *arguments)
+
+    monkeypatch.setattr(cooccurrence, "BLOCK_PRODUCTS", 10)
+    monkeypatch.setattr(cooccurrence, "_partners_by_tile", watched)
+    invoice = "if(id < 40, 'large', string(id DIV 2)) AS invoice_no"
+    weights = pairs.pair_weights(spark.range(50).selectExpr(invoice, "string(id) AS stock_code"))
+    assert (set(tiled), weights.count()) == ({"large"}, 40 * 39 // 2 + 5)

@@ -60,30 +60,32 @@ def _later_ids(ids: str) -> str:
     return f"slice({ids}, position + 2, size({ids}))"
 
 
-def _partners_by_basket(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _partners_by_basket(entries: DataFrame, basket: Sequence[str], is_old: str | None) -> DataFrame:
+    lists, partners = {"ids": "sort_array(collect_set(id))"}, _later_ids("ids")
+    if is_old:
+        lists["new_ids"] = f"collect_set(if({is_old}, NULL, id))"
+        partners = f"if(array_contains(new_ids, owner), {partners}, new_ids)"
     return (
         entries.groupBy(*basket)
-        .agg(*named(ids="sort_array(collect_set(id))"))
-        .selectExpr("ids", "posexplode(slice(ids, 1, size(ids) - 1)) AS (position, owner)")
-        .select("owner", *named(partners=_later_ids("ids")))
+        .agg(*named(**lists))
+        .selectExpr(*lists, "posexplode(slice(ids, 1, size(ids) - 1)) AS (position, owner)")
+        .select("owner", *named(partners=partners))
     )
 
 
 def _partners_by_tile(
-    entries: DataFrame, basket: Sequence[str], large: Measured, is_old: str | None
+    entries: DataFrame, basket: Sequence[str], is_old: str | None, partitions: int
 ) -> DataFrame:
     # Old rows get a second range of block numbers and only meet blocks of the first range.
     block = f"pmod(hash(id), blocks) + if({is_old or 'false'}, blocks, 0)"
     met_blocks = f"if(block < blocks, {2 if is_old else 1} * blocks, blocks)"
     tile = [*basket, "low", "high"]
     return (
-        entries.join(large.join_side, "invoice_no", "left")
-        .fillna({"blocks": 1})
-        .groupBy(*basket, "blocks", *named(block=block))
+        entries.groupBy(*basket, "blocks", *named(block=block))
         .agg(*named(ids="sort_array(collect_set(id))"))
         .withColumns(derived(met=f"explode(sequence(0, {met_blocks} - 1))"))
         .select(*basket, "ids", *named(low="least(block, met)", high="greatest(block, met)"))
-        .repartition(task_slots(entries.sparkSession), *tile)
+        .repartition(partitions, *tile)
         .groupBy(*tile)
         .agg(*named(sides="collect_list(ids)"))
         .selectExpr("*", "posexplode(sides) AS (side, ids)")
@@ -118,10 +120,12 @@ def count_pairs(
     ).collect()
     stripes = _stripe_count(products.sparkSession, lines, large)
     entries, basket = products.join(wanted.join_side, [*keys, "stock_code"]), [*keys, "invoice_no"]
-    if large.rows or is_old:
-        partner_lists = _partners_by_tile(entries, basket, large, is_old)
+    if large.rows:
+        whole, tiled = (entries.join(large.join_side, "invoice_no", by) for by in ("anti", "inner"))
+        in_tiles = _partners_by_tile(tiled, basket, is_old, stripes)
+        partner_lists = _partners_by_basket(whole, basket, is_old).union(in_tiles)
     else:
-        partner_lists = _partners_by_basket(entries, basket)
+        partner_lists = _partners_by_basket(entries, basket, is_old)
 
     hot_class = (lines // stripes).bit_length()
     is_hot = f"shiftright(owner, {_SERIAL_BITS}) >= {hot_class}"

@@ -14,7 +14,7 @@ from tillroll.operators.checks import rules
 from tillroll.operators.ordering import top_rows
 from tillroll.operators.products.cooccurrence import catalogue, count_pairs, large_baskets
 from tillroll.session import concurrently
-from tillroll.sources.scratch import Measured, checkpoint, measure
+from tillroll.sources.scratch import Measured, checkpoint, measure, written
 
 PAIR = ["product_a", "product_b"]
 # Two products are neighbours in the co-purchase graph if they share this many baskets.
@@ -23,18 +23,22 @@ EDGE_WEIGHT = 100
 _STRONGEST_FIRST = "weight DESC, product_a, product_b"
 
 
-def _size_up(products: DataFrame, keys: Sequence[str] = (), min_lines: int = 1) -> list[Measured]:
-    """The catalogue and the large baskets."""
-    return concurrently(
+def _size_up(
+    products: DataFrame, keys: Sequence[str] = (), min_lines: int = 1, carried: Sequence[str] = ()
+) -> tuple[DataFrame, Measured, Measured]:
+    """The entries, stored so that `products` is read once; their catalogue; their large baskets."""
+    entries = written(products.select(*keys, "invoice_no", "stock_code", *carried))
+    wanted, large = concurrently(
         products.sparkSession,
-        lambda: catalogue(products, keys, min_lines),
-        lambda: large_baskets(products),
+        lambda: catalogue(entries, keys, min_lines),
+        lambda: large_baskets(entries),
     )
+    return entries, wanted, large
 
 
 def pair_weights(products: DataFrame) -> DataFrame:
     """product_a < product_b and their `weight`, for every pair that shares a basket."""
-    return count_pairs(products, *_size_up(products))
+    return count_pairs(*_size_up(products))
 
 
 def added_pair_weights(new_entries: DataFrame, old_entries: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def added_pair_weights(new_entries: DataFrame, old_entries: DataFrame) -> DataFr
     entries = new_entries.selectExpr("invoice_no", "stock_code", "false AS is_old").union(
         old_entries.selectExpr("invoice_no", "stock_code", "true AS is_old")
     )
-    return count_pairs(entries, *_size_up(entries), is_old="is_old")
+    return count_pairs(*_size_up(entries, carried=["is_old"]), is_old="is_old")
 
 
 def _plus_shared_baskets(weights: DataFrame, few_baskets: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def _plus_shared_baskets(weights: DataFrame, few_baskets: DataFrame) -> DataFram
 
 def strong_pairs(products: DataFrame, min_weight: int = EDGE_WEIGHT) -> DataFrame:
     """The pairs that share at least `min_weight` baskets, with their exact weights."""
-    frequent, large = _size_up(products, min_lines=min_weight)
+    products, frequent, large = _size_up(products, min_lines=min_weight)
     set_aside = min(large.rows, min_weight // 2)
     if not set_aside:
         return count_pairs(products, frequent, large).where(f"weight >= {min_weight}")
@@ -85,7 +89,7 @@ def strongest_pairs(products: DataFrame, keys: Sequence[str] = (), count: int =
     The pairs among a few best sellers show a weight that `count` pairs are sure to reach. Only
     products with at least that many lines can be in the result, so only those are paired.
     """
-    everything, large = _size_up(products, keys)
+    products, everything, large = _size_up(products, keys)
 
     def best_among(wanted: DataFrame) -> DataFrame:
         return rank_pairs(count_pairs(products, measure(wanted), large, keys), keys, count)
