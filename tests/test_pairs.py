@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.comparison import run_sql
-from tillroll.operators.products import cooccurrence, pairs
+from tillroll.operators.products import bundles, cooccurrence, pairs
 from tillroll.plans import baskets
 from tillroll.sources.tables import small_table
 
@@ -60,6 +60,22 @@ def test_added_weights_are_the_difference(spark, entries):
     assert sorted(found.collect()) == as_rows(enumerate_pairs(entries) - enumerate_pairs(old))
 
 
+def test_bundles_match_the_enumeration_of_all_subsets(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "BLOCK_BASKETS", 25)
+    rng = random.Random(0)
+    held = [{code for code in "abcdefg" if rng.random() < 0.55} for _ in range(80)]
+    rows = [(str(number), code) for number, codes in enumerate(held) for code in codes]
+    subsets = (subset for size in range(3, 8) for subset in combinations("abcdefg", size))
+    counts = {subset: sum(codes.issuperset(subset) for codes in held) for subset in subsets}
+    found = bundles.frequent_bundles(small_table(spark, rows * 2, ENTRY), min_baskets=10).collect()
+    assert {row.bundle_size for row in found} >= {3, 4}
+    assert sorted(found) == [
+        (list(subset), len(subset), count, count / sum(map(bool, held)))
+        for subset, count in sorted(counts.items())
+        if count >= 10
+    ]
+
+
 def test_pair_rules_count_each_kind_of_damage(spark):
     rows = [("a", "b", 1), ("a", "b", 2), ("a", "c", 0), ("d", "d", 1), ("f", "e", 1)]
     checks = pairs.pair_rules(

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import named
-from tillroll.operators.ordering import top_rows
+from tillroll.functions.columns import derived, named
+from tillroll.operators.ordering import top_rows, with_preceding
 from tillroll.operators.products.pairs import both_ways
 from tillroll.session import concurrently
-from tillroll.sources.scratch import measure
+from tillroll.sources.scratch import checkpoint, measure
+from tillroll.sources.tables import small_table
 
 
 def association_rules(products: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -63,3 +64,69 @@ def suggestions(
         candidates, ["customer_id"], "score DESC, companion", count, "suggestion_rank"
     )
     return ranked.selectExpr("customer_id", "suggestion_rank", "companion AS stock_code", "score")
+
+
+def popular_suggestions(products: DataFrame, owned: DataFrame, count: int = 5) -> DataFrame:
+    """For each customer in `owned`, the `count` products on most invoices that they lack.
+
+    Whoever owns n products finds them among the first n + `count` best sellers.
+    """
+    popularity = named(place="struct(-count(DISTINCT invoice_no), stock_code)")
+    chart = with_preceding(checkpoint(products.groupBy("stock_code").agg(*popularity)), [], "place")
+    candidates = (
+        owned.groupBy("customer_id")
+        .count()
+        .selectExpr("customer_id", f"explode(sequence(0, count + {count - 1})) AS preceding")
+        .join(measure(chart.drop("place")).join_side, "preceding")
+        .join(owned, owned.columns, "anti")
+    )
+    ranked = top_rows(candidates, ["customer_id"], "preceding", count, "suggestion_rank")
+    return ranked.select("customer_id", "suggestion_rank", "stock_code")
+
+
+def holdout_scores(
+    products: DataFrame, edges: DataFrame, later: DataFrame, count: int = 5
+) -> DataFrame:
+    """How well graph suggestions and best sellers foretell new purchases, for each list length.
+
+    Scored are the customers of `products` who buy something new in the `later` product lines.
+    """
+    purchase = ["customer_id", "stock_code"]
+    owned, bought = (
+        checkpoint(lines.where("customer_id IS NOT NULL").select(*purchase).distinct())
+        for lines in (products, later)
+    )
+    new = checkpoint(bought.join(owned, purchase, "anti").join(owned, "customer_id", "semi"))
+    scored = measure(new.groupBy("customer_id").agg(*named(new_products="count(*)")))
+    owned = checkpoint(owned.join(scored.join_side, "customer_id", "semi"))
+    by_graph = suggestions(owned, edges, count).selectExpr("* EXCEPT (score)", "'graph' AS method")
+    by_sales = popular_suggestions(products, owned, count).selectExpr("*", "'popular' AS method")
+    totals = (
+        by_graph.union(by_sales)
+        .join(new.selectExpr("*", "true AS is_hit"), purchase, "left")
+        .withColumns(derived(cutoff=f"explode(sequence(suggestion_rank, {count}))"))
+        .groupBy("method", "cutoff", "customer_id")
+        .agg(*named(suggested="count(*)", found="count(is_hit)"))
+        .join(scored.join_side, "customer_id")
+        .groupBy("method", "cutoff")
+        .agg(
+            *named(
+                suggestions="sum(suggested)",
+                hits="sum(found)",
+                customers_hit="count_if(found > 0)",
+                recalls="sum(found / new_products)",
+            )
+        )
+    )
+    cells = ((method, cutoff + 1) for method in ("graph", "popular") for cutoff in range(count))
+    table = small_table(products.sparkSession, cells, "method string, cutoff int")
+    filled = table.join(totals, table.columns, "left").fillna(0)
+    return filled.selectExpr(
+        *table.columns,
+        f"{scored.rows}L AS customers",
+        "suggestions",
+        "hits",
+        "customers_hit",
+        "try_divide(hits, suggestions) AS hit_share",
+        f"try_divide(recalls, {scored.rows}) AS mean_recall",
+    )
