@@ -53,6 +53,19 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: str) -> DataFram
     )
 
 
+def with_running_max(frame: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add `running_max`, the greatest `value` of the group's rows up to this one."""
+    rows, in_slice = _sliced(frame, keys, order), [*keys, "slice_no"]
+    earlier = over(keys, "slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    borders = (
+        rows.groupBy(*in_slice)
+        .agg(*named(slice_max=f"max({value})"))
+        .select(*in_slice, *named(carried=f"max(slice_max) {earlier}"))
+    )
+    so_far = f"greatest(carried, max({value}) {over(in_slice, order)})"
+    return rows.join(borders, in_slice).select(*frame.columns, *named(running_max=so_far))
+
+
 def dense_index(frame: DataFrame, column: str, index: str) -> DataFrame:
     """The distinct values of `column`, numbered from 0 in ascending order."""
     values = frame.select(column).distinct()

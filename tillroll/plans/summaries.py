@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import explore
-from tillroll.operators import profile, sales, sketches
+from tillroll.operators import profile, returns, sales, sketches
 from tillroll.operators.products import best_sellers
 from tillroll.plans import inputs
 from tillroll.plans.ingestion import CLEAN_INVOICE_LINES_SQL
-from tillroll.plans.shared_sql import AMOUNT, LINES
+from tillroll.plans.shared_sql import AMOUNT, LINES, stripped
 from tillroll.sources.schemas import CLEAN_FIELDS
 from tillroll.sources.tables import read_invoice_lines
 
@@ -186,3 +186,20 @@ def approx_field_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and tails of the line amounts of each transaction type."""
     return sketches.amount_quantiles(inputs.clean_lines(spark, data_dir))
+
+
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each returned line to the sale that it most likely undoes."""
+    return returns.match_returns(read_invoice_lines(spark, data_dir))
+
+
+CANCELLATION_MATCHING_SQL = f"""{LINES},
+coded AS (SELECT * REPLACE (upper({stripped("stock_code")}) AS stock_code) FROM lines),
+sold AS (
+    SELECT customer_id, stock_code, invoice_date AS sold_at, min(invoice_no) AS sale_invoice_no
+    FROM coded WHERE transaction_type = 'Sale' AND customer_id IS NOT NULL GROUP BY ALL)
+SELECT invoice_no, r.stock_code, r.customer_id, invoice_date, quantity, total_amount AS amount,
+       sale_invoice_no, sold_at, (line_date - sold_at::DATE)::INT AS days_to_return
+FROM (FROM coded WHERE transaction_type = 'Cancellation' AND quantity < 0) r
+ASOF LEFT JOIN sold s
+    ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code AND sold_at <= invoice_date"""
