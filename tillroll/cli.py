@@ -10,6 +10,7 @@ from dataclasses import replace
 from tillroll.errors import MissingInputError, ValidationError
 from tillroll.functions.calendar import WEEKDAY_NAMES
 from tillroll.jobs import ingest, refresh
+from tillroll.operators.exports import join_quoted_breaks
 from tillroll.plans.catalog import QUERIES, publishes
 from tillroll.session import build_session
 from tillroll.sources.schemas import RAW_COLUMNS
@@ -20,7 +21,7 @@ from tillroll.sources.warehouse import Warehouse
 def _import_csv(args: argparse.Namespace) -> None:
     """Start a data folder from CSV exports; broken records go to the warehouse's quarantine."""
     spark = build_session(args.master)
-    records = read_export_files(spark, args.exports)
+    records = join_quoted_breaks(read_export_files(spark, args.exports))
     lines = ingest.ingest_exports(Warehouse(spark, args.warehouse), records)
     lines.select(*RAW_COLUMNS).write.parquet(f"{args.data}/{INVOICE_LINES}")
 
@@ -28,12 +29,19 @@ def _import_csv(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Run all stages from raw lines to forecast, or some; a stopped full run is taken up again."""
     warehouse = Warehouse(build_session(args.master), args.warehouse)
+    settings = refresh.Settings(
+        edge_weight=args.edge_weight,
+        exact_betweenness=not args.estimate_betweenness,
+        closed_weekdays=tuple(map(WEEKDAY_NAMES.index, args.closed)),
+        segments=args.segments,
+        compared_ks=tuple(args.compare_k),
+        thresholds=tuple(args.thresholds),
+        top_pairs=args.top_pairs,
+    )
     if args.run_id:
         warehouse = replace(warehouse, run_id=args.run_id)
     elif not args.stage:
-        warehouse = refresh.next_run(warehouse, args.data)
-    closed = tuple(map(WEEKDAY_NAMES.index, args.closed))
-    settings = refresh.Settings(args.edge_weight, not args.estimate_betweenness, closed)
+        warehouse = refresh.next_run(warehouse, args.data, settings)
     done = refresh.refresh(warehouse, args.data, args.stage or refresh.STAGES, settings)
     print(f"run {warehouse.run_id} published: {', '.join(done) or 'nothing new'}")
 
@@ -89,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     importing = command("import-csv", _import_csv)
-    importing.add_argument("exports", help="CSV file, or folder of them, with one record per line")
+    importing.add_argument("exports", help="CSV file, or folder of them")
     importing.add_argument("data", help="folder that does not hold invoice_lines.parquet yet")
     importing.add_argument("warehouse", help="folder to publish into")
 
@@ -99,9 +107,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("warehouse", help="folder to publish into")
     run.add_argument("--stage", action="append", choices=refresh.STAGES, help="may be repeated")
     run.add_argument("--run-id", help="stages already published under this id are skipped")
-    run.add_argument(
-        "--edge-weight", type=int, default=defaults.edge_weight, help="shared invoices for an edge"
-    )
+    for option, default, meaning in (
+        ("--edge-weight", defaults.edge_weight, "shared invoices for an edge"),
+        ("--thresholds", defaults.thresholds, "edge weights whose graphs are compared"),
+        ("--top-pairs", defaults.top_pairs, "length of the list of strongest pairs"),
+        ("--segments", defaults.segments, "customer segments to publish"),
+        ("--compare-k", defaults.compared_ks, "numbers of segments that are compared"),
+    ):
+        count = "+" if isinstance(default, tuple) else None
+        run.add_argument(option, type=int, nargs=count, default=default, help=meaning)
     run.add_argument("--estimate-betweenness", action="store_true", help="for very large graphs")
     run.add_argument(
         "--closed",

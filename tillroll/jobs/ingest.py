@@ -2,18 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tillroll.functions.columns import named
-from tillroll.operators import cleaning, exports, quality, sales
+from tillroll.operators import cleaning, consolidation, exports, quality, sales
 from tillroll.operators.checks import enforce, rules
-from tillroll.session import concurrently
 from tillroll.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.transactions import read_transactions, write_transactions
 from tillroll.sources.warehouse import Warehouse
 
-CLEAN, LOAD, EXPORTS = "clean", "load", "exports"
+CLEAN, LOAD, EXPORTS, CONSOLIDATED = "clean", "load", "exports", "consolidated"
 CLEAN_CSV = "clean_lines"
 
 _log = logging.getLogger(__name__)
@@ -45,8 +44,12 @@ def load(warehouse: Warehouse) -> DataFrame:
     spark, lines = warehouse.spark, published_lines(warehouse)
     with warehouse.publish(LOAD) as output:
         path = output.path("transactions")
-        rows_read, _ = concurrently(spark, lines.count, lambda: write_transactions(lines, path))
+        read = Observation()
+        write_transactions(lines.observe(read, *named(rows="count(*)")), path)
         totals = output.write("type_totals", sales.type_totals(read_transactions(spark, path)))
+        # Tasks that are redone after an executor is lost are observed twice; then count again.
+        stored = sum(row.line_count for row in totals.collect())
+        rows_read = stored if stored and read.get["rows"] == stored else lines.count()
         output.write("checks", enforce(quality.load_rules(totals, rows_read), advisory=("types",)))
     return totals
 
@@ -81,3 +84,24 @@ def ingest_exports(warehouse: Warehouse, records: DataFrame) -> DataFrame:
             checks=enforce(rules(records, records_add_up=unaccounted)),
         )
     return lines
+
+
+def consolidate(
+    warehouse: Warehouse, history: DataFrame, records: DataFrame, feed: DataFrame
+) -> DataFrame:
+    """Publish all three inputs as one table. Returns its account by source and month."""
+    parsed = checkpoint(exports.parse_records(records))
+    sources = {"history": history, "export": exports.valid_lines(parsed), "feed": feed}
+    merged = checkpoint(consolidation.merge_sources(sources))
+    with warehouse.publish(CONSOLIDATED) as output:
+        lines, quarantine, account = output.write_all(
+            transactions=cleaning.enrich(merged, "source"),
+            quarantine=exports.rejected_records(parsed),
+            account=consolidation.monthly_account(merged, list(sources)),
+        )
+        headers = parsed.where("verdict = 'header'").count()
+        offered = history.count() + records.count() + feed.count()
+        left_over = offered - lines.count() - quarantine.count() - headers
+        repeats = f"coalesce(sum({' + '.join(sources)} - 1), 0)"
+        output.write("checks", enforce(rules(merged, lines_add_up=f"abs({repeats} - {left_over})")))
+    return account

@@ -39,13 +39,13 @@ def classify(raw: DataFrame) -> DataFrame:
     return raw.withColumns(derived(**_DERIVED_COLUMNS))
 
 
-def enrich(raw: DataFrame) -> DataFrame:
-    """The 22 clean columns, row for row.
+def enrich(raw: DataFrame, *carried: str) -> DataFrame:
+    """The 22 clean columns, and any `carried` ones, row for row.
 
     Analyses that count distinct invoices can start here and save the shuffle that removes repeats.
     """
     tidy_texts = {name: F.expr(stripped(name)) for name in ("description", "country")}
-    return classify(raw.select(*RAW_COLUMNS).withColumns(tidy_texts))
+    return classify(raw.select(*RAW_COLUMNS, *carried).withColumns(tidy_texts))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

@@ -5,15 +5,21 @@ A ledger should not guess, so each record is matched against the exact format an
 is set aside with the reason.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import derived, named
+from tillroll.operators.ordering import with_previous
 from tillroll.sources.schemas import RAW_COLUMNS, RAW_FIELDS, REQUIRED_COLUMNS
+from tillroll.sources.scratch import checkpoint
+
+# A quote that stays open for more lines than this is taken for a mistake.
+MAX_RECORD_LINES = 1000
 
 _HEADER = r"\A\x{FEFF}?invoice_no,"
 # An RFC 4180 field and its comma. Possessive matching keeps long fields off the regex stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+_RECORD = rf"\A(?:{_FIELD}){{{len(RAW_COLUMNS)}}}\z"
 # How the fields that are not text must be written.
 _FORMS = {
     "quantity": r"-?[0-9]+",
@@ -48,6 +54,38 @@ def _leftmost(faults: dict[str, str]) -> str:
     return "CASE " + " ".join(f"WHEN {sql} THEN '{name}'" for name, sql in faults.items()) + " END"
 
 
+def join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Make one record of the consecutively numbered text lines that a quoted field runs over.
+
+    They are joined, by line feeds, only if that gives a well-formed record and none of them is one
+    by itself. So a quote that is never closed costs its own line and no other.
+    """
+
+    def is_record(text: str) -> Column:
+        return F.concat(text, F.lit(",")).rlike(_RECORD)
+
+    unbalanced = lines.where("""regexp_count(raw_text, '"') % 2 = 1""").drop("raw_text")
+    members = (
+        with_previous(unbalanced, ["file_name"], "record_id")
+        .where(f"record_id - previous < {MAX_RECORD_LINES}")
+        .selectExpr("previous AS first", "explode(sequence(previous, record_id)) AS record_id")
+    )
+    joined = checkpoint(
+        lines.join(members, "record_id")
+        .groupBy("first", "file_name")
+        .agg(
+            *named(parts="sort_array(collect_list(struct(record_id, raw_text)))"),
+            F.bool_or(is_record("raw_text")).alias("holds_record"),
+        )
+        .withColumn("raw_text", F.array_join("parts.raw_text", "\n"))
+        .where(is_record("raw_text") & ~F.col("holds_record"))
+    )
+    taken = joined.selectExpr("explode(parts.record_id) AS record_id")
+    return lines.join(taken, "record_id", "anti").unionByName(
+        joined.selectExpr("first AS record_id", "file_name", "raw_text")
+    )
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Every record with its typed fields and a `verdict`.
 
@@ -57,7 +95,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     Only faulty records keep their raw_text.
     """
     terminated = F.expr("concat(raw_text, ',')")
-    has_shape = terminated.rlike(rf"\A(?:{_FIELD}){{{len(RAW_COLUMNS)}}}\z")
+    has_shape = terminated.rlike(_RECORD)
     pieces = F.regexp_extract_all(terminated, F.lit(_FIELD))
     texts = {f"{name}_text": _unquoted(f"fields[{i}]") for i, name in enumerate(RAW_COLUMNS)}
     fields = (

@@ -5,7 +5,7 @@ large-star and a small-star step (Kiveris et al., "Connected Components in MapRe
 2014) then join the pieces across tasks, in a number of passes logarithmic in the longest path.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -102,9 +102,7 @@ def giant_component(edges: Measured, components: DataFrame | None = None) -> Gra
     return Graph.from_pairs(edges.frame.join(members.join_side, "product_a", "semi"))
 
 
-def threshold_sweep(
-    edges: Measured, thresholds: tuple[int, ...] = COMPARED_THRESHOLDS
-) -> DataFrame:
+def threshold_sweep(edges: Measured, thresholds: Sequence[int] = COMPARED_THRESHOLDS) -> DataFrame:
     """Size and fragmentation of the graph that each minimum weight leaves of `edges`.
 
     The graphs lie side by side, their nodes prefixed with the threshold, and share one search.
@@ -122,7 +120,7 @@ def threshold_sweep(
         .agg(*named(nodes="sum(count)", components="count(*)", largest_component="max(count)"))
     )
     return (
-        small_table(layers.sparkSession, zip(thresholds), "threshold int")
+        small_table(layers.sparkSession, zip(set(thresholds)), "threshold int")
         .join(layers.groupBy("threshold").agg(*named(edges="count(*)")), "threshold", "left")
         .join(components, "threshold", "left")
         .fillna(0)

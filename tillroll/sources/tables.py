@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.functions.columns import named
 from tillroll.sources import files
 from tillroll.sources.schemas import EXPORT_FIELDS, FEED_FIELDS, RAW_FIELDS, ddl
+from tillroll.sources.scratch import checkpoint
 
 INVOICE_LINES = "invoice_lines.parquet"
 INVOICE_FEED = "invoice_feed.parquet"
@@ -35,12 +37,20 @@ def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text lines of a CSV file, or of a folder of them, as unparsed records."""
-    return spark.read.text(files.require(spark, path)).selectExpr(
-        "monotonically_increasing_id() AS record_id",
-        "_metadata.file_name AS file_name",
-        "value AS raw_text",
+    """The text lines of a CSV file, or of a folder of them, numbered through without gaps."""
+    lines = checkpoint(
+        spark.read.text(files.require(spark, path)).selectExpr(
+            "monotonically_increasing_id() AS id",
+            "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+            "_metadata.file_name AS file_name",
+            "value AS raw_text",
+        )
     )
+    shifts = lines.groupBy("split").agg(
+        *named(shift="sum(count(*)) OVER (ORDER BY split) - count(*) - min(id)")
+    )
+    numbered = lines.join(shifts, "split")
+    return numbered.selectExpr("id + shift AS record_id", "file_name", "raw_text")
 
 
 def stream_invoice_feed(
