@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm import batches, corpus
+from tillroll.llm import batches, corpus, models
 from tillroll.llm.words import CharacterMap, code_points
 
 CACHED_WORDS = 400_000
@@ -217,7 +217,7 @@ def encode(
     shard. With `round_trip`, `decoded` holds what they decode to. Special tokens are recognised in
     the text but never added. A null text is empty, and every row is encoded on its own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = models.broadcast(docs.sparkSession, vocabulary)
 
     def encode_slices(parts: Iterator[pa.Array]) -> Iterator[list]:
         codec = Codec(shared.value)
@@ -237,7 +237,7 @@ def encode(
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the text of `token_ids` in either form. Null and unknown ids give nothing."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = models.broadcast(encoded.sparkSession, vocabulary)
 
     def decode_slices(parts: Iterator[pa.Array]) -> Iterator[list]:
         codec = Codec(shared.value)

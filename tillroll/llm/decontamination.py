@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm import batches, corpus, latent
+from tillroll.llm import batches, corpus, latent, models
 from tillroll.llm.batches import Batches
 from tillroll.llm.corpus import ROW, ROW_SCHEMA
 from tillroll.llm.latent import PASSAGE_WORDS, PassageGrid
@@ -99,8 +99,8 @@ def find_leaks(
         *corpus.row_keys("item_id"), corpus.whole_text().alias("text"), answer.alias("answer")
     )
     items = corpus.staged(items.distinct())
-    context = docs.sparkSession.sparkContext
-    space = context.broadcast(latent.fit_term_vectors(texts, items, rules.rank))
+    term_vectors = latent.fit_term_vectors(texts, items, rules.rank)
+    space = docs.sparkSession.sparkContext.broadcast(term_vectors)
 
     size = F.octet_length("text") + F.octet_length("answer") + ITEM_OVERHEAD_BYTES
     blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / block_bytes)
@@ -108,7 +108,7 @@ def find_leaks(
     found = []
     for number in range(blocks):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
-        block = context.broadcast(_item_block(own, space.value))
+        block = models.broadcast(docs.sparkSession, _item_block(own, term_vectors))
         search = partial(_search, space=space, block=block, rules=rules)
         found.append(batches.map_batches(texts, search, schema))
     return reduce(DataFrame.union, found)

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm import batches, corpus
+from tillroll.llm import batches, corpus, models
 from tillroll.llm.batches import Batches
 
 TRAINING_ROWS = 20_000
@@ -139,7 +139,7 @@ def cells_for_recall(index: MultiIndex, k: int, target_recall: float) -> int:
 def search(index: MultiIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """The `k` nearest in each query's first `visits` occupied cells, or as many more as k needs."""
     usable = _usable(queries).where(F.size("embedding") == index.codebooks.dimension).distinct()
-    cells = queries.sparkSession.sparkContext.broadcast((index.codebooks, index.sizes))
+    cells = models.broadcast(queries.sparkSession, (index.codebooks, index.sizes))
     plan = partial(_plan_visits, cells=cells, shard_rows=index.shard_rows, visits=visits, k=k)
     schema = "shard long, query_id long, embedding array<double>, cells array<int>"
     probes = corpus.staged(batches.map_batches(corpus.dealt_by(usable, "vec_id"), plan, schema))
