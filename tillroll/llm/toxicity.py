@@ -137,7 +137,7 @@ class GramCounter:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """`text` and `toxic` of the chosen documents, one for each smallest shingle."""
+    """`text` and `toxic` of the chosen documents, one for each id and smallest shingle."""
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     marks = marks.join(docs.select("doc_id").distinct(), "doc_id")
@@ -145,7 +145,12 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         marks.where(F.col("toxic") == mark).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for mark in (False, True)
     )
-    texts = docs.select("doc_id", corpus.whole_text().alias("text"))
+    texts = (
+        docs.select("doc_id", corpus.whole_text().alias("text"))
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+    )
 
     def smallest_shingles(parts: Iterator[pa.Array]) -> Iterator[list]:
         splitter, size = WordSplitter(), minhash.Similarity.shingle_words
@@ -154,7 +159,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
             yield [np.array([shingles[0] for shingles in sets]).view(np.int64)]
 
     shingle = batches.map_column(F.col("text"), smallest_shingles, "shingle long")
-    chosen = corpus.with_fields(texts.join(F.broadcast(clean.union(toxic)), "doc_id"), shingle)
+    chosen = corpus.with_fields(texts, shingle)
     distinct = chosen.groupBy("shingle", "toxic").agg(F.min("text").alias("text"))
     return corpus.staged(distinct).coalesce(task_slots(docs.sparkSession))
 
