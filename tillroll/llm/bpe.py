@@ -2,6 +2,7 @@
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
@@ -11,7 +12,6 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +21,22 @@ from tillroll.llm.words import CharacterMap, code_points
 CACHED_WORDS = 400_000
 ID_TYPE = "<u4"
 OTHER, LETTER, NUMBER, SPACE = range(4)
-CHARACTER_KINDS = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})")
 CONTRACTION = re.compile("'(?:[stmd]|re|ve|ll)")
 WORD_BORDER = re.compile(r"(?<=\S)[ \n]")
 
+# The letters and numbers that came with Unicode 16, which Python knows only from version 3.14 on.
+NEW_LETTERS = re.compile(
+    "[\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D4A-\U00010D65"
+    "\U00010D6F-\U00010D85\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E"
+    "\U00011390-\U000113B5\U000113B7\U000113D1\U000113D3\U00011BC0-\U00011BE0"
+    "\U00013460-\U000143FA\U00016100-\U0001611D\U00016D40-\U00016D6C\U00018CFF"
+    "\U0001E5D0-\U0001E5ED\U0001E5F0]"
+)
+NEW_NUMBERS = re.compile(
+    "[\U00010D40-\U00010D49\U000116D0-\U000116E3\U00011BF0-\U00011BF9\U00016130-\U00016139"
+    "\U00016D70-\U00016D79\U0001CCF0-\U0001CCF9\U0001E5F1-\U0001E5FA]"
+)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -117,8 +129,12 @@ def _require_plain_byte_level(settings: dict) -> None:
 
 
 def _kind(character: str) -> int:
-    match = CHARACTER_KINDS.match(character)
-    return match.lastindex if match else OTHER
+    category = unicodedata.category(character)[0]
+    if category == "L" or NEW_LETTERS.match(character):
+        return LETTER
+    if category == "N" or NEW_NUMBERS.match(character):
+        return NUMBER
+    return SPACE if category == "Z" or character in "\t\n\v\f\r\x85" else OTHER
 
 
 class Codec:
