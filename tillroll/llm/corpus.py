@@ -8,7 +8,12 @@ from tillroll.sources.scratch import written
 ROW = ["id_key", "text_key"]
 ROW_SCHEMA = "id_key long, text_key long"
 NO_ID = 2**63 - 1
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# In force while a step is written: its shuffle files go afterwards, and Python gets small batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -69,12 +74,14 @@ def staged(frame: DataFrame) -> DataFrame:
     which adaptive execution needs in order to split the hot keys of the other side.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            settings.set(name, value)
         return written(frame)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def recurring(rows: DataFrame, key: str, occurrences: Column, *totals: Column) -> DataFrame:
