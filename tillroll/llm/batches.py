@@ -1,7 +1,7 @@
 """Running NumPy code over Spark's Arrow batches, a bounded slice at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -133,29 +133,32 @@ def summed(
     """The sum of the arrays of a fixed `shape` that `partial` makes of the partitions of `frame`.
 
     Partial arrays are cut into blocks and added up by the executors, so only the total is
-    collected. A task reads several input splits, to keep the arrays small beside the input.
+    collected, in single precision. A task reads several input splits, to keep the arrays small
+    beside the input.
     """
-    schema = "start long, cells array<double>"
+    schema = "start long, cells array<float>"
+
+    def row(start: int, block: np.ndarray) -> list:
+        return [[start], pa.ListArray.from_arrays([0, len(block)], block.astype(np.float32))]
 
     def blocks(batches: Batches) -> Iterator[list]:
         cells = partial(batches).ravel()
         for start in range(0, len(cells), SUM_BLOCK_CELLS):
             block = cells[start : start + SUM_BLOCK_CELLS]
             if block.any():
-                yield [[start], pa.ListArray.from_arrays([0, len(block)], block)]
+                yield row(start, block)
 
     def add(batches: Batches) -> Iterator[list]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for start, block in zip(batch["start"].to_pylist(), batch["cells"], strict=True):
-                totals[start] = totals.get(start, 0) + block.values.to_numpy()
-        for start, block in totals.items():
-            yield [[start], pa.ListArray.from_arrays([0, len(block)], block)]
+                totals[start] = totals.get(start, 0) + block.values.to_numpy().astype(float)
+        return starmap(row, totals.items())
 
     tasks = max(task_slots(frame.sparkSession), frame.rdd.getNumPartitions() // SPLITS_PER_SUM)
     parts = map_batches(frame.coalesce(tasks), blocks, schema).repartition("start")
     sums = map_batches(parts, add, schema).toArrow()
-    total = np.zeros(int(np.prod(shape)))
+    total = np.zeros(np.prod(shape), np.float32)
     for start, block in zip(sums["start"].to_pylist(), sums["cells"], strict=True):
         total[start : start + len(block)] = block.values.to_numpy()
     return total.reshape(shape)

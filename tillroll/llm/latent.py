@@ -104,11 +104,12 @@ def fit_term_vectors(corpus: DataFrame, queries: DataFrame, rank: int) -> np.nda
     frequencies = sum(sketch[:, -1] for sketch in sketches)
     idf = np.log((frequencies[0] + PASSAGE_WORDS) / (frequencies + 1))
     idf[0] = 0
-    weights = np.array([1, QUERY_WEIGHT]) / [max(1, sketch[0, -1]) for sketch in sketches]
-    sample = sum(sketch[:, :-1] * root for sketch, root in zip(sketches, weights**0.5, strict=True))
+    weights = [share / max(1, int(own[0, -1])) for share, own in zip((1, QUERY_WEIGHT), sketches)]
+    sample = sum(sketch[:, :-1] * weight**0.5 for sketch, weight in zip(sketches, weights))
     sample *= idf[:, None]
     lengths, turn = _principal_axes(sample.T @ sample)
-    basis = (sample @ (turn / lengths) * idf[:, None]).astype(np.float32)
+    basis = sample @ (turn / lengths)
+    basis *= idf[:, None]
     if not basis.size:
         return basis
 
@@ -125,7 +126,7 @@ def fit_term_vectors(corpus: DataFrame, queries: DataFrame, rank: int) -> np.nda
 def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The non-zero singular values, descending, and right singular vectors behind a Gram matrix."""
     values, vectors = np.linalg.eigh(gram)
-    kept = np.flatnonzero(values > 1e-7 * values[-1])[::-1]
+    kept = np.flatnonzero(values > 1e-6 * values[-1])[::-1]
     return np.sqrt(values[kept]), vectors[:, kept]
 
 
