@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from tests.llm.texts import documents, in_any_order, prose, sample_rows
+from tests.llm.texts import documents, in_any_order, prose, sample_rows, with_clashing_columns
 from tillroll.llm import queries
 from tillroll.llm.exact_repeats import remove_repeats
 from tillroll.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -37,7 +36,7 @@ def outcome(frame):
     return in_any_order((row.doc_id, list(map(tuple, row.removed)), row.kept) for row in rows)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"aab", b"\xff", b"abaab" * 4]), max_size=60))
 def test_suffix_array_and_common_prefixes_match_plain_sorting(parts):
     text = b"".join(parts)
@@ -74,16 +73,16 @@ def test_odd_rows_match_brute_force(spark):
         (None, prose(9, 30) + passage),
         (None, prose(10, 80)),
     ]
-    clashing = {name: F.lit("mine") for name in ("kept", "spans", "doc", "id_key", "a.b")}
+    docs = with_clashing_columns(documents(spark, rows), "kept", "spans")
 
-    result = remove_repeats(documents(spark, rows).withColumns(clashing))
+    result = remove_repeats(docs)
 
     assert outcome(result) == in_any_order(brute_force(rows, 200))
-    assert result.columns == ["doc_id", "text", *clashing, "removed"]
+    assert result.columns == [*docs.columns, "removed"]
 
 
-@pytest.mark.parametrize("shard_bytes", [300, 2**19])
-def test_crowded_anchors_lose_nothing(spark, many_partitions, shard_bytes):
+@pytest.mark.parametrize("group_pieces", [8, 2000])
+def test_crowded_anchors_lose_nothing(spark, many_partitions, group_pieces):
     chance = random.Random(0)
     common = prose(11, 5)
 
@@ -91,9 +90,9 @@ def test_crowded_anchors_lose_nothing(spark, many_partitions, shard_bytes):
         return "".join(chance.choices("ab", k=chance.randint(0, 40)))
 
     rows = [(number, noise() + common[: chance.randint(8, 30)] + noise()) for number in range(300)]
-    rows += [(300 + number, prose(12, 10)) for number in range(150)]
+    rows += [(300 + number % 50, prose(12, 10)) for number in range(150)]
 
-    result = remove_repeats(documents(spark, rows), min_length=20, shard_bytes=shard_bytes)
+    result = remove_repeats(documents(spark, rows), min_length=20, group_pieces=group_pieces)
 
     assert outcome(result) == in_any_order(brute_force(rows, 20))
 

@@ -66,14 +66,23 @@ def slices(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def whole_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by numeric `keys`, cut anew between groups. Groups must be bounded."""
+def group_slices(batches: Batches, key: str, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by a numeric `key`, in slices of whole groups with about `limit` in `column`."""
+    for batch in _whole_groups(batches, key):
+        starts = run_starts(batch[key].to_numpy())
+        edges = np.append(starts, batch.num_rows)
+        for groups in portions(np.add.reduceat(lengths_of(batch[column]), starts), limit):
+            yield batch[edges[groups.start] : edges[groups.stop]]
+
+
+def _whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut anew between groups, which must be of bounded size."""
     unfinished = None
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        last = run_starts(*(rows[key].to_numpy() for key in keys))[-1]
+        last = run_starts(rows[key].to_numpy())[-1]
         if last:
             yield rows[:last]
         unfinished = rows[last:]

@@ -5,8 +5,8 @@ meet in one shard. Every window of the given length has an anchor, its substring
 hash, and neighbouring windows with one anchor form a piece. Equal windows have equal anchors, so
 shards are made of whole anchor groups, and a piece whose anchor occurs nowhere else is never moved.
 
-An anchor with too many pieces for a shard is split without loss: its equal pieces are merged, and
-the different ones are dealt again with the whole window as the anchor.
+An anchor with too many pieces is spread over several shards. Each of them passes on one copy of
+every window that it has seen, and these are compared in turn, with the whole window as the anchor.
 """
 
 from collections.abc import Iterator
@@ -24,12 +24,13 @@ from tillroll.llm.hashing import SubstringHasher, leftmost_minima
 from tillroll.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 SHARD_BYTES = 2**19
-STRETCH = [*ROW, "origin"]
+GROUP_PIECES = 2000
+STRETCH = [*ROW, "origin", "size"]
 SPANS = "array<struct<start: long, stop: long>>"
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_length: int = 200, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
     """Cut out each byte inside a string of `min_length` bytes that also starts somewhere else.
 
@@ -38,9 +39,9 @@ def remove_repeats(
     `kept`, the remaining bytes; they are binary because a cut may fall inside a character.
 
     A null text is empty. Every row is a document, whatever its id, so a repeated row is a copy.
-    `shard_bytes` sizes the suffix arrays and does not change the result.
+    `group_pieces`, the pieces of one anchor that a shard takes, does not change the result.
     """
-    found = repeated_spans(docs, min_length, shard_bytes)
+    found = repeated_spans(docs, min_length, group_pieces)
     per_document = found.groupBy(*ROW).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     joined = corpus.beside(docs, corpus.staged(per_document))
     data = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
@@ -52,55 +53,53 @@ def remove_repeats(
     )
 
 
-def repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_length: int, group_pieces: int) -> DataFrame:
     """Row keys, `start` and `stop` of byte spans, possibly overlapping, that cover all repeats."""
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
-    stretches = docs.where(F.octet_length("text") >= min_length).select(
-        *corpus.row_keys(),
-        F.lit(0).cast("long").alias("origin"),
-        F.col("text").cast("binary").alias("data"),
+    if min_length < 1 or group_pieces < 2:
+        raise ValueError("min_length must be at least 1 and group_pieces at least 2")
+    unsettled = docs.where(F.octet_length("text") >= min_length).select(
+        *corpus.row_keys(), F.expr("0L AS start"), F.expr("binary(text) AS data")
     )
-    is_crowded = F.col("occurrences") * 2 * min_length > shard_bytes
-    found = []
-    for anchor_length in (max(1, min_length // 4), min_length):
-        pieces = _pieces_sharing_an_anchor(stretches, anchor_length, min_length)
-        shards = corpus.dealt_by(pieces.where(~is_crowded), "anchor").sortWithinPartitions("anchor")
-        search = partial(_search_shards, window=min_length, shard_bytes=shard_bytes)
-        found.append(batches.map_batches(shards, search, f"{ROW_SCHEMA}, start long, stop long"))
-        if pieces.where(is_crowded).isEmpty():
-            break
-        copies, stretches = _merge_equal_pieces(pieces.where(is_crowded))
-        found.append(copies)
-    return reduce(DataFrame.unionByName, found)
-
-
-def _pieces_sharing_an_anchor(stretches: DataFrame, anchor_length: int, window: int) -> DataFrame:
-    """Those pieces of the stretches whose anchor recurs, with its number of `occurrences`."""
+    anchor_length, found = max(1, min_length // 4), []
+    while not found or not unsettled.isEmpty():
+        stretches = unsettled.selectExpr(*ROW, "start AS origin", "length(data) AS size", "data")
+        pieces = _grouped_pieces(stretches, anchor_length, min_length, group_pieces)
+        searched = corpus.staged(
+            batches.map_batches(
+                corpus.dealt_by(pieces, "group").sortWithinPartitions("group"),
+                partial(_search_shards, window=min_length),
+                f"{ROW_SCHEMA}, start long, stop long, data binary",
+            )
+        )
+        found.append(searched.where("data IS NULL").drop("data"))
+        anchor_length, unsettled = min_length, searched.where("data IS NOT NULL")
+    return reduce(DataFrame.union, found)
+
+
+def _grouped_pieces(
+    stretches: DataFrame, anchor_length: int, window: int, group_pieces: int
+) -> DataFrame:
+    """The pieces whose anchor recurs. A `group` is an anchor, or a part of one that `is_split`."""
     anchors = corpus.staged(
         batches.map_batches(
             stretches,
             partial(_find_anchors, anchor_length=anchor_length, window=window),
-            f"{ROW_SCHEMA}, origin long, anchor long, start int, length int, places int",
+            f"{ROW_SCHEMA}, origin long, size int, anchor long, start int, length int, places int",
         )
     )
-    shared = anchors.join(corpus.recurring(anchors, "anchor", F.sum("places")), "anchor")
-    cut = F.struct("start", "length", "anchor", "occurrences")
-    cuts = shared.groupBy(*STRETCH).agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
-    pieces = stretches.join(corpus.staged(cuts), STRETCH)
-    schema = f"{ROW_SCHEMA}, origin long, data binary, anchor long, occurrences long"
-    return corpus.staged(batches.map_batches(pieces, _cut_pieces, schema))
-
-
-def _merge_equal_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of the pieces that have an exact copy, and one piece for each distinct content."""
-    first = F.min(F.struct(*STRETCH)).alias("at")
-    distinct = corpus.staged(pieces.groupBy("data").agg(F.count("*").alias("copies"), first))
-    copied = pieces.join(distinct.where("copies > 1"), "data", "left_semi")
-    return (
-        copied.selectExpr(*ROW, "origin AS start", "origin + length(data) AS stop"),
-        distinct.select("at.*", "data"),
+    parts = F.ceil(F.col("occurrences") / group_pieces)
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64(*STRETCH, "start"), parts))
+    cut = F.struct("start", "length", group.alias("group"), (parts > 1).alias("is_split"))
+    cuts = (
+        anchors.join(corpus.recurring(anchors, "anchor", F.sum("places")), "anchor")
+        .groupBy(*STRETCH)
+        .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+    )
+    distinct = stretches.groupBy(*STRETCH).agg(
+        F.count("*").alias("copies"), F.first("data").alias("data")
     )
+    schema = f"{ROW_SCHEMA}, copies long, origin long, data binary, group long, is_split boolean"
+    return batches.map_batches(distinct.join(corpus.staged(cuts), STRETCH), _cut_pieces, schema)
 
 
 def _find_anchors(stretches: Batches, anchor_length: int, window: int) -> Iterator[list]:
@@ -138,63 +137,64 @@ def _cut_pieces(stretches: Batches) -> Iterator[list]:
     for batch in batches.slices(stretches, "data"):
         data, offsets = batches.unpacked(batch["data"])
         owners = batches.owners(batches.lengths_of(batch["cuts"]))
-        starts, lengths, anchors, occurrences = (
-            field.to_numpy() for field in batch["cuts"].flatten().flatten()
-        )
+        starts, lengths, groups, is_split = map(np.asarray, batch["cuts"].flatten().flatten())
         for part in batches.portions(lengths, SHARD_BYTES):
             rows = owners[part]
-            content = data[batches.ranges(offsets[rows] + starts[part], lengths[part])]
             yield [
-                *batch.select(ROW).take(rows).columns,
+                *batch.select([*ROW, "copies"]).take(rows).columns,
                 batch["origin"].to_numpy()[rows] + starts[part],
-                batches.packed(content, batches.offsets_of(lengths[part])),
-                anchors[part],
-                occurrences[part],
+                _excerpts(data, offsets[rows] + starts[part], lengths[part]),
+                groups[part],
+                is_split[part],
             ]
 
 
-def _search_shards(pieces: Batches, window: int, shard_bytes: int) -> Iterator[list]:
-    """The repeated spans of pieces that are sorted by anchor. Equal pieces enter a shard once."""
-    for batch in batches.whole_groups(pieces, "anchor"):
-        encoded = batch["data"].dictionary_encode()
-        content = encoded.indices.to_numpy()
-        by_content = np.argsort(content, kind="stable")
-        copies = np.bincount(content)
-        first_copy = batches.offsets_of(copies)[:-1]
-        groups = batches.run_starts(batch["anchor"].to_numpy()[by_content[first_copy]])
-        sizes = np.add.reduceat(batches.lengths_of(encoded.dictionary), groups)
-        groups = np.append(groups, len(copies))
-        for part in batches.portions(sizes, shard_bytes):
-            shard = slice(groups[part.start], groups[part.stop])
-            found, starts, stops = _search_shard(encoded.dictionary[shard], copies[shard], window)
-            times = copies[shard][found]
-            rows = by_content[batches.ranges(first_copy[shard][found], times)]
-            origins = batch["origin"].to_numpy()[rows]
-            yield [
-                *batch.select(ROW).take(rows).columns,
-                origins + np.repeat(starts, times),
-                origins + np.repeat(stops, times),
-            ]
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return batches.packed(data[batches.ranges(starts, lengths)], batches.offsets_of(lengths))
+
 
+def _search_shards(pieces: Batches, window: int) -> Iterator[list]:
+    for shard in batches.group_slices(pieces, "group", "data", SHARD_BYTES):
+        origins = shard["origin"].to_numpy()
+        for rows, starts, lengths, data in _search_shard(shard, window):
+            starts = origins[rows] + starts
+            yield [*shard.select(ROW).take(rows).columns, starts, starts + lengths, data]
 
-def _search_shard(pieces: pa.Array, copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The piece, start and stop of every run of windows that occur more than once.
 
-    Suffixes that begin with the same window are neighbours in the suffix array. Each counts as
-    often as its piece has copies, or not at all if the window runs over the end of the piece.
+def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[tuple]:
+    """Row, start and length of the repeated spans, and then of those passed on, with their data.
+
+    Equal pieces enter the suffix array once. Suffixes that begin with the same window are
+    neighbours there; each counts as often as its piece occurs, if the window lies inside the piece.
     """
-    text, offsets = batches.unpacked(pieces)
-    order = suffix_array(text)
-    same_window = np.cumsum(permuted_common_prefixes(text, order)[order] < window)
+    encoded = shard["data"].dictionary_encode()
+    contents = encoded.indices.to_numpy()
+    text, offsets = batches.unpacked(encoded.dictionary)
     piece = batches.owners(np.diff(offsets))
-    weights = (copies[piece] * (np.arange(len(text)) + window <= offsets[1:][piece]))[order]
-    repeated = (np.bincount(same_window, weights)[same_window] > 1) & (weights > 0)
-
-    positions = np.sort(order[repeated])
-    heads = batches.run_starts(positions - np.arange(len(positions)), piece[positions])
-    found = piece[positions[heads]]
-    starts = positions[heads] - offsets[found]
-    return found, starts, starts + np.diff(heads, append=len(positions)) + window - 1
+    order = suffix_array(text)
+    windows = np.cumsum(permuted_common_prefixes(text, order)[order] < window)
+    inside = (np.arange(len(text)) + window <= offsets[1:][piece])[order]
+    order, windows = order[inside], windows[inside]
+
+    def runs(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        positions = np.sort(positions)
+        heads = batches.run_starts(positions - np.arange(len(positions)), piece[positions])
+        lengths = np.diff(heads, append=len(positions)) + window - 1
+        return piece[positions[heads]], positions[heads], lengths
+
+    by_content, holders = np.argsort(contents, kind="stable"), np.bincount(contents)
+    first_holder = batches.offsets_of(holders)
+    copies = np.bincount(contents, shard["copies"].to_numpy())
+    found, starts, lengths = runs(order[np.bincount(windows, copies[piece[order]])[windows] > 1])
+    rows = by_content[batches.ranges(first_holder[found], holders[found])]
+    spans_of_rows = (np.repeat(side, holders[found]) for side in (starts - offsets[found], lengths))
+    yield rows, *spans_of_rows, pa.nulls(len(rows))
+
+    is_split = np.asarray(shard["is_split"])[by_content[first_holder[:-1]]]
+    firsts = np.minimum.reduceat(order, batches.run_starts(windows))
+    found, starts, lengths = runs(firsts[is_split[piece[firsts]]])
+    rows = by_content[first_holder[found]]
+    yield rows, starts - offsets[found], lengths, _excerpts(text, starts, lengths)
 
 
 def _cut_out(documents: Iterator[pa.StructArray]) -> Iterator[list]:

@@ -28,6 +28,7 @@ from tillroll.operators.graph.components import component_labels, united
 
 BLOCK_FORMS = 1024
 BLOCK_SHINGLES = 2**19
+TILE_BYTES = 2**20
 NEAR_DUPLICATES = Similarity()
 
 # A member's role in a tile: its block meets itself, or it is the left or the right of two.
@@ -169,16 +170,6 @@ def _sign(texts: Batches, similarity: Similarity) -> Iterator[list]:
         ]
 
 
-def _whole_tiles(members: Batches, payload: str) -> Iterator[pa.RecordBatch]:
-    """A few tiles at a time, by the size of their `payload` column."""
-    for batch in batches.whole_groups(members, "tile"):
-        starts = batches.run_starts(batch["tile"].to_numpy())
-        sizes = np.add.reduceat(batches.lengths_of(batch[payload]), starts)
-        edges = np.append(starts, batch.num_rows)
-        for part in batches.portions(sizes, 4 * batches.SLICE_BYTES):
-            yield batch[edges[part.start] : edges[part.stop]]
-
-
 def _hopeful_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple]:
     """Row numbers of the pairs that these tiles own and pruning leaves, a portion at a time."""
     tile, role, band, used = (tiles[name].to_numpy() for name in ("tile", "role", "band", "bands"))
@@ -202,7 +193,7 @@ def _hopeful_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tu
 
 
 def _screen(members: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for tiles in _whole_tiles(members, "signature"):
+    for tiles in batches.group_slices(members, "tile", "signature", TILE_BYTES):
         hopeful = np.zeros(tiles.num_rows, bool)
         for left, right in _hopeful_pairs(tiles, similarity):
             hopeful[left] = hopeful[right] = True
@@ -211,7 +202,7 @@ def _screen(members: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch
 
 def _verify(members: Batches, similarity: Similarity) -> Iterator[list]:
     splitter = WordSplitter()
-    for tiles in _whole_tiles(members, "text"):
+    for tiles in batches.group_slices(members, "tile", "text", TILE_BYTES):
         sets = minhash.shingle_sets(splitter, tiles["text"].to_pylist(), similarity.shingle_words)
         forms, copies = tiles["form"].to_numpy(), tiles["copies"].to_numpy()
         roots, links = np.arange(len(forms)), np.zeros(len(forms), np.int64)
