@@ -79,7 +79,7 @@ def test_damage_in_files_is_located_by_descending_only_its_branches(spark, tmp_p
 def test_lost_added_and_shifted_records_among_odd_rows(spark):
     sound, long = record(1) + record(2, b"") + record(3), record(4, b"x" * 3_000_000)
     damaged = {
-        "shifted": record(1) + record(3),
+        "shifted": record(2, b"") + record(3),
         "cut": sound[:-20],
         "grown": sound + b"junk",
         "null": None,
@@ -93,9 +93,10 @@ def test_lost_added_and_shifted_records_among_odd_rows(spark):
 
     result = fixity.audit(with_clashing_columns(archives(spark, rows), "digest", "node"), REPLICAS)
 
+    assert result.where("records > 1").select("finding", "records").collect() == [("moved", 2)]
     assert findings(result) == {
-        ("shifted", "c", "missing", "<2>"),
-        ("shifted", "c", "moved", "<3>"),
+        ("shifted", "c", "missing", "<1>"),
+        ("shifted", "c", "moved", "<2>"),
         ("cut", "c", "altered", "<3>"),
         ("grown", "c", "unexpected", None),
         ("stray", "a", "unexpected", "<9>"),

@@ -81,8 +81,9 @@ def audit(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:
 def locate_corruption(forest: MerkleForest) -> DataFrame:
     """One row for each record in which a replica departs from most; ties trust the earlier one.
 
-    `finding` is `altered` (other bytes at its offset), `moved` (intact at `found_offset`, behind
-    damage that changed a length), `missing` or `unexpected`. `repair_from` names a sound replica.
+    `finding` is `altered` (other bytes at its offset), `missing`, `unexpected` or `moved`. The last
+    stands for all `records` that are intact but shifted alike by damage that changed a length, and
+    describes the first of them. `repair_from` names a sound replica.
     """
     departures = corpus.staged(_departures(forest.disputed_records(), forest.replicas))
     lacking, surplus = (_numbered(departures, side) for side in ("expected", "found"))
@@ -92,7 +93,12 @@ def locate_corruption(forest: MerkleForest) -> DataFrame:
         for side, other in (("expected", "found"), ("found", "expected"))
     )
     by_offset = next(unmatched).join(next(unmatched), [*COPY, "offset"], "full")
-    moved = by_content.where("expected IS NOT NULL AND found IS NOT NULL")
+    firsts = (F.min_by(side, "expected.offset").alias(side) for side in ("expected", "found"))
+    moved = (
+        by_content.where("expected IS NOT NULL AND found IS NOT NULL")
+        .groupBy(*COPY, F.expr("found.offset - expected.offset AS shift"))
+        .agg(*firsts, F.count("*").alias("records"))
+    )
     return moved.unionByName(by_offset, allowMissingColumns=True).selectExpr(
         "archive",
         "replica",
@@ -102,6 +108,7 @@ def locate_corruption(forest: MerkleForest) -> DataFrame:
             f"coalesce(expected.{name}, found.{name}) AS {name}"
             for name in ("offset", "length", "record_id", "target_uri")
         ),
+        "coalesce(records, 1) AS records",
         "found.offset AS found_offset",
         "expected.digest AS expected_digest",
         "found.digest AS found_digest",
