@@ -180,7 +180,7 @@ def _substituted(text: Column, seed: Column, classes: dict[str, str]) -> Column:
         ]
         point = F.ascii(character).bitwiseXOR(_draw(seed, place, 15) + 1)
         nearby = F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
-        both_letters = character.rlike(r"\p{Lo}") & nearby.rlike(r"\p{Lo}")
+        both_letters = F.concat(character, nearby).rlike(r"[\p{Ll}\p{Lo}]{2}")
         return F.coalesce(*options, F.when(both_letters, nearby), character)
 
     return F.array_join(F.transform(F.split(text, ""), substitute), "")
