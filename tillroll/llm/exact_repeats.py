@@ -25,7 +25,8 @@ from tillroll.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 SHARD_BYTES = 2**19
 GROUP_PIECES = 2000
-STRETCH = [*ROW, "origin", "size"]
+# A stretch is a text, or a part of one that starts at `origin`.
+STRETCH = [*ROW, "stretch_key"]
 SPANS = "array<struct<start: long, stop: long>>"
 
 
@@ -62,7 +63,9 @@ def repeated_spans(docs: DataFrame, min_length: int, group_pieces: int) -> DataF
     )
     anchor_length, found = max(1, min_length // 4), []
     while not found or not unsettled.isEmpty():
-        stretches = unsettled.selectExpr(*ROW, "start AS origin", "length(data) AS size", "data")
+        stretches = unsettled.selectExpr(
+            *ROW, "(start << 32) + length(data) AS stretch_key", "start AS origin", "data"
+        )
         pieces = _grouped_pieces(stretches, anchor_length, min_length, group_pieces)
         searched = corpus.staged(
             batches.map_batches(
@@ -84,7 +87,7 @@ def _grouped_pieces(
         batches.map_batches(
             stretches,
             partial(_find_anchors, anchor_length=anchor_length, window=window),
-            f"{ROW_SCHEMA}, origin long, size int, anchor long, start int, length int, places int",
+            f"{ROW_SCHEMA}, stretch_key long, anchor long, start int, length int, places int",
         )
     )
     parts = F.ceil(F.col("occurrences") / group_pieces)
@@ -96,7 +99,7 @@ def _grouped_pieces(
         .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
     )
     distinct = stretches.groupBy(*STRETCH).agg(
-        F.count("*").alias("copies"), F.first("data").alias("data")
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("origin", "data"))
     )
     schema = f"{ROW_SCHEMA}, copies long, origin long, data binary, group long, is_split boolean"
     return batches.map_batches(distinct.join(corpus.staged(cuts), STRETCH), _cut_pieces, schema)
