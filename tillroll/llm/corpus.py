@@ -43,12 +43,14 @@ def beside(docs: DataFrame, findings: DataFrame, how: str = "left", **keys: Colu
     """Join documents to `findings` by row keys and any further `keys`.
 
     Each document arrives in the struct column `doc`, where its names clash with none. The struct
-    is built after the join, so that columns which nobody reads are not shuffled.
+    is built after the join, so that columns which nobody reads are not shuffled. Findings grow with
+    the corpus, so they are never broadcast.
     """
     own = {f"doc_{place}": name for place, name in enumerate(docs.columns)}
     keyed = docs.select(*row_keys(), *keys.values(), "*").toDF(*ROW, *keys, *own)
     doc = F.struct(*(F.col(stand_in).alias(name) for stand_in, name in own.items()))
-    return keyed.join(findings, [*ROW, *keys], how).withColumn("doc", doc).drop(*own)
+    joined = keyed.join(findings.hint("merge"), [*ROW, *keys], how)
+    return joined.withColumn("doc", doc).drop(*own)
 
 
 def unwrapped(joined: DataFrame, **results: Column) -> DataFrame:
