@@ -17,6 +17,7 @@ from tillroll.sources.schemas import CLEAN_FIELDS, FEED_FIELDS, RAW_FIELDS
 from tillroll.sources.tables import INVOICE_FEED, INVOICE_LINES, stream_invoice_feed
 from tillroll.streaming.arrivals import ArrivalStream
 from tillroll.streaming.lines import CleanLineStream
+from tillroll.streaming.sales import DailySalesStream
 
 # Each query with the table that it commits last in a batch.
 LAST_TABLES = {
@@ -158,3 +159,17 @@ def test_a_late_line_does_not_widen_the_scan_to_other_dates(spark, tmp_path):
     pushed = plan_of(touched).partition("PushedFilters")[2]
     assert "2023-01-03T00:00),LessThan(invoice_date,2023-01-04T00:00)" in pushed
     assert sorted(touched.collect()) == delivery.collect()
+
+
+def test_frequent_lines_and_invoices_reach_the_state_once_per_task(spark, tmp_path):
+    frequent = made_up.odd_history()[0] | {"description": None, "quantity": 1, "unit_price": 2.0}
+    same_invoice = [frequent | {"stock_code": f"part {number}"} for number in range(300)]
+    deliver(tmp_path, 1, as_messages([frequent] * 3000 + same_invoice))
+    job = DailySalesStream(spark, str(tmp_path / "output"))
+
+    query = job.start(stream_invoice_feed(spark, str(tmp_path)), availableNow=True)
+    query.awaitTermination()
+
+    filters = [s for s in query.recentProgress[0].stateOperators if s.operatorName == "dedupe"]
+    assert [state.customMetrics["numDroppedDuplicateRows"] for state in filters] == [0, 0]
+    assert job.table().select("line_count", "invoices", "net_amount").collect() == [(301, 1, 602.0)]

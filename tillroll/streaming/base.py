@@ -1,7 +1,9 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,11 +15,23 @@ from tillroll.sources.scratch import checkpoint
 def first_sightings(feed: DataFrame) -> DataFrame:
     """Each distinct raw line of a stream, in the batch that first brings it."""
     # The state store compares bytes, and adding 0 turns -0.0 into the 0.0 that it equals.
-    return (
-        feed.select(*RAW_COLUMNS)
-        .withColumn("unit_price", F.expr("unit_price + 0D"))
-        .dropDuplicates()
-    )
+    lines = feed.select(*RAW_COLUMNS).withColumn("unit_price", F.expr("unit_price + 0D"))
+    return without_repeats(lines)
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    On a stream, `dropDuplicates` has no partial step and sends all copies of a frequent row to one
+    state partition. The tasks that read the rows therefore merge their own copies first.
+    """
+    return rows.mapInArrow(_merge_copies, rows.schema).dropDuplicates()
+
+
+def _merge_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        equal_rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from equal_rows.aggregate([]).cast(batch.schema).to_batches()
 
 
 class FeedJob(ABC):

@@ -10,7 +10,7 @@ from tillroll.operators.customers import rfm
 from tillroll.operators.sales import TOTAL_FIELDS
 from tillroll.sources.batches import HISTORY, AppendTable, UpsertTable
 from tillroll.sources.scratch import checkpoint
-from tillroll.streaming.base import UpsertingJob, first_sightings
+from tillroll.streaming.base import UpsertingJob, first_sightings, without_repeats
 
 
 class DailySalesStream(UpsertingJob):
@@ -23,7 +23,7 @@ class DailySalesStream(UpsertingJob):
 
     def _changes(self, feed: DataFrame) -> DataFrame:
         # A stream cannot count distinct values, but it can count their first sightings.
-        invoices = enrich(feed).select(*self._totals.keys, "invoice_no").dropDuplicates()
+        invoices = without_repeats(enrich(feed).select(*self._totals.keys, "invoice_no"))
         lines = enrich(first_sightings(feed)).select(*self._totals.keys, "total_amount")
         totals = named(
             line_count="count(total_amount)",
