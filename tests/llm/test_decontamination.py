@@ -1,13 +1,16 @@
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, edited, prose, sample_rows, with_clashing_columns, words
-from tillroll.llm import decontamination, queries
+from tillroll.llm import decontamination, latent, queries
 from tillroll.llm.decontamination import Leaks, drop_contaminated, find_leaks, flag_contaminated
+from tillroll.llm.words import WordSplitter
 from tillroll.sources.tables import small_table
 
 
@@ -79,6 +82,29 @@ def test_a_benchmark_far_larger_than_the_rank_is_searched_in_blocks(spark):
     assert {(row.id_key, row.item_id) for row in leaks.collect()} == {(n, n) for n, _ in rows}
 
 
+def test_short_items_are_found_however_little_of_a_passage_they_fill(spark):
+    items = [(number, prose(number, 8 + number % 3), None) for number in range(3000)]
+    rows = [
+        (n, f"{prose(5000 + n, 40 + n % 30)} {text} {prose(9000 + n, 50)}")
+        for n, text, _ in items[::5]
+    ]
+
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), Leaks()).collect()
+
+    assert {(row.id_key, row.item_id) for row in leaks} == {(n, n) for n, _ in rows}
+
+
+def test_a_short_item_is_found_even_if_the_space_does_not_resolve_it():
+    blind, item = np.zeros((latent.TERMS, 1), np.float32), WordSplitter()([prose(1, 8)])
+    grid = latent.PassageGrid.of(item)
+    items = decontamination.ItemBlock([7], item, WordSplitter()([""]), grid, grid.directions(blind))
+    text = f"{prose(2, 45)} {prose(1, 8)} {prose(3, 50)}"
+    batch = pa.record_batch({"id_key": [1], "text_key": [1], "text": [text]})
+    shared = SimpleNamespace(value=blind), SimpleNamespace(value=items)
+
+    assert [columns[2] for columns in decontamination._search([batch], *shared, Leaks())] == [[7]]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(1, 40))]), benchmark(spark, [(1, prose(1, 40), None)])
 

@@ -2,13 +2,15 @@
 
 Passages of documents and of items are compared by their cosine in a latent semantic space. Every
 candidate is then checked on its words: by the longest common subsequence, and for the item's
-answer. Documents are searched where they are read; only the findings are shuffled.
+answer. A short item fills too little of a passage for the cosine to be sure of it, so it is also
+looked up by its words. Documents are searched where they are read; only the findings are shuffled.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import batches, corpus, latent, models
 from tillroll.llm.batches import Batches
 from tillroll.llm.corpus import ROW, ROW_SCHEMA
-from tillroll.llm.latent import PASSAGE_WORDS, PassageGrid
+from tillroll.llm.latent import PASSAGE_WORDS, STRIP_WORDS, PassageGrid
 from tillroll.llm.words import Words, WordSplitter
 
 BLOCK_BYTES = 2**22
@@ -26,6 +28,8 @@ ITEM_OVERHEAD_BYTES = 100
 CLOSING_WORDS = 5
 QUERIES_PER_PRODUCT = 512
 CANDIDATES_PER_SCREEN = 4096
+HITS_PER_SCREEN = 2**19
+RARE_MATCHES = 4
 LEAK = ["item_id", "overlap", "has_answer", "cosine"]
 
 
@@ -36,7 +40,7 @@ class Leaks:
     Its overlap is the share of its words that a stretch half as long again holds in their order.
     It has leaked if that is `min_overlap`, for the item or one whole passage of it, or if it is
     `min_overlap_with_answer` and the answer stands there too. `min_words` must match in any case.
-    Candidates need `min_cosine` in a space of `rank` dimensions.
+    Items longer than a passage need `min_cosine` in a space of `rank` dimensions to be checked.
     """
 
     min_overlap: float = 0.7
@@ -59,6 +63,10 @@ class ItemBlock:
     grid: PassageGrid
     directions: np.ndarray
 
+    def answer(self, item: int) -> np.ndarray:
+        given = self.answers.of(item)
+        return given if given.size else self.words.of(item)[-CLOSING_WORDS:]
+
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: Leaks = USUAL_LEAKS
@@ -129,7 +137,8 @@ def _search(texts: Batches, space: Broadcast, block: Broadcast, rules: Leaks) ->
         words = splitter(batch["text"].to_pylist())
         grid = PassageGrid.of(words)
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for passage, query, cosine in _candidates(grid, space.value, items, rules):
+        searched = grid, grid.directions(space.value), items, rules
+        for passage, query, cosine in chain(_candidates(*searched), _short_candidates(*searched)):
             row, item = grid.texts[passage], items.grid.texts[query]
             offset = items.grid.starts[query]
             verdict = _judge(words.of(row), grid.starts[passage], items, item, offset, rules)
@@ -141,12 +150,11 @@ def _search(texts: Batches, space: Broadcast, block: Broadcast, rules: Leaks) ->
 
 
 def _candidates(
-    grid: PassageGrid, term_vectors: np.ndarray, items: ItemBlock, rules: Leaks
+    grid: PassageGrid, directions: np.ndarray, items: ItemBlock, rules: Leaks
 ) -> Iterator[tuple[int, int, float]]:
     """Passage, item passage and cosine, where these are close and share enough words in order."""
     # Passages of the two sides may be a quarter out of step, and edits uneven.
     least_share = 0.7 * rules.min_overlap_with_answer
-    directions = grid.directions(term_vectors)
     for first in range(0, len(items.directions), QUERIES_PER_PRODUCT):
         cosines = directions @ items.directions[first : first + QUERIES_PER_PRODUCT].T
         close = np.flatnonzero(cosines >= rules.min_cosine)
@@ -160,12 +168,61 @@ def _candidates(
             yield from zip(*(column.tolist() for column in columns), strict=True)
 
 
+def _short_candidates(
+    grid: PassageGrid, directions: np.ndarray, items: ItemBlock, rules: Leaks
+) -> Iterator[tuple[int, int, float]]:
+    """The same at any cosine, wherever an item of one passage may have enough words to leak.
+
+    If a leak may lack m of the item's words, it holds k of its m + k rarest ones.
+    """
+    sizes = items.words.counts[items.grid.texts]
+    queries = np.flatnonzero((sizes >= rules.min_words) & (sizes <= PASSAGE_WORDS))
+    sizes, wanted = sizes[queries, None], items.grid.words(queries).astype(np.uint64) << 32
+    searched = grid.strips.tobytes()
+    answers = (items.answer(item).astype(np.uint32).tobytes() for item in items.grid.texts[queries])
+    lower = min(rules.min_overlap, rules.min_overlap_with_answer)
+    shares = np.where([answer in searched for answer in answers], lower, rules.min_overlap)
+    needed = np.maximum(np.ceil(shares[:, None] * sizes - 1e-9), rules.min_words)
+    least = min(RARE_MATCHES, rules.min_words)
+
+    cells = grid.strips.ravel().astype(np.uint64)
+    index = np.sort(cells << 32 | np.arange(len(cells), dtype=np.uint64) // STRIP_WORDS)
+    starts = index.searchsorted(wanted)
+    counts = index.searchsorted(wanted | 2**32 - 1) - starts
+    is_word = np.arange(PASSAGE_WORDS) < sizes
+    rarity = np.where(is_word, counts, len(cells) + 1).argsort().argsort()
+    counts *= is_word & (rarity < sizes - needed + least)
+
+    further = math.ceil(1.5 * PASSAGE_WORDS / STRIP_WORDS)
+    for own in batches.portions(counts.sum(axis=1), HITS_PER_SCREEN):
+        strips = index[batches.ranges(starts[own].ravel(), counts[own].ravel())].astype(np.uint32)
+        rows, places = np.divmod(batches.owners(counts[own].ravel()), PASSAGE_WORDS)
+        hits = np.sort((rows << 32 | strips) * PASSAGE_WORDS + places)
+        keys, places = np.divmod(hits, PASSAGE_WORDS)
+        firsts = batches.run_starts(keys)
+        keys, in_strip = keys[firsts], np.bitwise_or.reduceat(1 << places, firsts)
+        in_stretch = in_strip.copy()
+        for ahead in range(1, further + 1):
+            in_stretch[:-ahead] |= in_strip[ahead:] * (keys[ahead:] - keys[:-ahead] <= further)
+        keys = keys[np.bitwise_count(in_stretch) >= least]
+        for start in range(0, len(keys), CANDIDATES_PER_SCREEN):
+            rows, strips = np.divmod(keys[start : start + CANDIDATES_PER_SCREEN], 2**32)
+            rows += own.start
+            sought = wanted[rows].T | np.maximum(strips - further, 0).astype(np.uint64)
+            held = index.take(index.searchsorted(sought), mode="clip") - sought <= 2 * further
+            enough = (held.T & is_word[rows]).sum(axis=1) >= needed[rows, 0]
+            lasts = grid.firsts.searchsorted(strips[enough], "right") - 1
+            for query, last in zip(queries[rows[enough]].tolist(), lasts.tolist(), strict=True):
+                for passage in range(max(0, last - 1), last + 1):
+                    yield passage, query, float(directions[passage] @ items.directions[query])
+
+
 def _judge(
     text: np.ndarray, start: int, items: ItemBlock, item: int, offset: int, rules: Leaks
 ) -> tuple[float, bool] | None:
     """Overlap and answer check, if the item has leaked with its word `offset` near `start`."""
     wanted = items.words.of(item)
-    answer = items.answers.of(item) if items.answers.of(item).size else wanted[-CLOSING_WORDS:]
+    answer = items.answer(item)
     slack = PASSAGE_WORDS + len(wanted) // 4
     first = start - offset - slack
     region = text[max(0, first) : first + len(wanted) + len(answer) + 2 * slack]
