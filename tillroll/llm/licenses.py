@@ -2,9 +2,11 @@
 
 Stretches of text with legal wording, whether a header, a footer or a whole licence file, are
 compared with templates by the cosine of their sparse TF-IDF vectors. A file without a notice of its
-own inherits from the licence file in the nearest directory above it.
+own inherits from the licence file in the nearest directory above it. Templates without legal
+wording, such as "GPL-3.0", are looked for by their marker words.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +41,7 @@ def scan_licenses(
     Null and empty texts have no notice, and a null path inherits nothing. Repeated rows and rows
     with null or shared ids are each treated by their own text and path.
     """
-    notices = corpus.staged(_notices(files))
+    notices = corpus.staged(_notices(files, templates, min_cosine))
     matches = _best_templates(notices.select("digest", "text"), templates, min_cosine)
     own = notices.select(*ROW, "digest").join(corpus.staged(matches), "digest")
     own = corpus.staged(own.groupBy(*ROW).agg(F.min("match").alias("own")))
@@ -72,8 +74,41 @@ def scan_licenses(
     )
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Row keys, `text` and `digest` of every stretch with legal wording, and of its parts."""
+def _notices(files: DataFrame, templates: Sequence[Template], least: float) -> DataFrame:
+    """Row keys, `text` and `digest` of every stretch that may be a notice, and of its parts."""
+    notices = _stretches(files, LEGAL_WORDING)
+    if bare := [template for template in templates if not re.search(LEGAL_WORDING, template.text)]:
+        marked = _stretches(files, _marker_pattern(bare)).withColumn("words", _words("text"))
+        notices = notices.union(marked.where(_may_match(bare, templates, least)).drop("words"))
+    return notices.withColumn("digest", F.md5("text"))
+
+
+def _marker_pattern(templates: Sequence[Template]) -> str:
+    """Matches the marker of any of the templates, or any word of one that has no marker."""
+    cues = " ".join(template.marker or template.text for template in templates).lower()
+    letters, numbers = (sorted(set(re.findall(kind, cues))) for kind in (r"[^\W\d_]+", r"\d+"))
+    initials = "".join(sorted({word[0] for word in letters}))
+    words = [rf"(?=[{initials}])(?<!\p{{L}})(?:{'|'.join(letters)})(?!\p{{L}})"] if letters else []
+    return ("(?i)" if cues.isascii() else "(?iu)") + "|".join(words + numbers)
+
+
+def _may_match(wanted: Sequence[Template], templates: Sequence[Template], least: float) -> Column:
+    """False only if so many `words` are in no template that no `wanted` one can reach `least`.
+
+    In units of the greatest squared IDF, a word of a wanted template and its pair add at most 3 to
+    the squared length that can match, and each term of no template at least 1/4 to the rest.
+    """
+
+    def vocabulary(some: Sequence[Template]) -> Column:
+        return F.array_distinct(_words(F.lit(" ".join(template.text for template in some))))
+
+    known = F.size(F.filter("words", lambda word: F.array_contains(vocabulary(wanted), word)))
+    foreign_terms = 2 * F.size(F.array_except("words", vocabulary(templates))) - 1
+    return (1 - least**2) * 3 * known >= least**2 * foreign_terms / 4
+
+
+def _stretches(files: DataFrame, wording: str) -> DataFrame:
+    """Row keys and `text` of every stretch that matches the pattern `wording`, and of its parts."""
 
     def if_near_wording(line: Column, number: Column) -> Column:
         near = (F.get("legal", number - back) for back in range(LINES_AFTER_WORDING + 1))
@@ -81,19 +116,18 @@ def _notices(files: DataFrame) -> DataFrame:
 
     stretches = F.array_join(F.transform("lines", if_near_wording), "\n")
     parts = F.concat(*(F.split("stretches", rf"\f|{separator}") for separator in SEPARATORS))
-    legal_parts = F.filter(parts, lambda part: part.rlike(LEGAL_WORDING))
+    legal_parts = F.filter(parts, lambda part: part.rlike(wording))
     return (
         corpus.keyed_texts(files)
-        .where(F.col("text").rlike(LEGAL_WORDING))
+        .where(F.col("text").rlike(wording))
         .withColumn("lines", F.split("text", r"\R"))
-        .withColumn("legal", F.transform("lines", lambda line: line.rlike(LEGAL_WORDING)))
+        .withColumn("legal", F.transform("lines", lambda line: line.rlike(wording)))
         .withColumn("stretches", stretches)
         .select(*ROW, F.explode(F.array_distinct(legal_parts)).alias("text"))
-        .withColumn("digest", F.md5("text"))
     )
 
 
-def _words(text: str) -> Column:
+def _words(text: str | Column) -> Column:
     """Lower-case words and version numbers, with both spellings of "licence" as one."""
     spelled = F.regexp_replace(F.lower(text), "licenc", "licens")
     plain = F.regexp_replace(spelled, r"\.0\b", "")
