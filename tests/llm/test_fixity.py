@@ -93,10 +93,13 @@ def test_lost_added_and_shifted_records_among_odd_rows(spark):
 
     result = fixity.audit(with_clashing_columns(archives(spark, rows), "digest", "node"), REPLICAS)
 
-    assert result.where("records > 1").select("finding", "records").collect() == [("moved", 2)]
+    moved = result.where("finding = 'moved'").orderBy("offset").select("offset", "found_offset")
+    lost, second = len(record(1)), len(record(2, b""))
+    assert moved.collect() == [(lost, 0), (lost + second, second)]
     assert findings(result) == {
         ("shifted", "c", "missing", "<1>"),
         ("shifted", "c", "moved", "<2>"),
+        ("shifted", "c", "moved", "<3>"),
         ("cut", "c", "altered", "<3>"),
         ("grown", "c", "unexpected", None),
         ("stray", "a", "unexpected", "<9>"),
