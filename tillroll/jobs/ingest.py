@@ -56,8 +56,9 @@ def load(warehouse: Warehouse) -> DataFrame:
 
 def load_directly(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the transactions table with the cleaned `raw` lines, where nobody needs the CSV."""
+    lines = cleaning.clean_lines(cleaning.in_periods(raw))
     with warehouse.publish(LOAD) as output:
-        write_transactions(cleaning.clean_lines(raw), output.path("transactions"))
+        write_transactions(lines, output.path("transactions"))
 
 
 def transactions_path(warehouse: Warehouse) -> str:

@@ -18,10 +18,12 @@ _BLOOM_FILTERS = {
 
 
 def write_transactions(lines: DataFrame, path: str) -> None:
-    """Write clean lines into the new folder `path`. Rebalancing splits large months over tasks."""
+    """Write clean lines into the new folder `path`, without shuffling them.
+
+    A partition adds a file to each of its months, so it should hold few, as `in_periods` ensures.
+    """
     (
-        lines.hint("rebalance", *FOLDER_COLUMNS)
-        .sortWithinPartitions(*FOLDER_COLUMNS, "country", "invoice_date")
+        lines.sortWithinPartitions(*FOLDER_COLUMNS, "country", "invoice_date")
         .write.options(**_BLOOM_FILTERS)
         .partitionBy(*FOLDER_COLUMNS)
         .parquet(path)
