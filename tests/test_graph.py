@@ -1,6 +1,7 @@
 """Graph algorithms against dense linear algebra, on shapes that are hard for each of them."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -16,6 +17,7 @@ from tillroll.operators.graph.pagerank import pagerank
 from tillroll.operators.graph.spectrum import laplacian_spectrum
 from tillroll.plans import graph as queries
 from tillroll.plans.baskets import PRODUCT_DESCRIPTIONS_SQL
+from tillroll.sources import scratch
 from tillroll.sources.scratch import measure
 from tillroll.sources.tables import small_table
 
@@ -126,6 +128,31 @@ def test_betweenness_in_several_parts_and_waves(spark, too_large_to_broadcast, m
     assert by_node(betweenness.betweenness(graph_of(spark, edges))) == pytest.approx(expected)
 
 
+def test_betweenness_does_not_hold_all_that_arrives_at_a_part():
+    size = 500
+    sums = np.ones((size, betweenness.BLOCK_SOURCES))
+    arriving = (
+        (betweenness._SENT, *portion)
+        for _ in range(200)
+        for portion in betweenness._packed(np.arange(size), sums)
+    )
+    tracemalloc.start()
+    [level] = betweenness._advance(betweenness._forward, (0, 0, 0), arriving, size, {})
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.frombuffer(level[-1]).tolist() == [200] * sums.size
+    assert peak < 20 * sums.nbytes
+
+
+def test_betweenness_leaves_its_totals_on_disk_but_not_its_levels(spark, tmp_path, monkeypatch):
+    folders = (tmp_path / str(number) for number in range(100))
+    monkeypatch.setattr(scratch, "fresh_folder", lambda *_: str(next(folders)))
+    edges = path(range(6))
+    found = by_node(betweenness.betweenness(graph_of(spark, edges)))
+    assert found == pytest.approx(brute_force.betweenness(brute_force.adjacency(edges)[1]))
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_betweenness_from_drawn_sources_keeps_its_bound(spark):
     rng = random.Random(0)
     edges = [edge(node, rng.randrange(1 + node // 4)) for node in range(1, 400)]
