@@ -76,6 +76,21 @@ def test_bundles_match_the_enumeration_of_all_subsets(spark, monkeypatch):
     ]
 
 
+def test_bundles_do_not_try_every_two_partners_of_a_best_seller(spark, monkeypatch, either_size):
+    stored, store = [], bundles.written
+
+    def watched(frame):
+        stored.append(store(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(bundles, "written", watched)
+    held = [("m", f"{side}{number}") for side in "az" for number in range(40)] + [("b", "m", "y")]
+    rows = [(str(number), code) for number, codes in enumerate(held * 2) for code in codes]
+    found = bundles.frequent_bundles(small_table(spark, rows, ENTRY), min_baskets=2).collect()
+    assert found == [(["b", "m", "y"], 3, 2, 1 / len(held))]
+    assert max(table.count() for table in stored) <= len(rows)
+
+
 def test_pair_rules_count_each_kind_of_damage(spark):
     rows = [("a", "b", 1), ("a", "b", 2), ("a", "c", 0), ("d", "d", 1), ("f", "e", 1)]
     checks = pairs.pair_rules(

@@ -1,64 +1,87 @@
 """Sets of three or more products that many baskets hold.
 
-Bundles grow one product at a time, and only if the smaller bundles at both their ends are frequent.
-Each carries the numbers of the baskets that hold it, in blocks of bounded length, so growing is an
-intersection of two short arrays. No basket is ever expanded into its subsets.
+Bundles grow one product at a time, from the product with fewest strong pairs to that with most.
+Each carries its tails: what its baskets hold of the later products that form a strong pair with its
+first. Tails are short even for best sellers, equal ones are merged, and only frequent bundles grow
+on. No basket is ever expanded into its subsets, and no bundle is tried that no basket holds.
 """
 
 import math
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import derived, named
-from tillroll.operators.products.pairs import EDGE_WEIGHT, pair_products, strong_pairs
-from tillroll.sources.scratch import measure, written
+from tillroll.operators.ordering import with_preceding
+from tillroll.operators.products.pairs import EDGE_WEIGHT, both_ways, strong_pairs
+from tillroll.sources.scratch import Measured, measure, written
 
+# The baskets that one task gathers.
 BLOCK_BASKETS = 20_000
 
 
 def frequent_bundles(products: DataFrame, min_baskets: int = EDGE_WEIGHT) -> DataFrame:
     """The ascending `products` of each bundle, its size, its `invoices` and their share of all."""
     entries = written(products.select("invoice_no", "stock_code"))
-    numbered = derived(basket="monotonically_increasing_id()")
-    invoices = measure(entries.select("invoice_no").distinct().withColumns(numbered))
-    edges = written(strong_pairs(entries, min_baskets))
-    blocks = max(1, math.ceil(invoices.rows / BLOCK_BASKETS))
-    holders = written(
-        entries.join(measure(pair_products(edges)).join_side, "stock_code", "semi")
-        .join(invoices.join_side, "invoice_no")
-        .groupBy(*named(last="stock_code", block=f"pmod(hash(basket), {blocks})"))
-        .agg(*named(holding_last="collect_set(basket)"))
-    )
+    invoices = entries.select("invoice_no").distinct().count()
+    numbers, partners = _later_partners(written(strong_pairs(entries, min_baskets)))
+    tails = _first_tails(entries, partners, max(1, math.ceil(invoices / BLOCK_BASKETS)))
 
-    held = holders.selectExpr("array(last) AS products", "block", "holding_last AS baskets")
-    candidates = edges.selectExpr("array(product_a) AS products", "product_b AS last")
     levels = []
-    while not levels or not levels[-1].isEmpty():
-        held = written(
-            candidates.join(held, "products")
-            .join(holders, ["last", "block"])
-            .selectExpr(
-                "array_append(products, last) AS products",
-                "block",
-                "array_intersect(baskets, holding_last) AS baskets",
-            )
+    while not levels or levels[-1].rows:
+        merged = written(tails.groupBy("ids", "tail").agg(*named(invoices="sum(invoices)")))
+        grown = merged.selectExpr("*", "posexplode(tail) AS (position, id)").select(
+            *named(ids="array_append(ids, id)", tail="slice(tail, position + 2, size(tail))"),
+            "invoices",
         )
-        counted = held.groupBy("products").agg(*named(invoices="sum(size(baskets))"))
-        levels.append(written(counted.where(f"invoices >= {min_baskets}")))
-        candidates = _extensions(levels[-1])
+        counted = grown.groupBy("ids").agg(*named(held_by="sum(invoices)"))
+        frequent = measure(counted.where(f"held_by >= {min_baskets}"), written)
+        levels.append(_with_ids(frequent, frequent.rows * (len(levels) + 2)))
+        tails = grown.where("size(tail) > 0").join(levels[-1].join_side, "ids")
     return (
-        reduce(DataFrame.union, levels)
-        .selectExpr("products", "size(products) AS bundle_size", "invoices")
-        .where("bundle_size > 2")
-        .withColumns(derived(support=f"invoices / {max(1, invoices.rows)}"))
+        reduce(DataFrame.union, (level.frame for level in levels))
+        .where("size(ids) > 2")
+        .withColumns(derived(id="explode(ids)"))
+        .join(numbers.join_side, "id")
+        .groupBy("ids", "held_by")
+        .agg(*named(products="sort_array(collect_list(stock_code))"))
+        .selectExpr("products", "size(products) AS bundle_size", "held_by AS invoices")
+        .withColumns(derived(support=f"invoices / {max(1, invoices)}"))
     )
 
 
-def _extensions(frequent: DataFrame) -> DataFrame:
-    """Each bundle with every `last` product that makes a frequent one with all but its first."""
-    fronts = frequent.selectExpr("products", "slice(products, 2, size(products)) AS shared")
-    backs = frequent.selectExpr(
-        "slice(products, 1, size(products) - 1) AS shared", "element_at(products, -1) AS last"
+def _with_ids(table: Measured, ids: int) -> Measured:
+    """`table` with a size that includes its array column, which holds so many `ids` in all."""
+    return replace(table, size_bytes=table.size_bytes + 16 * table.rows + 4 * ids)
+
+
+def _later_partners(edges: DataFrame) -> tuple[Measured, Measured]:
+    """Each product's `id`, rising with its edges; and the same with its `later` partners' ids."""
+    arcs = both_ways(edges, "stock_code", "partner")
+    places = arcs.groupBy("stock_code").agg(*named(place="struct(count(*), stock_code)"))
+    numbered = with_preceding(written(places), [], "place")
+    numbers = measure(numbered.selectExpr("stock_code", "int(preceding) AS id"))
+    partners = measure(
+        arcs.join(numbers.join_side, "stock_code")
+        .join(numbers.join_side.toDF("partner", "partner_id"), "partner")
+        .groupBy("stock_code", "id")
+        .agg(*named(later="collect_list(if(id < partner_id, partner_id, NULL))"))
+    )
+    return numbers, _with_ids(partners, edges.count())
+
+
+def _first_tails(entries: DataFrame, partners: Measured, blocks: int) -> DataFrame:
+    """A row for each product of each basket that holds two or more of its later partners."""
+    return (
+        entries.where("invoice_no IS NOT NULL")
+        .join(partners.join_side, "stock_code")
+        .repartition(blocks, "invoice_no")
+        .groupBy("invoice_no")
+        .agg(*named(held="collect_set(id)", members="collect_set(struct(id, later))"))
+        .selectExpr("held", "inline(members)")
+        # Passing the tail through explode keeps the filter from working it out again.
+        .selectExpr("array(id) AS ids", "explode(array(array_intersect(held, later))) AS tail")
+        .where("size(tail) > 1")
+        .selectExpr("ids", "sort_array(tail) AS tail", "1L AS invoices")
     )
-    return fronts.join(backs, "shared").drop("shared")
