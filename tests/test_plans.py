@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import plan_of
+from tillroll.operators.graph import components
 from tillroll.operators.products import cooccurrence, pairs
 from tillroll.plans import inputs
 from tillroll.plans.catalog import QUERIES
@@ -62,3 +63,12 @@ def test_small_baskets_skip_the_tile_shuffle(spark, monkeypatch):
     invoice = "if(id < 40, 'large', string(id DIV 2)) AS invoice_no"
     weights = pairs.pair_weights(spark.range(50).selectExpr(invoice, "string(id) AS stock_code"))
     assert (set(tiled), weights.count()) == ({"large"}, 40 * 39 // 2 + 5)
+
+
+def test_the_giant_component_is_cut_out_after_partitions_are_merged(spark, monkeypatch):
+    ends = "string(id) AS product_a", "if(id < 30, 'x', 'y') AS product_b", "100L AS weight"
+    edges = measure(spark.range(40, numPartitions=20).selectExpr(*ends))
+    monkeypatch.setattr(components.Graph, "from_pairs", lambda kept: kept)
+    kept = components.giant_component(edges)
+    assert plan_of(kept).index("Join") < plan_of(kept).index("Coalesce")
+    assert sorted(kept.collect()) == sorted((str(number), "x", 100) for number in range(30))
