@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame
 from tillroll.functions.columns import derived, named
 from tillroll.operators.ordering import top_rows, with_preceding
 from tillroll.operators.products.pairs import both_ways
-from tillroll.session import concurrently
-from tillroll.sources.scratch import checkpoint, measure
+from tillroll.session import concurrently, task_slots
+from tillroll.sources.scratch import Measured, checkpoint, measure, written
 from tillroll.sources.tables import small_table
 
+# The votes of so many purchases can be summed in a task's memory.
+PURCHASES_PER_TASK = 100_000
+
 
 def association_rules(products: DataFrame, pairs: DataFrame) -> DataFrame:
     """Support, confidence and lift of each of the `pairs`, in both directions."""
@@ -42,6 +45,26 @@ def companions(pairs: DataFrame, count: int = 5) -> DataFrame:
     return ranked.select("stock_code", "companion_rank", "companion", "weight")
 
 
+def _votes_by_customer(bought: DataFrame, ballots: Measured) -> DataFrame:
+    """The ballots of each distinct purchase, in partitions that hold whole customers.
+
+    Votes far outnumber purchases, so they only become rows after the last shuffle.
+    """
+    tasks = max(task_slots(bought.sparkSession), bought.count() // PURCHASES_PER_TASK)
+    if ballots.fits_broadcast:
+        owned = bought.repartition(tasks, "customer_id").distinct()
+        return owned.join(ballots.join_side, "stock_code")
+    packed = ballots.frame.groupBy("stock_code").agg(
+        *named(votes="collect_list(struct(companion, weight))")
+    )
+    return (
+        written(bought.distinct())
+        .join(written(packed).hint("merge"), "stock_code")
+        .repartition(tasks, "customer_id")
+        .selectExpr("customer_id", "stock_code", "inline(votes)")
+    )
+
+
 def suggestions(
     products: DataFrame, edges: DataFrame, count: int = 5, shortlist: int = 15
 ) -> DataFrame:
@@ -52,10 +75,10 @@ def suggestions(
     neighbours = measure(companions(edges, shortlist).select("stock_code", "companion", "weight"))
     # A product also lists itself, which marks it as owned and saves a second join to exclude it.
     themselves = neighbours.frame.selectExpr("stock_code", "stock_code", "0").distinct()
-    ballots = measure(neighbours.frame.union(themselves)).join_side
-    owned = products.where("customer_id IS NOT NULL").select("customer_id", "stock_code").distinct()
+    ballots = measure(neighbours.frame.union(themselves))
+    bought = products.where("customer_id IS NOT NULL").select("customer_id", "stock_code")
     candidates = (
-        owned.join(ballots, "stock_code")
+        _votes_by_customer(written(bought), ballots)
         .groupBy("customer_id", "companion")
         .agg(*named(score="sum(weight)", is_owned="bool_or(companion = stock_code)"))
         .where("NOT is_owned")
