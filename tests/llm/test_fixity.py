@@ -118,3 +118,23 @@ def test_a_tie_trusts_the_earlier_replica(spark, replicas):
 
 def test_empty_table(spark):
     assert fixity.audit(archives(spark, []), REPLICAS).collect() == []
+
+
+def test_records_displaced_together_are_one_incident_that_lists_them_all(spark):
+    whole = [record(number) for number in range(60)]
+    damaged = [*whole[:5], *whole[6:40], flipped(whole[40], len(whole[40]) - 9), *whole[41:]]
+    rows = [(name, "one", b"".join(damaged if name == "b" else whole)) for name in REPLICAS]
+    found = fixity.audit(archives(spark, rows), REPLICAS)
+
+    result = fixity.incidents(found).orderBy("offset")
+
+    offsets = [0, *accumulate(map(len, whole))]
+    assert result.select("finding", "record_id", "n_records", "end_offset").collect() == [
+        ("missing", "<5>", 1, offsets[6]),
+        ("moved", "<6>", 34, offsets[40]),
+        ("unexpected", "<40>", 1, offsets[41] - len(whole[5])),
+        ("missing", "<40>", 1, offsets[41]),
+        ("moved", "<41>", 19, offsets[60]),
+    ]
+    listed = result.selectExpr("archive", "replica", "inline(records)").select(found.columns)
+    assert sorted(listed.collect(), key=str) == sorted(found.collect(), key=str)

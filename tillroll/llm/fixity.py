@@ -109,6 +109,35 @@ def locate_corruption(forest: MerkleForest) -> DataFrame:
     )
 
 
+def incidents(findings: DataFrame) -> DataFrame:
+    """The findings of an audit with one row for each damage, however many records it displaced.
+
+    Adjacent records that have moved by the same distance are one incident, and every other finding
+    is its own. A row has the columns of its first finding, the `end_offset` of its last record,
+    `n_records`, and in `records` every one of its findings in full.
+    """
+    details = ["offset", *(name for name in findings.columns if name not in (*COPY, "offset"))]
+    record, is_moved = F.struct(*details), F.col("finding") == "moved"
+    in_file = Window.partitionBy(*COPY).orderBy("offset")
+    ends = F.array(F.expr("offset + length"), F.expr("found_offset + length"))
+    opens = ~F.lag(ends).over(in_file).eqNullSafe(F.array("offset", "found_offset"))
+    runs = (
+        findings.where(is_moved)
+        .withColumn("opens", opens)
+        .withColumn("run", F.count_if("opens").over(in_file))
+        .groupBy(*COPY, "run")
+        .agg(F.sort_array(F.collect_list(record)).alias("records"))
+    )
+    singles = findings.where(~is_moved).select(*COPY, F.array(record))
+    gathered = runs.drop("run").union(singles)
+    return gathered.selectExpr(
+        *(name if name in COPY else f"records[0].{name} AS {name}" for name in findings.columns),
+        "element_at(records, -1).offset + element_at(records, -1).length AS end_offset",
+        "size(records) AS n_records",
+        "records",
+    )
+
+
 def _parents(children: DataFrame, position: str, per_parent: int, depth: int) -> DataFrame:
     """The next level up. Its depth enters every digest, so no node can pose as one of another."""
     ordered = F.sort_array(F.collect_set(F.struct(position, "digest")))
