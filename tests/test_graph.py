@@ -11,6 +11,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import for_each, run_sql, sorted_results
 from tillroll.operators.graph import betweenness, cohesion, components, recurrence
+from tillroll.operators.graph.folding import Folded
 from tillroll.operators.graph.louvain import louvain
 from tillroll.operators.graph.model import Graph
 from tillroll.operators.graph.pagerank import pagerank
@@ -128,6 +129,27 @@ def test_betweenness_in_several_parts_and_waves(spark, too_large_to_broadcast, m
     assert by_node(betweenness.betweenness(graph_of(spark, edges))) == pytest.approx(expected)
 
 
+def test_betweenness_searches_once_for_products_bought_as_a_set(spark, monkeypatch):
+    sets = [[f"{number}{letter}" for letter in "abc"[: 1 + number % 3]] for number in range(6)]
+    ring = {link for some, others in pairwise([*sets, sets[0]]) for link in clique(some + others)}
+    hanging = [*clique(["1a", "p", "q"]), *clique([*sets[2], "x", "y"]), *path(["x", "tip"])]
+    edges, searches, dependencies = sorted(ring.union(hanging)), [], betweenness._dependencies
+    monkeypatch.setattr(betweenness, "PART_NODES", 4)
+    monkeypatch.setattr(betweenness, "CHUNK_ARCS", 3)
+    monkeypatch.setattr(
+        betweenness, "_dependencies", lambda *args: searches.append(args[-1]) or dependencies(*args)
+    )
+    found = by_node(betweenness.betweenness(graph_of(spark, edges)))
+    assert found == pytest.approx(brute_force.betweenness(brute_force.adjacency(edges)[1]))
+    assert searches == [len(sets)]
+
+
+def test_folding_ends_in_one_node_that_stands_for_all(spark):
+    folded = Folded.of(graph_of(spark, path("abcd"))).shrunk()
+    assert folded.nodes.frame.select("twins", "reach").collect() == [(2, 4)]
+    assert by_node(folded.members.select("original", "paths")) == [0, 4, 4, 0]
+
+
 def test_betweenness_does_not_hold_all_that_arrives_at_a_part():
     size = 500
     sums = np.ones((size, betweenness.BLOCK_SOURCES))
