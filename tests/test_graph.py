@@ -10,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import for_each, run_sql, sorted_results
-from tillroll.operators.graph import betweenness, cohesion, components, recurrence
+from tillroll.operators.graph import betweenness, cohesion, components, recurrence, vector_blocks
 from tillroll.operators.graph.folding import Folded
 from tillroll.operators.graph.louvain import louvain
 from tillroll.operators.graph.model import Graph
@@ -210,6 +210,32 @@ def test_spectrum_counts_repeated_and_close_eigenvalues(spark):
         assert found == pytest.approx(expected, abs=1e-8), shape
 
 
+def test_packed_products_send_sums_by_node_and_match_dense_ones(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "PART_NODES", 9)
+    weights = brute_force.adjacency(SHAPES["dense"])[1]
+    matrix = vector_blocks.PackedMatrix.of(graph_of(spark, SHAPES["dense"]), "weight / strength")
+    steps = [recurrence.Step(0.5, 0.2), *[recurrence.Step(-1, 0.4, previous=-1)] * 2]
+    x = earlier = np.column_stack([np.ones(len(weights)), np.sqrt(weights.sum(axis=0))])
+    for step in steps:
+        product = step.product * (weights / weights.sum(axis=0)) @ x
+        x, earlier = product + step.current * x + step.previous * earlier, x
+    start = matrix.block({"a": "1D", "b": "sqrt(strength)"})
+    block, both = matrix.iterate(start, 2, steps, scratch.written), np.hstack([earlier, x])
+    assert matrix.inner_products(block, 2) == pytest.approx(both.T @ both)
+    sums = block.selectExpr("sum(length(amounts)) / 16").first()[0]
+    assert sums < np.count_nonzero(weights) / 5
+
+
+def test_overlapping_steps_free_their_shuffles_until_the_last_one_ends(spark):
+    before = spark.conf.get(scratch._FREE_SHUFFLES)
+    first, second = scratch.passing_tables(spark), scratch.passing_tables(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(scratch._FREE_SHUFFLES) == "true"
+    assert spark.conf.get(scratch._FREE_SHUFFLES) == before
+
+
 def test_block_iteration_matches_dense_products(spark, either_size):
     graph, weights = graph_of(spark, clustered()), brute_force.adjacency(clustered())[1]
     start = graph.nodes.frame.selectExpr("node", "1D AS a", "double(degree) AS b")
