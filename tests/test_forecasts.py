@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force, made_up
-from tests.comparison import run_sql
+from tests.comparison import plan_of, run_sql
 from tillroll.errors import ValidationError
 from tillroll.operators.series import sarima, sarima_kernel
 from tillroll.operators.series.sarima import CANDIDATES
@@ -85,6 +85,22 @@ def test_a_solver_error_is_recorded_and_stops_no_other_series(monkeypatch):
     assert list(found.sigma2.drop(3)) == pytest.approx(list(sound.sigma2.drop(3)))
 
 
+def test_candidates_are_fitted_and_ranked_in_the_row_of_their_series(spark):
+    counts = np.random.default_rng(0).poisson(9, (2, 60)).tolist()
+    series = enumerate([counts[0], counts[1], counts[0], [0] * 60])
+    splits = spark.createDataFrame(list(series), "code int, training array<bigint>")
+
+    fits = sarima.fit_candidates(splits, ["code"])
+
+    plan = plan_of(fits.where("rank = 1"))
+    assert (plan.count(") Exchange"), plan.count(") ArrowEvalPython")) == (1, 1)
+    rows = sorted(fits.collect(), key=lambda row: row.rank)
+    first, other, copy, idle = ([row for row in rows if row.code == code] for code in range(4))
+    assert [row[1:] for row in first] == [row[1:] for row in copy]
+    assert [row.aic for row in other] == sorted(row.aic for row in other)
+    assert [(row.candidate, row.aic) for row in idle] == [(each, None) for each in range(6)]
+
+
 def test_the_fit_log_has_every_candidate_of_every_series(spark, tmp_path):
     busy = made_up.lines_per_day(np.random.default_rng(0).integers(1, 9, 120), country="Busy")
     newcomer = made_up.lines_per_day([0] * 100 + [2], country="New", stock_code="N")
