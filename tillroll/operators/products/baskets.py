@@ -26,7 +26,9 @@ def product_lines(lines: DataFrame) -> DataFrame:
 
 def basket_entries(products: DataFrame) -> DataFrame:
     """One row per invoice and product of `product_lines`, with its smallest description."""
-    return products.groupBy("invoice_no", "stock_code").agg(*named(description="min(description)"))
+    # Few lines share an entry. Combining them before the shuffle would sort each whole input split.
+    entry = ["invoice_no", "stock_code"]
+    return products.repartition(*entry).groupBy(*entry).agg(*named(description="min(description)"))
 
 
 def basket_rules(entries: DataFrame) -> DataFrame:
