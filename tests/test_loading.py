@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import plan_of
-from tests.made_up import frame, line
+from tests.made_up import frame, line, write_tables
 from tillroll.jobs import ingest
 from tillroll.operators import cleaning
+from tillroll.plans import inputs
 from tillroll.session import task_slots
 from tillroll.sources.warehouse import Warehouse
 
@@ -37,3 +38,12 @@ def test_storing_by_month_needs_no_shuffle_of_its_own(spark, tmp_path, monkeypat
     assert shuffles == [expected]
     assert Counter(stored.collect()) == Counter(cleaning.clean_lines(raw).collect())
     assert len(stored.inputFiles()) < 12 + task_slots(spark)
+
+
+def test_repeats_are_removed_without_holding_a_whole_input_split(spark, tmp_path):
+    raw = [line(number, day=number % 30, customer_id=None) for number in range(90)] * 2
+
+    lines = inputs.clean_lines(spark, write_tables(tmp_path, raw))
+
+    assert "Aggregate" not in plan_of(lines).partition("Exchange")[2].partition("Scan")[0]
+    assert sorted(int(row.invoice_no) for row in lines.collect()) == list(range(90))

@@ -15,7 +15,7 @@ from tillroll.sources.warehouse import Warehouse
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, each distinct row once."""
-    return cleaning.clean_lines(read_invoice_lines(spark, data_dir))
+    return cleaning.clean_lines(cleaning.in_periods(read_invoice_lines(spark, data_dir)))
 
 
 def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
